@@ -1,0 +1,84 @@
+"""A keyed Parquet table with idempotent upserts (merge by key).
+
+Rows are spread over ``key_bucket = pmod(xxhash64(keys), buckets)`` partitions.
+A merge reads only the buckets its updates touch (partition pruning), combines
+them with the updates, materialises the result with a reliable checkpoint and
+overwrites just those partitions (dynamic partition overwrite). Re-applying the
+same updates gives the same table, so a replayed batch or a rerun is harmless.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from inkstone.session import shared_dir
+
+BUCKET = "key_bucket"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).drop(BUCKET)
+
+
+def upsert(
+    spark: SparkSession,
+    path: str,
+    updates: DataFrame,
+    keys: list[str],
+    order_by: list[str] | None = None,
+    combine=None,
+    buckets: int = 64,
+) -> DataFrame:
+    """Merge ``updates`` into the keyed table at ``path`` and return the table.
+
+    Without ``order_by`` an update replaces the stored row of its key. With
+    ``order_by`` the row with the greatest ordering wins whichever side it is
+    on, so batches may arrive in any order. ``combine(merged_candidates)`` may
+    instead reduce all candidate rows of a key itself (it receives current and
+    update rows together and must return one row per key).
+    """
+    shared_dir(spark)
+    updates = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    cols = [c for c in updates.columns]
+    if not _exists(spark, path):
+        merged = _reduce(updates, keys, order_by, combine, cols)
+        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        return read_keyed(spark, path)
+    touched = updates.select(BUCKET).distinct()
+    current = spark.read.parquet(path).join(F.broadcast(touched), BUCKET, "left_semi").select(*cols)
+    if order_by is None and combine is None:
+        kept = current.join(updates.select(*keys).distinct(), keys, "left_anti")
+        merged = kept.unionByName(updates.select(*cols))
+    else:
+        merged = _reduce(current.unionByName(updates.select(*cols)), keys, order_by, combine, cols)
+    merged = merged.checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+    return read_keyed(spark, path)
+
+
+def _reduce(rows: DataFrame, keys, order_by, combine, cols) -> DataFrame:
+    if combine is not None:
+        return combine(rows).select(*cols)
+    if order_by is None:
+        return rows.dropDuplicates(keys)
+    rest = [c for c in cols if c not in keys and c not in order_by]
+    best = F.max(F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in rest])).alias("w")
+    return rows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"w.{c}").alias(c) for c in order_by + rest]).select(
+        *cols
+    )
