@@ -82,3 +82,32 @@ def cut_lineage(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``inkstone`` importable in Python workers, once per SparkContext.
+
+    The package folder is zipped and added with ``addPyFile``, so tasks on any
+    executor can unpickle functions that refer to it, wherever the driver
+    started.
+    """
+    sc = spark.sparkContext
+    token = sc.applicationId
+    if token in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="inkstone-pkg-")
+    archive = os.path.join(folder, "inkstone.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(token)
