@@ -49,10 +49,12 @@ def upsert(
     update rows together and must return one row per key).
     """
     shared_dir(spark)
-    updates = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    updates = updates.withColumn(BUCKET, _bucket(keys, buckets))
     cols = [c for c in updates.columns]
     if not _exists(spark, path):
         merged = _reduce(updates, keys, order_by, combine, cols)
+        if combine is not None:
+            merged = merged.withColumn(BUCKET, _bucket(keys, buckets)).select(*cols)
         merged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         return read_keyed(spark, path)
     touched = updates.select(BUCKET).distinct()
@@ -62,6 +64,8 @@ def upsert(
         merged = kept.unionByName(updates.select(*cols))
     else:
         merged = _reduce(current.unionByName(updates.select(*cols)), keys, order_by, combine, cols)
+    if combine is not None:
+        merged = merged.withColumn(BUCKET, _bucket(keys, buckets)).select(*cols)
     merged = merged.checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
@@ -72,9 +76,13 @@ def upsert(
     return read_keyed(spark, path)
 
 
+def _bucket(keys: list[str], buckets: int):
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
 def _reduce(rows: DataFrame, keys, order_by, combine, cols) -> DataFrame:
     if combine is not None:
-        return combine(rows).select(*cols)
+        return combine(rows.drop(BUCKET))
     if order_by is None:
         return rows.dropDuplicates(keys)
     rest = [c for c in cols if c not in keys and c not in order_by]
