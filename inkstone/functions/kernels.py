@@ -48,15 +48,18 @@ def resize_weights(in_size: int, out_size: int) -> np.ndarray:
 
 
 def resize_bilinear(image: np.ndarray, out_w: int, out_h: int) -> np.ndarray:
-    """Antialiased bilinear resize to (out_h, out_w, 3), rounded to the nearest byte."""
-    h, w, _ = image.shape
+    """Antialiased bilinear resize to (out_h, out_w, 3), rounded to the nearest byte.
+
+    Two separable passes, each a matrix product with the weight matrix.
+    """
+    h, w, c = image.shape
     if (h, w) == (out_h, out_w):
         return image.copy()
     wy = resize_weights(h, out_h)
     wx = resize_weights(w, out_w)
-    img = image.astype(np.float64)
-    tmp = np.einsum("yh,hwc->ywc", wy, img)
-    out = np.einsum("xw,ywc->yxc", wx, tmp)
+    rows = wy @ image.reshape(h, w * c).astype(np.float64)
+    cols = wx @ rows.reshape(out_h, w, c).transpose(1, 0, 2).reshape(w, out_h * c)
+    out = cols.reshape(out_w, out_h, c).transpose(1, 0, 2)
     return np.clip(np.floor(out + 0.5), 0, 255).astype(np.uint8)
 
 
@@ -130,6 +133,16 @@ def translate(image: np.ndarray, dx: int, dy: int, fill=(0, 0, 0)) -> np.ndarray
     return out
 
 
+def round_half_even(x: float) -> int:
+    """Nearest integer, halves to even (Python's ``round``)."""
+    return int(round(x))
+
+
+def uniform_int(u: float, low: int, high: int) -> int:
+    """Map a uniform draw in [0, 1) to an integer in [low, high], both inclusive."""
+    return int(low + math.floor(u * (high - low + 1)))
+
+
 def _clamp_round(x: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(x + 0.5), 0, 255).astype(np.uint8)
 

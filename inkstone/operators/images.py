@@ -104,7 +104,19 @@ def map_images(
                 yield pa.RecordBatch.from_arrays(arrays, names=keep + out_names)
 
     ship_package(df.sparkSession)
-    return df.select(*cols).mapInArrow(run, out_schema)
+    return spread(df.select(*cols)).mapInArrow(run, out_schema)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition by row hash when there are fewer partitions than task slots.
+
+    Per-row pixel work is CPU-bound; a small input stored in one file would
+    otherwise run in a single task. Large inputs keep their partitioning.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots * 2)
+    return df
 
 
 def decode_one(content: bytes | None) -> dict:
@@ -249,7 +261,9 @@ def tensors_to_images(df: DataFrame, keep: list[str]) -> DataFrame:
 def with_epochs(df: DataFrame, epochs) -> DataFrame:
     """One copy of each row per epoch: an int for 0..n-1, or a list of epochs."""
     seq = list(range(int(epochs))) if isinstance(epochs, int) else [int(e) for e in epochs]
-    return df.withColumn("epoch", F.explode(F.array(*[F.lit(e) for e in seq])).cast("int"))
+    return df.withColumn("epoch", F.explode(F.array(*[F.lit(e) for e in seq]))).withColumn(
+        "epoch", F.col("epoch").cast("int")
+    )
 
 
 def rotation_angle(seed: int, max_degrees: float = 10.0):
