@@ -27,6 +27,7 @@ from inkstone.sources.json_io import class_dictionary, write_class_dictionary
 from inkstone.sources.tables import read_table
 
 HISTORY_COLUMNS = ["epoch", "phase", "loss", "accuracy", "precision", "recall", "f1"]
+HISTORY_SCHEMA = "epoch int, phase string, loss double, accuracy double, precision double, recall double, f1 double"
 
 
 def training_data(spark: SparkSession, root: str, seed: int = 42) -> tuple[DataFrame, DataFrame, int, DataFrame]:
@@ -63,16 +64,22 @@ def _state_frame(spark: SparkSession, state: State, epoch: int) -> DataFrame:
         {
             "epoch": np.full(k, epoch, dtype=np.int32),
             "class_idx": np.arange(k, dtype=np.int32),
-            "weights": list(state.w),
+            "weights": state.w.tolist(),
             "bias": state.b,
-            "moment1": list(state.mw),
-            "moment2": list(state.vw),
+            "moment1": state.mw.tolist(),
+            "moment2": state.vw.tolist(),
             "bias_moment1": state.mb,
             "bias_moment2": state.vb,
             "step": np.full(k, state.t, dtype=np.int64),
         }
     )
-    return spark.createDataFrame(pdf)
+    return spark.createDataFrame(pdf, STATE_SCHEMA)
+
+
+STATE_SCHEMA = (
+    "epoch int, class_idx int, weights array<double>, bias double, moment1 array<double>, moment2 array<double>, "
+    "bias_moment1 double, bias_moment2 double, step long"
+)
 
 
 def _load_state(spark: SparkSession, path: str) -> State:
@@ -154,7 +161,7 @@ def fit(
             best_state = State(state.w.copy(), state.b.copy(), state.mw.copy(), state.vw.copy(),
                                state.mb.copy(), state.vb.copy(), state.t)
         if out_dir:
-            hist = spark.createDataFrame(pd.DataFrame(rows)[HISTORY_COLUMNS])
+            hist = spark.createDataFrame([tuple(r[c] for c in HISTORY_COLUMNS) for r in rows], HISTORY_SCHEMA)
             hist.drop("epoch").write.mode("overwrite").parquet(os.path.join(out_dir, "history", f"epoch={epoch}"))
             if improved:
                 _state_frame(spark, state, epoch).drop("epoch").write.mode("overwrite").parquet(
