@@ -157,7 +157,7 @@ def ingest_glyph_dataset(spark: SparkSession, root: str, out_dir: str | None = N
         "file_name", "file_id", "label", "class_idx", "width", "height", "channels"
     )
     indexed = cut_lineage(indexed)
-    write_samples(indexed.join(members.select("file_id", "content"), "file_id"), os.path.join(out, "samples"))
+    write_samples(indexed.join(members.select("file_id", "content"), "file_id"), classes, os.path.join(out, "samples"))
     duplicates = accepted.join(indexed.select("file_id"), "file_id", "left_anti").select(
         "file_id", "member", F.lit("duplicate_name").alias("reason")
     )
@@ -167,15 +167,23 @@ def ingest_glyph_dataset(spark: SparkSession, root: str, out_dir: str | None = N
     return indexed
 
 
-def write_samples(samples: DataFrame, path: str, files_per_label: int = 4) -> None:
+def write_samples(samples: DataFrame, classes: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
     """Write samples partitioned by label, replacing earlier output.
 
-    Rows are spread over (label, salt) before the write, so one very large
-    class is written by several tasks and a small class yields a few files.
+    A label gets ``ceil(samples / rows_per_file)`` files: rows are spread over
+    (label, salt) before the write, so a label holding a large share of the
+    data is written by many tasks while each small label yields one file.
+    ``classes`` is the per-label count table (one row per label).
     """
-    salt = F.pmod(F.xxhash64("file_name"), F.lit(files_per_label))
+    files = classes.select(
+        "label", F.greatest(F.ceil(F.col("samples") / F.lit(float(rows_per_file))), F.lit(1)).alias("_files")
+    )
+    files = F.broadcast(files) if files.count() <= 2_000_000 else files
+    keyed = samples.join(files, "label")
+    salt = F.pmod(F.xxhash64("file_name"), F.col("_files"))
     (
-        samples.repartition("label", salt)
+        keyed.repartition("label", salt)
+        .drop("_files")
         .write.mode("overwrite")
         .partitionBy("label")
         .parquet(path)
