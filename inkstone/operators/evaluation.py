@@ -48,22 +48,18 @@ def per_class_from_confusion(confusion: DataFrame, group=GROUP) -> DataFrame:
     Classes are those seen as a true or a predicted index in the group. Each
     confusion cell contributes to its true class and to its predicted class.
     """
-    as_true = confusion.select(
-        *group,
-        F.col("true_idx").alias("class_idx"),
-        F.col("count").alias("actual"),
-        F.lit(0).cast("long").alias("predicted"),
-        F.when(F.col("true_idx") == F.col("pred_idx"), F.col("count")).otherwise(F.lit(0)).cast("long").alias("tp"),
-    )
-    as_pred = confusion.select(
-        *group,
-        F.col("pred_idx").alias("class_idx"),
-        F.lit(0).cast("long").alias("actual"),
-        F.col("count").alias("predicted"),
-        F.lit(0).cast("long").alias("tp"),
+    count = F.col("count").cast("long")
+    zero = F.lit(0).cast("long")
+    tp = F.when(F.col("true_idx") == F.col("pred_idx"), count).otherwise(zero)
+    # One pass: each cell counts once for its true class and once for its predicted class.
+    sides = F.array(
+        F.struct(F.col("true_idx").alias("class_idx"), count.alias("actual"), zero.alias("predicted"), tp.alias("tp")),
+        F.struct(F.col("pred_idx").alias("class_idx"), zero.alias("actual"), count.alias("predicted"), zero.alias("tp")),
     )
-    per_class = as_true.unionByName(as_pred).groupBy(*group, "class_idx").agg(
-        F.sum("actual").alias("actual"), F.sum("predicted").alias("predicted"), F.sum("tp").alias("tp")
+    per_class = (
+        confusion.select(*group, F.explode(sides).alias("s"))
+        .groupBy(*group, F.col("s.class_idx").alias("class_idx"))
+        .agg(F.sum("s.actual").alias("actual"), F.sum("s.predicted").alias("predicted"), F.sum("s.tp").alias("tp"))
     )
     return per_class.select(
         *group,
