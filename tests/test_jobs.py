@@ -125,3 +125,79 @@ def test_rasterize_draws_segments(spark):
     assert got[2].ink == 0
     sessions = {r.drawing_id: r for r in ops.stroke_sessions(df).collect()}
     assert (sessions[1].strokes, sessions[1].points, sessions[1].null_points, sessions[2].off_canvas) == (3, 4, 1, 1)
+
+
+def _accepted_vectors(spark, root):
+    members = read_table(spark, root, "glyph_files")
+    from inkstone.operators import labels as lab
+
+    accepted = lab.accepted_members(members).select("file_id", "label")
+    vec = emb.current_vectors(read_table(spark, root, "glyph_embeddings"))
+    return vec.join(accepted, "file_id").toPandas()
+
+
+def test_class_prototypes_match_numpy(spark, sf001):
+    pdf = _accepted_vectors(spark, sf001)
+    got = {r.label: r for r in embeddings.class_prototypes(spark, sf001).collect()}
+    assert set(got) == set(pdf.label)
+    for label, group in pdf.groupby("label"):
+        x = np.stack(group.features.to_numpy()).astype(np.float64)
+        c = x.mean(axis=0)
+        row = got[label]
+        assert row.samples == len(x)
+        assert np.allclose(row.centroid, c, atol=1e-9)
+        assert row.spread == pytest.approx(np.linalg.norm(x - c, axis=1).mean(), abs=1e-9)
+
+
+def test_cross_entropy_matches_numpy(spark, sf001):
+    from inkstone.sources.json_io import class_dictionary
+
+    pdf = _accepted_vectors(spark, sf001)
+    names = {r.label: r.class_idx for r in class_dictionary(read_table(spark, sf001, "label_maps"), 1).collect()}
+    head = emb.Head.load(emb.head_table(read_table(spark, sf001, "head_weights"), 1))
+    got = {r.file_id: r for r in embeddings.cross_entropy_scores(spark, sf001).collect()}
+    pdf = pdf[pdf.label.isin(list(names))]
+    assert set(got) == set(pdf.file_id)
+    pos = {int(c): i for i, c in enumerate(head.classes)}
+    for fid, label, feats in zip(pdf.file_id, pdf.label, pdf.features):
+        z = head.logits(np.asarray(feats, dtype=np.float64)[None, :])[0]
+        t = names[label]
+        row = got[fid]
+        assert row.true_idx == t
+        if t in pos:
+            lse = z.max() + np.log(np.exp(z - z.max()).sum())
+            assert row.loss == pytest.approx(lse - z[pos[t]], abs=1e-9)
+            assert row.correct == (head.classes[np.argmax(z)] == t)
+        else:
+            assert row.loss is None and row.correct is False
+
+
+def test_param_importance_matches_pandas(spark, sf001):
+    from inkstone.plans import studies as plans
+
+    got = {(r.study_id, r.param): r for r in plans.param_importance(spark, sf001).collect()}
+    t = read_table(spark, sf001, "search_trials").dropDuplicates(["trial_id"]).toPandas()
+    t = t[(t.state == "COMPLETE") & t.value.notna() & ~np.isnan(t.value.astype(float))]
+    for study, s in t.groupby("study_id"):
+        raw = {}
+        total = ((s.value - s.value.mean()) ** 2).sum()
+        for p in ["optimizer", "scheduler", "batch_size", "dropout_rate", "gamma", "lr", "step_size", "weight_decay"]:
+            col = s["params_" + p]
+            if p in ("optimizer", "scheduler"):
+                groups = col.astype(object).where(col.notna(), None)
+            else:
+                v = col.astype(float)
+                lo, hi = v.min(), v.max()
+                if hi == lo:
+                    groups = v.where(v.isna(), 1.0)
+                else:
+                    w = (hi - lo) / 10
+                    b = np.clip(np.floor((v - lo) / w), 0, 9)
+                    groups = b
+            key = groups.astype(str)
+            ssb = sum(len(g) * (g.mean() - s.value.mean()) ** 2 for _, g in s.value.groupby(key.values))
+            raw[p] = ssb / total if total > 0 else 0.0
+        norm = sum(raw.values())
+        for p, r in raw.items():
+            want = r / norm if norm > 0 else 0.0
+            assert got[(study, p)].importance == pytest.approx(want, abs=1e-6)
