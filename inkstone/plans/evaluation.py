@@ -149,3 +149,87 @@ def decode_predictions(spark: SparkSession, root: str) -> DataFrame:
 def parse_label_maps(spark: SparkSession, root: str) -> DataFrame:
     """Stored class dictionaries as (label, index) rows, bad bodies flagged."""
     return parse_maps(read_table(spark, root, "label_maps"))
+
+
+def label_map_diff(spark: SparkSession, root: str, base_map: int = 1) -> DataFrame:
+    """How every stored class dictionary differs from map ``base_map``.
+
+    One row per (map_id, label) that is added, removed or re-indexed relative to
+    the base map, plus one 'malformed' row per map that does not parse. A
+    serving head indexed by one map must not be read with another.
+    """
+    parsed = parse_maps(read_table(spark, root, "label_maps"))
+    ok = parsed.filter(F.col("status") == "ok")
+    base = ok.filter(F.col("map_id") == F.lit(base_map)).select("label", F.col("class_idx").alias("base_idx"))
+    others = ok.filter(F.col("map_id") != F.lit(base_map)).select("map_id", "label", "class_idx")
+    maps = others.select("map_id").distinct()
+    # Every map is compared with every base label: (number of maps) x (dictionary size) rows.
+    expected = maps.join(F.broadcast(base), how="cross")
+    both = expected.join(others, ["map_id", "label"], "full_outer")
+    change = (
+        F.when(F.col("base_idx").isNull(), F.lit("added"))
+        .when(F.col("class_idx").isNull(), F.lit("removed"))
+        .when(F.col("class_idx") != F.col("base_idx"), F.lit("reindexed"))
+    )
+    diffs = both.select("map_id", "label", "base_idx", "class_idx", change.alias("change")).filter(F.col("change").isNotNull())
+    bad = parsed.filter(F.col("status") == "malformed").select(
+        "map_id",
+        F.lit(None).cast("string").alias("label"),
+        F.lit(None).cast("int").alias("base_idx"),
+        F.lit(None).cast("int").alias("class_idx"),
+        F.lit("malformed").alias("change"),
+    )
+    return diffs.unionByName(bad)
+
+
+LABEL_MAP_DIFF_SQL = """WITH ok AS (
+  SELECT map_id, unnest(map_keys(m)) AS label, unnest(map_values(m)) AS class_idx FROM (
+    SELECT map_id, from_json(body, '"MAP(VARCHAR, INTEGER)"') AS m FROM (
+      SELECT * FROM label_maps WHERE json_valid(body) AND json_type(body) = 'OBJECT'))),
+base AS (SELECT label, class_idx AS base_idx FROM ok WHERE map_id = 1),
+others AS (SELECT * FROM ok WHERE map_id <> 1),
+expected AS (SELECT DISTINCT o.map_id, b.label, b.base_idx FROM others o CROSS JOIN base b),
+joined AS (SELECT coalesce(e.map_id, o.map_id) AS map_id, coalesce(e.label, o.label) AS label, e.base_idx, o.class_idx
+         FROM expected e FULL OUTER JOIN others o ON e.map_id = o.map_id AND e.label = o.label),
+d AS (SELECT *, CASE WHEN base_idx IS NULL THEN 'added' WHEN class_idx IS NULL THEN 'removed'
+                     WHEN class_idx <> base_idx THEN 'reindexed' END AS change FROM joined)
+SELECT map_id, label, base_idx, class_idx, change FROM d WHERE change IS NOT NULL
+UNION ALL
+SELECT map_id, NULL, NULL, NULL, 'malformed' FROM label_maps WHERE NOT json_valid(body) OR json_type(body) <> 'OBJECT'"""
+
+
+def head_coverage(spark: SparkSession, root: str, map_id: int = 1) -> DataFrame:
+    """Per serving model: classes of the dictionary with and without a head row, and head rows without a class.
+
+    A model that lacks classes can never predict them; one with extra rows
+    predicts indices the dictionary cannot name.
+    """
+    names = class_dictionary(read_table(spark, root, "label_maps"), map_id=map_id).select("class_idx")
+    heads = read_table(spark, root, "head_weights").select("model_id", "class_idx").distinct()
+    models = heads.select("model_id").distinct()
+    expected = models.join(F.broadcast(names), how="cross").withColumn("in_map", F.lit(True))
+    present = heads.withColumn("in_head", F.lit(True))
+    both = expected.join(present, ["model_id", "class_idx"], "full_outer")
+    return both.groupBy("model_id").agg(
+        F.count_if(F.col("in_map") & F.col("in_head")).alias("covered"),
+        F.count_if(F.col("in_map") & F.col("in_head").isNull()).alias("missing"),
+        F.count_if(F.col("in_map").isNull()).alias("extra"),
+        F.sort_array(F.collect_list(F.when(F.col("in_map") & F.col("in_head").isNull(), F.col("class_idx")))).alias(
+            "missing_classes"
+        ),
+    )
+
+
+HEAD_COVERAGE_SQL = """WITH names AS (
+  SELECT unnest(map_values(from_json(body, '"MAP(VARCHAR, INTEGER)"'))) AS class_idx FROM (
+    SELECT * FROM label_maps WHERE map_id = 1 AND json_valid(body))),
+heads AS (SELECT DISTINCT model_id, class_idx FROM head_weights),
+models AS (SELECT DISTINCT model_id FROM heads),
+expected AS (SELECT model_id, class_idx FROM models CROSS JOIN names)
+SELECT coalesce(e.model_id, h.model_id) AS model_id,
+       count_if(e.class_idx IS NOT NULL AND h.class_idx IS NOT NULL) AS covered,
+       count_if(e.class_idx IS NOT NULL AND h.class_idx IS NULL) AS missing,
+       count_if(e.class_idx IS NULL) AS extra,
+       coalesce(list_sort(list(e.class_idx) FILTER (WHERE h.class_idx IS NULL AND e.class_idx IS NOT NULL)), []) AS missing_classes
+FROM expected e FULL OUTER JOIN heads h ON e.model_id = h.model_id AND e.class_idx = h.class_idx
+GROUP BY 1"""
