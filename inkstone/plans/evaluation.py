@@ -162,16 +162,30 @@ def label_map_diff(spark: SparkSession, root: str, base_map: int = 1) -> DataFra
     ok = parsed.filter(F.col("status") == "ok")
     base = ok.filter(F.col("map_id") == F.lit(base_map)).select("label", F.col("class_idx").alias("base_idx"))
     others = ok.filter(F.col("map_id") != F.lit(base_map)).select("map_id", "label", "class_idx")
-    maps = others.select("map_id").distinct()
-    # Every map is compared with every base label: (number of maps) x (dictionary size) rows.
-    expected = maps.join(F.broadcast(base), how="cross")
-    both = expected.join(others, ["map_id", "label"], "full_outer")
-    change = (
+    changed = others.join(F.broadcast(base), "label", "left").select(
+        "map_id",
+        "label",
+        "base_idx",
+        "class_idx",
         F.when(F.col("base_idx").isNull(), F.lit("added"))
-        .when(F.col("class_idx").isNull(), F.lit("removed"))
         .when(F.col("class_idx") != F.col("base_idx"), F.lit("reindexed"))
+        .alias("change"),
+    ).filter(F.col("change").isNotNull())
+    # Removed labels: for each base label, the parsed maps that lack it.
+    all_maps = others.agg(F.collect_set("map_id").alias("all_maps")).withColumn("_one", F.lit(1))
+    holders = others.groupBy("label").agg(F.collect_set("map_id").alias("holders"))
+    removed = (
+        base.join(holders, "label", "left")
+        .withColumn("_one", F.lit(1))
+        .join(F.broadcast(all_maps), "_one")
+        .select(
+            F.explode(F.array_except("all_maps", F.coalesce("holders", F.array().cast("array<int>")))).alias("map_id"),
+            "label",
+            "base_idx",
+            F.lit(None).cast("int").alias("class_idx"),
+            F.lit("removed").alias("change"),
+        )
     )
-    diffs = both.select("map_id", "label", "base_idx", "class_idx", change.alias("change")).filter(F.col("change").isNotNull())
     bad = parsed.filter(F.col("status") == "malformed").select(
         "map_id",
         F.lit(None).cast("string").alias("label"),
@@ -179,7 +193,7 @@ def label_map_diff(spark: SparkSession, root: str, base_map: int = 1) -> DataFra
         F.lit(None).cast("int").alias("class_idx"),
         F.lit("malformed").alias("change"),
     )
-    return diffs.unionByName(bad)
+    return changed.unionByName(removed).unionByName(bad)
 
 
 LABEL_MAP_DIFF_SQL = """WITH ok AS (
@@ -199,24 +213,39 @@ SELECT map_id, NULL, NULL, NULL, 'malformed' FROM label_maps WHERE NOT json_vali
 
 
 def head_coverage(spark: SparkSession, root: str, map_id: int = 1) -> DataFrame:
-    """Per serving model: classes of the dictionary with and without a head row, and head rows without a class.
+    """Per serving model: dictionary classes with and without a head row, and head rows without a class.
 
     A model that lacks classes can never predict them; one with extra rows
     predicts indices the dictionary cannot name.
     """
-    names = class_dictionary(read_table(spark, root, "label_maps"), map_id=map_id).select("class_idx")
+    names = class_dictionary(read_table(spark, root, "label_maps"), map_id=map_id).select("class_idx").distinct()
     heads = read_table(spark, root, "head_weights").select("model_id", "class_idx").distinct()
-    models = heads.select("model_id").distinct()
-    expected = models.join(F.broadcast(names), how="cross").withColumn("in_map", F.lit(True))
-    present = heads.withColumn("in_head", F.lit(True))
-    both = expected.join(present, ["model_id", "class_idx"], "full_outer")
-    return both.groupBy("model_id").agg(
-        F.count_if(F.col("in_map") & F.col("in_head")).alias("covered"),
-        F.count_if(F.col("in_map") & F.col("in_head").isNull()).alias("missing"),
+    known = F.broadcast(names.withColumn("in_map", F.lit(True)))
+    counts = heads.join(known, "class_idx", "left").groupBy("model_id").agg(
+        F.count_if(F.col("in_map").isNotNull()).alias("covered"),
         F.count_if(F.col("in_map").isNull()).alias("extra"),
-        F.sort_array(F.collect_list(F.when(F.col("in_map") & F.col("in_head").isNull(), F.col("class_idx")))).alias(
-            "missing_classes"
-        ),
+    )
+    all_models = heads.agg(F.collect_set("model_id").alias("all_models")).withColumn("_one", F.lit(1))
+    holders = heads.groupBy("class_idx").agg(F.collect_set("model_id").alias("holders"))
+    missing = (
+        names.join(holders, "class_idx", "left")
+        .withColumn("_one", F.lit(1))
+        .join(F.broadcast(all_models), "_one")
+        .select(
+            "class_idx",
+            F.explode(F.array_except("all_models", F.coalesce("holders", F.array().cast("array<bigint>")))).alias(
+                "model_id"
+            ),
+        )
+        .groupBy("model_id")
+        .agg(F.count("*").alias("missing"), F.sort_array(F.collect_list("class_idx")).alias("missing_classes"))
+    )
+    return counts.join(missing, "model_id", "left").select(
+        "model_id",
+        "covered",
+        F.coalesce("missing", F.lit(0)).cast("long").alias("missing"),
+        "extra",
+        F.coalesce("missing_classes", F.array().cast("array<int>")).alias("missing_classes"),
     )
 
 
