@@ -174,9 +174,10 @@ def _softmax_grad(x: np.ndarray, y: np.ndarray, state: State):
     prob = e / total
     loss = (np.log(total[:, 0]) + zmax[:, 0]) - z[np.arange(len(y)), y]
     pred = np.argmax(z, axis=1)
+    confidence = prob[np.arange(len(y)), pred].copy()
     prob[np.arange(len(y)), y] -= 1.0
     prob /= len(y)
-    return prob.T @ x, prob.sum(axis=0), loss, pred
+    return prob.T @ x, prob.sum(axis=0), loss, pred, confidence
 
 
 ROW_SCHEMA = T.StructType(
@@ -186,6 +187,8 @@ ROW_SCHEMA = T.StructType(
         T.StructField("true_idx", T.IntegerType()),
         T.StructField("pred_idx", T.IntegerType()),
         T.StructField("loss", T.DoubleType()),
+        T.StructField("batch_id", T.IntegerType()),
+        T.StructField("confidence", T.DoubleType()),
         T.StructField("class_idx", T.IntegerType()),
         T.StructField("w", T.ArrayType(T.DoubleType())),
         T.StructField("mw", T.ArrayType(T.DoubleType())),
@@ -201,7 +204,8 @@ ROW_SCHEMA = T.StructType(
 def train_epoch(rows: DataFrame, state: State, params: Params, epoch: int, seed: int = 42) -> tuple[State, DataFrame]:
     """Run one epoch over ``rows`` (``shard, file_id, y, features``); return the averaged state and per-row log.
 
-    The per-row log has ``file_id, true_idx, pred_idx, loss``, computed with
+    The per-row log has ``batch_id, file_id, true_idx, pred_idx, loss,
+    confidence`` (batch ids count within a shard), computed with
     the weights in use at each row's batch, with dropout on, as training
     metrics are.
     """
@@ -222,20 +226,23 @@ def train_epoch(rows: DataFrame, state: State, params: Params, epoch: int, seed:
         ids = pdf["file_id"].to_numpy(dtype=np.int64)
         losses = np.empty(len(ids))
         preds = np.empty(len(ids), dtype=np.int64)
+        confs = np.empty(len(ids))
+        batch_ids = np.arange(len(ids)) // params.batch_size
         keep = 1.0 - params.dropout_rate
         for s in range(0, len(ids), params.batch_size):
             x = x_all[s:s + params.batch_size]
             y = y_all[s:s + params.batch_size]
             if params.dropout_rate > 0:
                 x = x * (rng.random(x.shape) < keep) / keep
-            gw, gb, loss, pred = _softmax_grad(x, y, st)
+            gw, gb, loss, pred, conf = _softmax_grad(x, y, st)
             losses[s:s + len(y)] = loss
+            confs[s:s + len(y)] = conf
             preds[s:s + len(y)] = pred
             _step(st, gw, gb, lr, params)
         k = st.w.shape[0]
         log = pd.DataFrame(
             {"kind": "row", "file_id": ids, "true_idx": y_all.astype(np.int32), "pred_idx": preds.astype(np.int32),
-             "loss": losses}
+             "loss": losses, "batch_id": batch_ids.astype(np.int32), "confidence": confs}
         )
         weights = pd.DataFrame(
             {
@@ -271,12 +278,12 @@ def train_epoch(rows: DataFrame, state: State, params: Params, epoch: int, seed:
         table.column("vb").to_numpy(),
         int(table.column("t").to_numpy().max()),
     )
-    log = out.filter(F.col("kind") == "row").select("file_id", "true_idx", "pred_idx", "loss")
+    log = out.filter(F.col("kind") == "row").select("batch_id", "file_id", "true_idx", "pred_idx", "loss", "confidence")
     return new, log
 
 
 def score_rows(rows: DataFrame, state: State) -> DataFrame:
-    """``file_id, true_idx, pred_idx, loss`` of every row under the given weights, no dropout."""
+    """``file_id, true_idx, pred_idx, loss, confidence`` of every row under the given weights, no dropout."""
     spark = rows.sparkSession
     ship_package(spark)
     shipped = spark.sparkContext.broadcast((state.w, state.b))
@@ -286,6 +293,7 @@ def score_rows(rows: DataFrame, state: State) -> DataFrame:
             T.StructField("true_idx", T.IntegerType()),
             T.StructField("pred_idx", T.IntegerType()),
             T.StructField("loss", T.DoubleType()),
+            T.StructField("confidence", T.DoubleType()),
         ]
     )
 
@@ -299,15 +307,17 @@ def score_rows(rows: DataFrame, state: State) -> DataFrame:
             y = batch.column(batch.schema.get_field_index("y")).to_numpy(zero_copy_only=False).astype(np.int64)
             z = x @ w.T + b
             zmax = z.max(axis=1)
-            lse = zmax + np.log(np.exp(z - zmax[:, None]).sum(axis=1))
+            total = np.exp(z - zmax[:, None]).sum(axis=1)
+            lse = zmax + np.log(total)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(batch.schema.get_field_index("file_id")),
                     pa.array(y.astype(np.int32)),
                     pa.array(np.argmax(z, axis=1).astype(np.int32)),
                     pa.array(lse - z[np.arange(n), y]),
+                    pa.array(1.0 / total),
                 ],
-                names=["file_id", "true_idx", "pred_idx", "loss"],
+                names=["file_id", "true_idx", "pred_idx", "loss", "confidence"],
             )
 
     return rows.select("file_id", "y", "features").mapInArrow(run, schema)

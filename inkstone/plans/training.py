@@ -2,7 +2,8 @@
 
 Inputs are the current embeddings of accepted files on the prepared stratified
 split, labelled by the class dictionary of map 1 in ``label_maps``. A run
-writes, under its folder: per-epoch ``history/``, the optimiser ``state/`` after
+writes, under its folder: per-epoch ``history/`` and per-sample ``predictions/``
+(partitioned by epoch and phase, in the layout of a batch prediction log), the optimiser ``state/`` after
 every epoch (to resume after a stop), ``checkpoints/`` whenever validation
 accuracy strictly improves, and at the end the best epoch's ``model/`` with its
 ``class_to_idx.json`` and the run's ``params.json``.
@@ -19,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkstone.operators import embeddings as emb
-from inkstone.operators import evaluation, training
+from inkstone.functions.hashing import seeded_uniform
+from inkstone.operators import evaluation, sampling, training
 from inkstone.operators.training import Params, State
 from inkstone.plans.splits import prepared_split
 from inkstone.session import cut_lineage, job_dir
@@ -152,7 +154,18 @@ def fit(
         state = training.imprint(train, classes)
     for epoch in range(start, epochs):
         state, train_log = training.train_epoch(train, state, params, epoch, seed)
-        rows = [phase_metrics(train_log, epoch, "train"), phase_metrics(training.score_rows(val, state), epoch, "val")]
+        val_log = training.score_rows(val, state)
+        if out_dir:
+            # The per-sample log of the epoch, in the layout of a batch prediction log.
+            order = seeded_uniform(seed, "val_order", F.col("file_id"))
+            val_log = sampling.positions(val_log, [], order, "file_id").withColumn(
+                "batch_id", F.floor((F.col("pos") - 1) / F.lit(params.batch_size)).cast("int")
+            ).drop("pos", "group_rows").persist()
+            for phase, log in (("train", train_log), ("val", val_log)):
+                log.select(
+                    "batch_id", "file_id", "true_idx", "pred_idx", "loss", F.bround("confidence", 4).alias("confidence")
+                ).write.mode("overwrite").parquet(os.path.join(out_dir, "predictions", f"epoch={epoch}", f"phase={phase}"))
+        rows = [phase_metrics(train_log, epoch, "train"), phase_metrics(val_log, epoch, "val")]
         history.extend(rows)
         acc = rows[1]["accuracy"] or 0.0
         improved = acc > best_acc

@@ -81,6 +81,11 @@ def test_training_learns_and_resumes(spark, sf001):
     scored = tr.score_rows(val, tr.State(state.weights, state.bias, 0, 0, 0, 0))
     acc = scored.agg(F.avg((F.col("pred_idx") == F.col("true_idx")).cast("double"))).first()[0]
     assert acc == pytest.approx(best)
+    log = spark.read.parquet(os.path.join(out, "predictions")).withColumn("run_id", F.lit(1))
+    from inkstone.operators import evaluation
+
+    per_epoch = {(r.epoch, r.phase): r.accuracy for r in evaluation.epoch_accuracy(log).collect()}
+    assert per_epoch == pytest.approx({(r.epoch, r.phase): r.accuracy for r in hist})
     params = json.loads(spark.read.text(os.path.join(out, "params.json")).first()[0])
     assert params["optimizer"] == "Adam"
     more = training.train_classifier_head(spark, sf001, epochs=4, out_dir=out).orderBy("epoch", "phase").collect()
