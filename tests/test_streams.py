@@ -55,3 +55,22 @@ def test_latency_quantiles_within_rank_error(spark, sf001):
             assert v in values
             exact = max(0, int(-(-q * len(values) // 1)) - 1)
             assert abs(values.index(v) - exact) <= max(1, 0.01 * len(values))
+
+
+def test_prediction_stream_equals_batch_scoring(spark, sf001):
+    from inkstone.operators.embeddings import Head, head_table
+    from inkstone.operators.features import predict_images
+
+    out = tempfile.mkdtemp(prefix="predict-")
+    streamed = {r.upload_id: r for r in uploads.predict_upload_stream(spark, sf001, out_dir=out).collect()}
+    table = read_table(spark, sf001, "glyph_uploads").dropDuplicates(["upload_id"])
+    head = Head.load(head_table(read_table(spark, sf001, "head_weights"), 1))
+    batch = predict_images(table, ["upload_id"], head).collect()
+    decided = {r.upload_id: r.status for r in uploads.upload_intake_stream(spark, sf001, out_dir=tempfile.mkdtemp()).collect()}
+    for r in batch:
+        s = streamed[r.upload_id]
+        assert s.status == decided[r.upload_id]
+        if s.status == "accepted":
+            assert (s.pred_idx, s.confidence) == (r.pred_idx, round(r.probability, 4)) or abs(s.confidence - r.probability) < 1e-4
+        else:
+            assert s.pred_idx is None
