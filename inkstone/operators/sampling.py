@@ -27,6 +27,11 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 
 def _maybe_broadcast(df: DataFrame) -> DataFrame:
+    """Broadcast a small derived table when its counted size allows.
+
+    The table is cached first, so counting it and joining it compute it once.
+    """
+    df = df.persist()
     return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df
 
 

@@ -283,13 +283,18 @@ def train_epoch(rows: DataFrame, state: State, params: Params, epoch: int, seed:
 
 
 def score_rows(rows: DataFrame, state: State) -> DataFrame:
-    """``file_id, true_idx, pred_idx, loss, confidence`` of every row under the given weights, no dropout."""
+    """``[batch_id,] file_id, true_idx, pred_idx, loss, confidence`` of every row, no dropout.
+
+    A ``batch_id`` column of ``rows`` is passed through.
+    """
     spark = rows.sparkSession
     ship_package(spark)
     shipped = spark.sparkContext.broadcast((state.w, state.b))
+    keep = [c for c in ("batch_id", "file_id") if c in rows.columns]
+    in_fields = [f for f in rows.select(*keep).schema.fields]
     schema = T.StructType(
-        [
-            T.StructField("file_id", T.LongType()),
+        in_fields
+        + [
             T.StructField("true_idx", T.IntegerType()),
             T.StructField("pred_idx", T.IntegerType()),
             T.StructField("loss", T.DoubleType()),
@@ -310,17 +315,17 @@ def score_rows(rows: DataFrame, state: State) -> DataFrame:
             total = np.exp(z - zmax[:, None]).sum(axis=1)
             lse = zmax + np.log(total)
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(batch.schema.get_field_index("file_id")),
+                [batch.column(batch.schema.get_field_index(k)) for k in keep]
+                + [
                     pa.array(y.astype(np.int32)),
                     pa.array(np.argmax(z, axis=1).astype(np.int32)),
                     pa.array(lse - z[np.arange(n), y]),
                     pa.array(1.0 / total),
                 ],
-                names=["file_id", "true_idx", "pred_idx", "loss", "confidence"],
+                names=keep + ["true_idx", "pred_idx", "loss", "confidence"],
             )
 
-    return rows.select("file_id", "y", "features").mapInArrow(run, schema)
+    return rows.select(*keep, "y", "features").mapInArrow(run, schema)
 
 
 def shard_rows(train: DataFrame, rows_per_shard: int = ROWS_PER_SHARD, seed: int = 42) -> DataFrame:

@@ -45,19 +45,21 @@ def training_data(spark: SparkSession, root: str, seed: int = 42) -> tuple[DataF
     return train, val, classes, names
 
 
-def phase_metrics(log: DataFrame, epoch: int, phase: str) -> dict:
-    """Loss, accuracy and macro precision, recall and F1 of one phase's per-row log."""
-    tagged = log.select(F.lit(epoch).alias("epoch"), F.lit(phase).alias("phase"), "true_idx", "pred_idx", "loss")
+def phase_metrics(log: DataFrame, epoch: int) -> list[dict]:
+    """Loss, accuracy and macro precision, recall and F1 per phase of an epoch's per-row log.
+
+    ``log`` has ``phase, true_idx, pred_idx, loss``; one aggregation pass serves
+    both phases. Phases without rows are absent.
+    """
+    tagged = log.select(F.lit(epoch).alias("epoch"), "phase", "true_idx", "pred_idx", "loss")
     group = ("epoch", "phase")
     basic = tagged.groupBy(*group).agg(
         F.avg("loss").alias("loss"),
         F.avg(F.when(F.col("pred_idx") == F.col("true_idx"), 1.0).otherwise(0.0)).alias("accuracy"),
     )
     macro = evaluation.macro_prf(tagged, group)
-    row = basic.join(macro, list(group)).first()
-    if row is None:
-        return {"epoch": epoch, "phase": phase, "loss": None, "accuracy": None, "precision": None, "recall": None, "f1": None}
-    return {c: row[c] for c in HISTORY_COLUMNS}
+    rows = basic.join(macro, list(group)).collect()
+    return sorted(({c: r[c] for c in HISTORY_COLUMNS} for r in rows), key=lambda r: r["phase"])
 
 
 def _state_frame(spark: SparkSession, state: State, epoch: int) -> DataFrame:
@@ -152,22 +154,34 @@ def fit(
             state = training.imprint(train, classes)
     else:
         state = training.imprint(train, classes)
+    if out_dir and start < epochs:
+        # Validation keeps one seeded order in every epoch; its batches are numbered once.
+        order = seeded_uniform(seed, "val_order", F.col("file_id"))
+        val = cut_lineage(
+            sampling.positions(val, [], order, "file_id")
+            .withColumn("batch_id", F.floor((F.col("pos") - 1) / F.lit(params.batch_size)).cast("int"))
+            .drop("pos", "group_rows")
+        )
     for epoch in range(start, epochs):
         state, train_log = training.train_epoch(train, state, params, epoch, seed)
         val_log = training.score_rows(val, state)
+        if "batch_id" not in val_log.columns:
+            val_log = val_log.withColumn("batch_id", F.lit(None).cast("int"))
+        cols = ["batch_id", "file_id", "true_idx", "pred_idx", "loss", "confidence"]
+        epoch_log = (
+            train_log.select(F.lit("train").alias("phase"), *cols)
+            .unionByName(val_log.select(F.lit("val").alias("phase"), *cols))
+            .persist()
+        )
         if out_dir:
             # The per-sample log of the epoch, in the layout of a batch prediction log.
-            order = seeded_uniform(seed, "val_order", F.col("file_id"))
-            val_log = sampling.positions(val_log, [], order, "file_id").withColumn(
-                "batch_id", F.floor((F.col("pos") - 1) / F.lit(params.batch_size)).cast("int")
-            ).drop("pos", "group_rows").persist()
-            for phase, log in (("train", train_log), ("val", val_log)):
-                log.select(
-                    "batch_id", "file_id", "true_idx", "pred_idx", "loss", F.bround("confidence", 4).alias("confidence")
-                ).write.mode("overwrite").parquet(os.path.join(out_dir, "predictions", f"epoch={epoch}", f"phase={phase}"))
-        rows = [phase_metrics(train_log, epoch, "train"), phase_metrics(val_log, epoch, "val")]
+            epoch_log.withColumn("confidence", F.bround("confidence", 4)).write.mode("overwrite").partitionBy(
+                "phase"
+            ).parquet(os.path.join(out_dir, "predictions", f"epoch={epoch}"))
+        rows = phase_metrics(epoch_log, epoch)
+        epoch_log.unpersist()
         history.extend(rows)
-        acc = rows[1]["accuracy"] or 0.0
+        acc = next((r["accuracy"] for r in rows if r["phase"] == "val"), None) or 0.0
         improved = acc > best_acc
         if improved:
             best_acc, best_epoch = acc, epoch
