@@ -118,23 +118,46 @@ def top_confusions(log: DataFrame, labels: DataFrame | None = None, k: int = 10)
     return ranked.select("run_id", "epoch", "rank", "true_idx", "pred_idx", "true_label", "pred_label", "count")
 
 
+def running_sums(
+    df: DataFrame, group: list[str], order: str, values: list[str], bucket_width: int = 65_536
+) -> DataFrame:
+    """Add ``<value>_so_far`` running sums over ``order`` (an integer) within ``group``.
+
+    Rows are cut into ranges of ``bucket_width`` consecutive ``order`` values.
+    Range totals and their running offsets are computed over the small range
+    table, and the window runs only inside a range, so a group with very many
+    rows is spread over many tasks instead of one.
+    """
+    keyed = df.withColumn("_b", F.floor(F.col(order) / F.lit(bucket_width)))
+    totals = keyed.groupBy(*group, "_b").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    before = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *group, "_b", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in values]
+    )
+    inner = Window.partitionBy(*group, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = keyed.join(offsets, [*group, "_b"])
+    return joined.select(
+        *df.columns, *[(F.col(f"_o_{v}") + F.sum(v).over(inner)).alias(f"{v}_so_far") for v in values]
+    )
+
+
 def running_accuracy(log: DataFrame) -> DataFrame:
     """Cumulative accuracy after each batch, dividing by rows seen.
 
-    Rows are first reduced to one per batch, so the window runs over batch
-    counts, not samples.
+    Rows are first reduced to one per batch; running sums over batches use
+    :func:`running_sums`, so a run with very many batches is not one task.
     """
     batches = log.groupBy(*GROUP, "batch_id").agg(
         F.count("*").alias("batch_rows"),
         F.count_if(F.col("pred_idx") == F.col("true_idx")).alias("batch_correct"),
     )
-    w = Window.partitionBy(*GROUP).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    return batches.select(
+    summed = running_sums(batches, list(GROUP), "batch_id", ["batch_rows", "batch_correct"])
+    return summed.select(
         *GROUP,
         "batch_id",
         "batch_rows",
-        F.sum("batch_rows").over(w).alias("seen"),
-        F.sum("batch_correct").over(w).alias("correct_so_far"),
+        F.col("batch_rows_so_far").alias("seen"),
+        F.col("batch_correct_so_far").alias("correct_so_far"),
     ).withColumn("running_accuracy", F.col("correct_so_far") / F.col("seen"))
 
 

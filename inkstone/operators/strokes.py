@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from inkstone.functions.kernels import paint_segments
 from inkstone.session import ship_package
@@ -74,17 +76,23 @@ def rasterize(strokes: DataFrame, canvas: int = CANVAS, per_tile: int = SEGMENTS
     """One white canvas per drawing with its strokes in black, and the ink count.
 
     Segments are grouped into tiles of at most ``per_tile`` segments of one
-    drawing; each tile is painted by a grouped Arrow task into a partial
-    canvas, and the partial canvases of a drawing are combined by a pixelwise
-    minimum. A drawing with very many points is thus spread over many tasks.
+    drawing; each tile is painted by a grouped Arrow task, which returns its
+    black pixels as a bitmap of 64-bit words (non-zero words only). Words are
+    merged with a ``bit_or`` aggregation that combines map-side, so whatever
+    the number of points, one drawing reaches one task as at most
+    ``canvas * canvas / 64`` words, from which the canvas bytes are built.
     """
     ship_package(strokes.sparkSession)
     segs = segments(strokes)
-    tile = F.floor(F.pmod(F.xxhash64("stroke_id", "seq"), F.lit(1 << 30)) / F.lit(1 << 30) * F.col("_tiles"))
     per_drawing = segs.groupBy("drawing_id").agg(F.count("*").alias("_n"))
-    tiles = per_drawing.select("drawing_id", F.greatest(F.ceil(F.col("_n") / F.lit(float(per_tile))), F.lit(1)).alias("_tiles"))
+    tiles = per_drawing.select(
+        "drawing_id", F.greatest(F.ceil(F.col("_n") / F.lit(float(per_tile))), F.lit(1)).alias("_tiles")
+    )
+    tile = F.floor(F.pmod(F.xxhash64("stroke_id", "seq"), F.lit(1 << 30)) / F.lit(float(1 << 30)) * F.col("_tiles"))
     tiled = segs.join(tiles, "drawing_id").withColumn("tile", tile.cast("long")).drop("_tiles")
 
+    words = -(-canvas * canvas // 64)
+
     def paint(pdf: pd.DataFrame) -> pd.DataFrame:
         grid = np.full((canvas, canvas), 255, dtype=np.uint8)
         paint_segments(
@@ -93,15 +101,42 @@ def rasterize(strokes: DataFrame, canvas: int = CANVAS, per_tile: int = SEGMENTS
             pdf["x1"].to_numpy(float), pdf["y1"].to_numpy(float),
             pdf["radius"].to_numpy(float),
         )
-        return pd.DataFrame({"drawing_id": [int(pdf["drawing_id"].iloc[0])], "pixels": [grid.tobytes()]})
-
-    partial = tiled.groupBy("drawing_id", "tile").applyInPandas(paint, "drawing_id long, pixels binary")
+        bits = np.zeros(words * 64, dtype=np.uint8)
+        bits[: canvas * canvas] = grid.reshape(-1) == 0
+        packed = np.packbits(bits).view(">i8").astype(np.int64)
+        nz = np.flatnonzero(packed)
+        return pd.DataFrame(
+            {"drawing_id": np.full(len(nz), int(pdf["drawing_id"].iloc[0])), "word": nz.astype(np.int32), "bits": packed[nz]}
+        )
 
-    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
-        grid = np.full(canvas * canvas, 255, dtype=np.uint8)
-        for blob in pdf["pixels"]:
-            np.minimum(grid, np.frombuffer(blob, dtype=np.uint8), out=grid)
-        ink = int((grid == 0).sum())
-        return pd.DataFrame({"drawing_id": [int(pdf["drawing_id"].iloc[0])], "pixels": [grid.tobytes()], "ink": [ink]})
+    partial = tiled.groupBy("drawing_id", "tile").applyInPandas(paint, "drawing_id long, word int, bits long")
+    merged = partial.groupBy("drawing_id", "word").agg(F.bit_or("bits").alias("bits"))
+    drawings = segs.select("drawing_id").distinct()
+    per_drawing_bits = merged.groupBy("drawing_id").agg(F.collect_list(F.struct("word", "bits")).alias("w"))
+    rows = drawings.join(per_drawing_bits, "drawing_id", "left")
+    schema = T.StructType(
+        [
+            T.StructField("drawing_id", T.LongType()),
+            T.StructField("pixels", T.BinaryType()),
+            T.StructField("ink", T.LongType()),
+        ]
+    )
 
-    return partial.groupBy("drawing_id").applyInPandas(combine, "drawing_id long, pixels binary, ink long")
+    def build(batches):
+        for batch in batches:
+            ids = batch.column(0).to_pylist()
+            lists = batch.column(1).to_pylist()
+            out, ink = [], []
+            for entries in lists:
+                packed = np.zeros(words, dtype=">i8")
+                for e in entries or []:
+                    packed[e["word"]] = e["bits"]
+                black = np.unpackbits(packed.view(np.uint8))[: canvas * canvas].astype(bool)
+                out.append(np.where(black, 0, 255).astype(np.uint8).tobytes())
+                ink.append(int(black.sum()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(out, pa.binary()), pa.array(ink, pa.int64())],
+                names=["drawing_id", "pixels", "ink"],
+            )
+
+    return rows.select("drawing_id", "w").mapInArrow(build, schema)

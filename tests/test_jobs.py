@@ -206,3 +206,17 @@ def test_param_importance_matches_pandas(spark, sf001):
         for p, r in raw.items():
             want = r / norm if norm > 0 else 0.0
             assert got[(study, p)].importance == pytest.approx(want, abs=1e-6)
+
+
+def test_rasterize_tiles_merge_exactly(spark, sf001):
+    from inkstone.functions.kernels import paint_segments
+    from inkstone.operators import strokes as ops
+
+    df = read_table(spark, sf001, "pen_strokes")
+    got = {r.drawing_id: r for r in ops.rasterize(df, per_tile=50).collect()}
+    segs = ops.segments(df).toPandas()
+    assert set(got) == set(segs.drawing_id)
+    for d, g in segs.groupby("drawing_id"):
+        grid = np.full((300, 300), 255, np.uint8)
+        paint_segments(grid, g.x0.to_numpy(), g.y0.to_numpy(), g.x1.to_numpy(), g.y1.to_numpy(), g.radius.to_numpy(float))
+        assert bytes(got[d].pixels) == grid.tobytes() and got[d].ink == int((grid == 0).sum())
