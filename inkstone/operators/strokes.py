@@ -41,35 +41,51 @@ def stroke_sessions(strokes: DataFrame, canvas: int = CANVAS) -> DataFrame:
     )
 
 
-def segments(strokes: DataFrame) -> DataFrame:
-    """One row per segment ``(drawing_id, seg, x0, y0, x1, y1, radius)``.
+def segments(strokes: DataFrame, bucket_width: int = 65_536) -> DataFrame:
+    """One row per segment ``(drawing_id, stroke_id, seq, x0, y0, x1, y1, radius)``.
 
     Points without both coordinates are dropped and exact repeats count once.
     A stroke's first point starts no segment unless it is the only point, in
-    which case it is a dot (both ends equal). ``seg`` numbers the segments of a
-    drawing from 0 in (stroke, seq) order.
+    which case it is a dot (both ends equal); ``seq`` is the segment's later
+    point.
+
+    The previous point is found inside ranges of ``bucket_width`` sequence
+    numbers; the first point of a range takes the last point of the stroke's
+    previous non-empty range from a small per-range table. A stroke with very
+    many points is therefore spread over many tasks.
     """
-    pts = strokes.filter(F.col("x").isNotNull() & F.col("y").isNotNull()).select(
-        "drawing_id", "stroke_id", "seq", "x", "y", "radius"
-    ).dropDuplicates()
-    w = Window.partitionBy("drawing_id", "stroke_id").orderBy("seq", "x", "y", "radius")
-    with_prev = pts.select(
-        "*",
-        F.lag("x").over(w).alias("px"),
-        F.lag("y").over(w).alias("py"),
-        F.count("*").over(Window.partitionBy("drawing_id", "stroke_id")).alias("n"),
+    keys = ["drawing_id", "stroke_id"]
+    order = ["seq", "x", "y", "radius"]
+    pts = (
+        strokes.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+        .select(*keys, *order)
+        .dropDuplicates()
+        .withColumn("_b", F.floor(F.col("seq") / F.lit(bucket_width)))
+    )
+    inner = Window.partitionBy(*keys, "_b").orderBy(*order)
+    with_prev = pts.select("*", F.lag("x").over(inner).alias("px"), F.lag("y").over(inner).alias("py"))
+    ranges = pts.groupBy(*keys, "_b").agg(
+        F.max_by(F.struct("x", "y"), F.struct(*order)).alias("_last"), F.count("*").alias("_cnt")
+    )
+    across = Window.partitionBy(*keys).orderBy("_b")
+    ranges = ranges.select(
+        *keys,
+        "_b",
+        F.lag("_last").over(across).alias("_prev"),
+        F.sum("_cnt").over(Window.partitionBy(*keys)).alias("n"),
     )
-    segs = with_prev.filter(F.col("px").isNotNull() | (F.col("n") == 1)).select(
-        "drawing_id",
-        "stroke_id",
+    joined = with_prev.join(ranges, [*keys, "_b"])
+    px = F.coalesce(F.col("px"), F.col("_prev.x"))
+    py = F.coalesce(F.col("py"), F.col("_prev.y"))
+    return joined.filter(px.isNotNull() | (F.col("n") == 1)).select(
+        *keys,
         "seq",
-        F.coalesce("px", "x").alias("x0"),
-        F.coalesce("py", "y").alias("y0"),
+        F.coalesce(px, F.col("x")).alias("x0"),
+        F.coalesce(py, F.col("y")).alias("y0"),
         F.col("x").alias("x1"),
         F.col("y").alias("y1"),
         "radius",
     )
-    return segs
 
 
 def rasterize(strokes: DataFrame, canvas: int = CANVAS, per_tile: int = SEGMENTS_PER_TILE) -> DataFrame:

@@ -220,3 +220,12 @@ def test_rasterize_tiles_merge_exactly(spark, sf001):
         grid = np.full((300, 300), 255, np.uint8)
         paint_segments(grid, g.x0.to_numpy(), g.y0.to_numpy(), g.x1.to_numpy(), g.y1.to_numpy(), g.radius.to_numpy(float))
         assert bytes(got[d].pixels) == grid.tobytes() and got[d].ink == int((grid == 0).sum())
+
+
+def test_segments_do_not_depend_on_range_width(spark, sf001):
+    from inkstone.operators import strokes as ops
+
+    df = read_table(spark, sf001, "pen_strokes")
+    wide = sorted(tuple(r) for r in ops.segments(df).collect())
+    narrow = sorted(tuple(r) for r in ops.segments(df, bucket_width=3).collect())
+    assert wide == narrow and wide
