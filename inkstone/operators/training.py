@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inkstone.functions.hashing import seeded_uniform
-from inkstone.operators.embeddings import class_means, matrix
+from inkstone.operators.embeddings import MAX_MODEL_VALUES, class_means, matrix
 from inkstone.session import ship_package
 
 ROWS_PER_SHARD = 50_000
@@ -337,6 +337,8 @@ def shard_rows(train: DataFrame, rows_per_shard: int = ROWS_PER_SHARD, seed: int
 
 def imprint(train: DataFrame, classes: int) -> State:
     """Initial state from per-class training means (one JVM aggregation, K rows collected)."""
+    if classes * max(len(train.select("features").first()[0] or []), 1) > MAX_MODEL_VALUES:
+        raise ValueError(f"a head of {classes} classes is too large to train on the driver's broadcast")
     means = class_means(train.select(F.col("y").alias("class_idx"), "features"), "class_idx").toArrow()
     ids = means.column("class_idx").to_pylist()
     cents = matrix(means.column("centroid")) if ids else np.zeros((0, 0))

@@ -23,14 +23,29 @@ def extract_features(spark: SparkSession, root: str, model_path: str | None = No
     return features.extract_features(members, ["file_id"], model_path)
 
 
-def predict_glyph_files(spark: SparkSession, root: str, model_id: int = 1, model_path: str | None = None) -> DataFrame:
-    """Class, label and confidence (4 places, half-even) of every member, or its decode status."""
+def predict_glyph_files(
+    spark: SparkSession,
+    root: str,
+    model_id: int = 1,
+    model_path: str | None = None,
+    run_dir: str | None = None,
+) -> DataFrame:
+    """Class, label and confidence (4 places, half-even) of every member, or its decode status.
+
+    The head is ``model_id`` of the ``head_weights`` table with the class
+    dictionary of map 1, or, with ``run_dir``, the model exported by a training
+    run (an error if it has none). ``model_path`` names an ONNX backbone.
+    """
     members = read_table(spark, root, "glyph_files").select("file_id", "content")
-    head = Head.load(head_table(read_table(spark, root, "head_weights"), model_id))
+    if run_dir is not None:
+        from inkstone.plans.training import load_model
+
+        head, dictionary = load_model(spark, run_dir)
+    else:
+        head = Head.load(head_table(read_table(spark, root, "head_weights"), model_id))
+        dictionary = class_dictionary(read_table(spark, root, "label_maps"), 1)
     scored = features.predict_images(members, ["file_id"], head, model_path)
-    names = F.broadcast(class_dictionary(read_table(spark, root, "label_maps"), 1).select(
-        F.col("class_idx").alias("pred_idx"), F.col("label").alias("pred_label")
-    ))
+    names = F.broadcast(dictionary.select(F.col("class_idx").alias("pred_idx"), F.col("label").alias("pred_label")))
     return scored.join(names, "pred_idx", "left").select(
         "file_id", "status", "pred_idx", "pred_label", F.bround("probability", 4).alias("confidence")
     )

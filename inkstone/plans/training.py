@@ -323,3 +323,20 @@ def tune_and_refit(
     )
     summary.coalesce(1).write.mode("overwrite").json(os.path.join(out, "summary"))
     return spark.read.schema(summary.schema).json(os.path.join(out, "summary"))
+
+
+def load_model(spark: SparkSession, run_dir: str) -> tuple[emb.Head, DataFrame]:
+    """The exported head and class dictionary of a training run; a missing model is an error."""
+    head_path = os.path.join(run_dir, "model", "head")
+    names_path = os.path.join(run_dir, "model", "class_to_idx.json")
+    if not (_done(spark, head_path) and _done(spark, names_path)):
+        raise FileNotFoundError(f"no exported model under {run_dir}")
+    from inkstone.sources.json_io import read_class_dictionary
+
+    return emb.Head.load(spark.read.parquet(head_path)), read_class_dictionary(spark, names_path)
+
+
+def _done(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
