@@ -74,3 +74,19 @@ def test_prediction_stream_equals_batch_scoring(spark, sf001):
             assert (s.pred_idx, s.confidence) == (r.pred_idx, round(r.probability, 4)) or abs(s.confidence - r.probability) < 1e-4
         else:
             assert s.pred_idx is None
+
+
+def test_intake_resumes_across_appended_files(spark, sf001):
+    rows = read_table(spark, sf001, "glyph_uploads").orderBy("received_at", "upload_id").collect()
+    half = len(rows) // 2
+    root = tempfile.mkdtemp(prefix="uploads-")
+    folder = os.path.join(root, "glyph_uploads.parquet")
+    schema = read_table(spark, sf001, "glyph_uploads").schema
+    spark.createDataFrame(rows[:half], schema).coalesce(1).write.parquet(os.path.join(folder, "part=a"))
+    out = tempfile.mkdtemp(prefix="intake-resume-")
+    first = uploads.upload_intake_stream(spark, root, out_dir=out)
+    assert first.count() == len({r.upload_id for r in rows[:half]})
+    spark.createDataFrame(rows[half:], schema).coalesce(1).write.parquet(os.path.join(folder, "part=b"))
+    resumed = uploads.upload_intake_stream(spark, root, out_dir=out)
+    whole = uploads.upload_intake_stream(spark, sf001, out_dir=tempfile.mkdtemp(prefix="intake-whole-"))
+    assert rows_of(resumed.toArrow()) == rows_of(whole.select(*resumed.columns).toArrow())
