@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkstone.operators import images, labels
-from inkstone.session import cut_lineage, job_dir
+from inkstone.session import claim_dir, cut_lineage, job_dir
 from inkstone.sources.json_io import write_class_dictionary
 from inkstone.sources.tables import read_table
 
@@ -147,7 +147,7 @@ def ingest_glyph_dataset(spark: SparkSession, root: str, out_dir: str | None = N
     members = _members(spark, root)
     if members.isEmpty():
         raise ValueError(f"no archive members in {root}")
-    out = out_dir or job_dir(spark, "ingest", key=root)
+    out = claim_dir(spark, out_dir or job_dir(spark, "ingest", key=root))
     classified = cut_lineage(labels.classify_members(members))
     accepted = classified.filter(F.col("reason").isNull())
     rep = F.min_by(F.struct("file_id", "label", "width", "height", "channels"), F.col("file_id"))

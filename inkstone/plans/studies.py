@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkstone.operators import history, studies
-from inkstone.session import job_dir
+from inkstone.session import claim_dir, job_dir
 from inkstone.sources.json_io import resolve_run_params as parse_run_params
 from inkstone.sources.tables import read_table
 
@@ -243,7 +243,7 @@ def study_summary(spark: SparkSession, root: str, out_dir: str | None = None) ->
             "max",
         )
     )
-    out = out_dir or job_dir(spark, "study_summary")
+    out = claim_dir(spark, out_dir or job_dir(spark, "study_summary"))
     write_study_report(summary, out)
     return summary
 

@@ -24,7 +24,7 @@ from inkstone.functions.hashing import seeded_uniform
 from inkstone.operators import evaluation, sampling, training
 from inkstone.operators.training import Params, State
 from inkstone.plans.splits import prepared_split
-from inkstone.session import cut_lineage, job_dir
+from inkstone.session import claim_dir, cut_lineage, job_dir
 from inkstone.sources.json_io import class_dictionary, write_class_dictionary
 from inkstone.sources.tables import read_table
 
@@ -133,6 +133,8 @@ def fit(
     checkpoint is written on each strict improvement, and a rerun resumes
     after the last completed epoch.
     """
+    if out_dir:
+        claim_dir(spark, out_dir)
     history: list[dict] = []
     best_acc, best_epoch, best_state = 0.0, -1, None
     start = 0
@@ -204,6 +206,7 @@ def fit(
 
 def export_model(spark: SparkSession, state: State, names: DataFrame, params: Params, out_dir: str) -> None:
     """Write the head (``class_idx, weights, bias``), its class dictionary and the run's parameters."""
+    claim_dir(spark, out_dir)
     model = _state_frame(spark, state, 0).select("class_idx", "weights", "bias")
     model.write.mode("overwrite").parquet(os.path.join(out_dir, "model", "head"))
     write_class_dictionary(names, os.path.join(out_dir, "model", "class_to_idx.json"))
@@ -291,7 +294,9 @@ def tune_and_refit(
     Writes ``trials/``, the refit run (history, checkpoints, model, params)
     under ``refit/`` and a one-row ``summary/`` JSON; returns the summary.
     """
-    out = out_dir or job_dir(spark, "tune_and_refit", key=f"{root}:{trials}:{trial_epochs}:{epochs}:{run_search}:{seed}")
+    out = claim_dir(
+        spark, out_dir or job_dir(spark, "tune_and_refit", key=f"{root}:{trials}:{trial_epochs}:{epochs}:{run_search}:{seed}")
+    )
     train, val, classes, names = training_data(spark, root, seed)
     rows = search(spark, train, val, classes, trials, trial_epochs, seed) if run_search else []
     trials_df = spark.createDataFrame(rows, TRIAL_SCHEMA)

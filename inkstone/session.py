@@ -112,3 +112,31 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(token)
+
+
+OWNER_MARK = "_INKSTONE_OUTPUT"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def claim_dir(spark: SparkSession, path: str) -> str:
+    """Mark ``path`` as an output folder of this library before writing under it.
+
+    Jobs replace their own earlier outputs under a claimed folder (a rerun
+    overwrites, never appends). A folder that already exists with other
+    contents and no mark was not made by these jobs; it is refused, so nothing
+    the library did not write is ever removed.
+    """
+    fs, p, jvm = _fs(spark, path)
+    mark = jvm.org.apache.hadoop.fs.Path(p, OWNER_MARK)
+    if fs.exists(p) and not fs.exists(mark):
+        if fs.listStatus(p):
+            raise FileExistsError(f"{path} exists and was not written by inkstone; choose an empty or new folder")
+    fs.mkdirs(p)
+    if not fs.exists(mark):
+        fs.create(mark, True).close()
+    return path

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkstone.session import shared_dir
+from inkstone.session import claim_dir, shared_dir
 
 BUCKET = "key_bucket"
 
@@ -49,6 +49,7 @@ def upsert(
     update rows together and must return one row per key).
     """
     shared_dir(spark)
+    claim_dir(spark, path)
     updates = updates.withColumn(BUCKET, _bucket(keys, buckets))
     cols = [c for c in updates.columns]
     if not _exists(spark, path):

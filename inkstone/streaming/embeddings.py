@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkstone.operators.embeddings import Head, head_table, score_vectors
-from inkstone.session import job_dir, shared_dir
+from inkstone.session import claim_dir, job_dir, shared_dir
 from inkstone.sources.json_io import class_dictionary
 from inkstone.sources.tables import read_table
 from inkstone.sources.upsert import read_keyed, upsert
@@ -25,7 +25,7 @@ from inkstone.streaming.uploads import _exists, _run, read_stream
 def score_embeddings_stream(spark: SparkSession, root: str, model_id: int = 1, out_dir: str | None = None) -> DataFrame:
     """Newest embedding's prediction per file, maintained from a stream of embedding rows."""
     shared_dir(spark)
-    out = out_dir or job_dir(spark, "embedding_predictions", key=f"{root}:{model_id}")
+    out = claim_dir(spark, out_dir or job_dir(spark, "embedding_predictions", key=f"{root}:{model_id}"))
     table = os.path.join(out, "predictions")
     head = Head.load(head_table(read_table(spark, root, "head_weights"), model_id))
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from inkstone.operators import images
 from inkstone.operators.embeddings import Head, head_table
 from inkstone.operators.features import predict_images
-from inkstone.session import job_dir, shared_dir
+from inkstone.session import claim_dir, job_dir, shared_dir
 from inkstone.sources.json_io import class_dictionary
 from inkstone.sources.tables import read_table, table_path
 
@@ -123,7 +123,7 @@ def upload_intake_stream(spark: SparkSession, root: str, out_dir: str | None = N
     ``arrivals/`` and the stream ``_checkpoint/``.
     """
     shared_dir(spark)
-    out = out_dir or job_dir(spark, "upload_intake", key=root)
+    out = claim_dir(spark, out_dir or job_dir(spark, "upload_intake", key=root))
     _run(read_stream(spark, root, "glyph_uploads"), _intake_batch(out), os.path.join(out, "_checkpoint"))
     return _intake_result(spark, out)
 
@@ -139,7 +139,7 @@ def predict_upload_stream(
     predicted class, label and confidence.
     """
     shared_dir(spark)
-    out = out_dir or job_dir(spark, "upload_predictions", key=f"{root}:{model_id}:{model_path}")
+    out = claim_dir(spark, out_dir or job_dir(spark, "upload_predictions", key=f"{root}:{model_id}:{model_path}"))
     head = Head.load(head_table(read_table(spark, root, "head_weights"), model_id))
 
     def scorer(accepted: DataFrame) -> DataFrame:
@@ -169,7 +169,7 @@ def upload_volume_hourly(spark: SparkSession, root: str, out_dir: str | None = N
     complete mode, so late uploads still land in their hour.
     """
     shared_dir(spark)
-    out = out_dir or job_dir(spark, "upload_volume", key=root)
+    out = claim_dir(spark, out_dir or job_dir(spark, "upload_volume", key=root))
     stream = read_stream(spark, root, "glyph_uploads").select(*UPLOAD_FIELDS)
     late = (F.unix_micros("received_at") - F.unix_micros("drawn_at")) > F.lit(10 * 60 * 1_000_000)
     hourly = (

@@ -62,6 +62,7 @@ def test_assign_prefers_earliest_then_longest(spark):
 
 
 def test_decode_rgba_grey_and_corrupt():
+    # The junk and truncated bytes below are made up for the test.
     rgba = encode_png(np.array([[[10, 20, 30, 0]]], dtype=np.uint8))
     image, channels = decode_png(rgba)
     assert channels == 4 and image.tolist() == [[[10, 20, 30]]]
@@ -237,6 +238,7 @@ def test_lr_schedule_cases(spark):
 
 def test_run_params_fallback(spark):
     ts = dt.datetime(2026, 3, 1)
+    # Parameter files made up for the test, including a malformed one.
     rows = [
         (1, 9, ts, "a.json", None),
         (2, 9, ts, "b.json", '{"lr": 0.1, "dropout'),
@@ -251,6 +253,7 @@ def test_run_params_fallback(spark):
 
 
 def test_label_maps_escaped_equal_raw(spark):
+    # Dictionaries made up for the test; map 3 is cut short on purpose.
     maps = spark.createDataFrame(
         [(1, '{"一": 0, "10": 1}'), (2, '{"\\u4e00": 0, "10": 1}'), (3, '{"一": 0, "1')], "map_id int, body string"
     )
@@ -271,3 +274,17 @@ def test_search_space_reproduces_recorded_trial():
             assert 2 <= p.step_size <= 8 and 0.1 <= p.gamma <= 0.9
         else:
             assert 0.5 <= p.gamma <= 0.95
+
+
+def test_foreign_output_folder_is_refused(spark, tmp_path):
+    from inkstone.session import claim_dir
+
+    foreign = tmp_path / "someone_elses"
+    foreign.mkdir()
+    (foreign / "keep.txt").write_text("not ours")
+    with pytest.raises(FileExistsError):
+        claim_dir(spark, str(foreign))
+    assert (foreign / "keep.txt").read_text() == "not ours"
+    fresh = tmp_path / "fresh"
+    claim_dir(spark, str(fresh))
+    claim_dir(spark, str(fresh))
