@@ -287,8 +287,10 @@ def duplicate_files(members: DataFrame) -> DataFrame:
     """Members whose non-empty bytes equal another member's.
 
     Contents are grouped by SHA-256 digest and length, so only 40 bytes per row
-    cross the shuffle. The per-digest statistics are joined back on the digest;
-    adaptive skew-join handling splits a digest shared by very many members.
+    cross the shuffle. The per-digest statistics of repeated contents are
+    broadcast back when their counted size allows; otherwise they are
+    shuffle-joined and adaptive skew-join handling splits a digest shared by
+    very many members (such as identical blank images).
     """
     keyed = members.filter(F.length("content") > 0).select(
         "file_id", "member", F.sha2(F.col("content"), 256).alias("digest"), F.length("content").alias("size")
@@ -297,5 +299,6 @@ def duplicate_files(members: DataFrame) -> DataFrame:
         F.min("file_id").alias("group_id"),
         F.count("*").alias("copies"),
         (F.min("member") == F.max("member")).alias("same_name"),
-    ).filter(F.col("copies") >= 2)
-    return keyed.join(groups, ["digest", "size"]).select("file_id", "group_id", "copies", "same_name")
+    ).filter(F.col("copies") >= 2).persist()
+    back = F.broadcast(groups) if groups.count() <= 2_000_000 else groups
+    return keyed.join(back, ["digest", "size"]).select("file_id", "group_id", "copies", "same_name")

@@ -137,6 +137,13 @@ def claim_dir(spark: SparkSession, path: str) -> str:
         if fs.listStatus(p):
             raise FileExistsError(f"{path} exists and was not written by inkstone; choose an empty or new folder")
     fs.mkdirs(p)
+    mark_dir(spark, path)
+    return path
+
+
+def mark_dir(spark: SparkSession, path: str) -> None:
+    """Put the output mark into ``path`` (after a write that replaced the whole folder)."""
+    fs, p, jvm = _fs(spark, path)
+    mark = jvm.org.apache.hadoop.fs.Path(p, OWNER_MARK)
     if not fs.exists(mark):
         fs.create(mark, True).close()
-    return path

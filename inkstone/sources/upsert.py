@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkstone.session import claim_dir, shared_dir
+from inkstone.session import claim_dir, mark_dir, shared_dir
 
 BUCKET = "key_bucket"
 
@@ -38,7 +38,7 @@ def upsert(
     keys: list[str],
     order_by: list[str] | None = None,
     combine=None,
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Merge ``updates`` into the keyed table at ``path`` and return the table.
 
@@ -47,16 +47,28 @@ def upsert(
     on, so batches may arrive in any order. ``combine(merged_candidates)`` may
     instead reduce all candidate rows of a key itself (it receives current and
     update rows together and must return one row per key).
+
+    The bucket count is fixed when the table is created: ``buckets`` if given,
+    else one bucket per ``ROWS_PER_BUCKET`` rows of the first batch (at least
+    8), and it is stored beside the data so later merges agree with it.
     """
     shared_dir(spark)
     claim_dir(spark, path)
+    first = not _exists(spark, path)
+    if first:
+        if buckets is None:
+            buckets = max(MIN_BUCKETS, min(MAX_BUCKETS, -(-updates.count() // ROWS_PER_BUCKET)))
+    else:
+        buckets = _stored_buckets(spark, path)
     updates = updates.withColumn(BUCKET, _bucket(keys, buckets))
     cols = [c for c in updates.columns]
-    if not _exists(spark, path):
+    if first:
         merged = _reduce(updates, keys, order_by, combine, cols)
         if combine is not None:
             merged = merged.withColumn(BUCKET, _bucket(keys, buckets)).select(*cols)
         merged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        mark_dir(spark, path)
+        _store_buckets(spark, path, buckets)
         return read_keyed(spark, path)
     touched = updates.select(BUCKET).distinct()
     current = spark.read.parquet(path).join(F.broadcast(touched), BUCKET, "left_semi").select(*cols)
@@ -77,6 +89,32 @@ def upsert(
     return read_keyed(spark, path)
 
 
+ROWS_PER_BUCKET = 2_000_000
+MIN_BUCKETS = 8
+MAX_BUCKETS = 65_536
+BUCKETS_FILE = "_BUCKETS"
+
+
+def _store_buckets(spark: SparkSession, path: str, buckets: int) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path, BUCKETS_FILE)
+    out = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True)
+    out.write(bytearray(str(int(buckets)).encode("ascii")))
+    out.close()
+
+
+def _stored_buckets(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path, BUCKETS_FILE)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.open(p)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream))
+    try:
+        return int(reader.readLine().strip())
+    finally:
+        reader.close()
+
+
 def _bucket(keys: list[str], buckets: int):
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
