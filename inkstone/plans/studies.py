@@ -362,3 +362,54 @@ j AS (SELECT latest.run_id, epoch, phase, latest.lr AS logged, epoch::DOUBLE AS
       FROM latest JOIN t ON latest.run_id = t.run_id),
 x AS (SELECT run_id, epoch, phase, logged, {_SCHEDULE_SQL} AS expected FROM j)
 SELECT * FROM x WHERE expected IS NULL OR abs(logged - expected) > 1e-9 * abs(expected)"""
+
+
+def refit_history_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per refit run (a stored run that is no trial's run): parameters status, epochs, best epoch and rates.
+
+    The history is first reduced to the latest row per (run, epoch, phase).
+    ``first_lr`` and ``last_lr`` are the logged rates of the first and last
+    validation epochs; ``final_val_loss`` is the last validation epoch's loss.
+    """
+    configs = read_table(spark, root, "run_configs")
+    trials = read_table(spark, root, "search_trials").select("run_id").distinct()
+    params = parse_run_params(configs).join(trials, "run_id", "left_anti").select("run_id", "study_id", "status")
+    current = history.latest_epoch_metrics(read_table(spark, root, "epoch_metrics"))
+    val = current.filter(F.col("phase") == "val")
+    per_run = val.groupBy("run_id").agg(
+        F.count("*").alias("epochs"),
+        F.max_by(F.col("epoch"), F.struct(F.col("accuracy"), -F.col("epoch"))).cast("int").alias("best_epoch"),
+        F.max("accuracy").alias("best_accuracy"),
+        F.max_by("loss", "epoch").alias("final_val_loss"),
+        F.min_by("lr", "epoch").alias("first_lr"),
+        F.max_by("lr", "epoch").alias("last_lr"),
+    )
+    return params.join(per_run, "run_id", "left").select(
+        "run_id",
+        "study_id",
+        F.col("status").alias("params_status"),
+        F.coalesce("epochs", F.lit(0)).cast("long").alias("epochs"),
+        "best_epoch",
+        "best_accuracy",
+        "final_val_loss",
+        "first_lr",
+        "last_lr",
+    )
+
+
+REFIT_HISTORY_REPORT_SQL = f"""WITH {_LATEST_SQL},
+cfg AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY written_at DESC, path DESC) AS rn
+                       FROM run_configs) WHERE rn = 1),
+refit AS (SELECT run_id, study_id,
+                 CASE WHEN body IS NULL OR trim(body) = '' THEN 'missing'
+                      WHEN NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'malformed'
+                      ELSE 'ok' END AS params_status
+          FROM cfg WHERE run_id NOT IN (SELECT run_id FROM search_trials)),
+val AS (SELECT * FROM latest WHERE phase = 'val'),
+r AS (SELECT run_id, count(*) AS epochs, arg_max(epoch, (accuracy, -epoch))::INT AS best_epoch,
+             max(accuracy) AS best_accuracy, arg_max(loss, epoch) AS final_val_loss,
+             arg_min(lr, epoch) AS first_lr, arg_max(lr, epoch) AS last_lr
+      FROM val GROUP BY run_id)
+SELECT refit.run_id, study_id, params_status, coalesce(epochs, 0) AS epochs, best_epoch, best_accuracy,
+       final_val_loss, first_lr, last_lr
+FROM refit LEFT JOIN r USING (run_id)"""
