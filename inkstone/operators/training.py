@@ -345,3 +345,143 @@ def imprint(train: DataFrame, classes: int) -> State:
     dim = cents.shape[1] if ids else 0
     return State.imprinted(classes, dim, {int(c): cents[i] for i, c in enumerate(ids)})
 
+
+
+TRIAL_ROW_SCHEMA = T.StructType(
+    [
+        T.StructField("trial", T.IntegerType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("class_idx", T.IntegerType()),
+        T.StructField("w", T.ArrayType(T.DoubleType())),
+        T.StructField("mw", T.ArrayType(T.DoubleType())),
+        T.StructField("vw", T.ArrayType(T.DoubleType())),
+        T.StructField("b", T.DoubleType()),
+        T.StructField("mb", T.DoubleType()),
+        T.StructField("vb", T.DoubleType()),
+        T.StructField("t", T.LongType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
+
+
+def train_trials_epoch(
+    rows: DataFrame, states: dict[int, State], params: dict[int, Params], epoch: int, seed: int = 42
+) -> tuple[dict[int, State], dict[int, str]]:
+    """One epoch of several configurations over one scan of the training rows.
+
+    Every shard task trains each live trial on its rows in turn (each with its
+    own rate, batch size, optimiser and dropout) and returns the trials' final
+    states; a trial whose update raises is reported as failed without stopping
+    the others. States are averaged per (trial, class) across shards.
+    Returns the new states and the errors of failed trials.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    shipped = spark.sparkContext.broadcast((states, params))
+    ordered = rows.withColumn("_draw", seeded_uniform(seed, "shuffle", F.lit(epoch), F.col("file_id")))
+
+    def local(pdf: pd.DataFrame) -> pd.DataFrame:
+        all_states, all_params = shipped.value
+        pdf = pdf.sort_values(["_draw", "file_id"], kind="mergesort")
+        shard = int(pdf["shard"].iloc[0])
+        x_all = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+        y_all = pdf["y"].to_numpy(dtype=np.int64)
+        parts = []
+        for trial, st0 in all_states.items():
+            p = all_params[trial]
+            try:
+                st = State(st0.w.copy(), st0.b.copy(), st0.mw.copy(), st0.vw.copy(), st0.mb.copy(), st0.vb.copy(), st0.t)
+                lr = p.rate(epoch)
+                rng = np.random.default_rng([seed, trial, epoch, shard])
+                keep = 1.0 - p.dropout_rate
+                for s in range(0, len(y_all), p.batch_size):
+                    x = x_all[s:s + p.batch_size]
+                    y = y_all[s:s + p.batch_size]
+                    if p.dropout_rate > 0:
+                        x = x * (rng.random(x.shape) < keep) / keep
+                    gw, gb, _, _, _ = _softmax_grad(x, y, st)
+                    _step(st, gw, gb, lr, p)
+                k = st.w.shape[0]
+                parts.append(
+                    pd.DataFrame(
+                        {
+                            "trial": np.full(k, trial, dtype=np.int32),
+                            "kind": "state",
+                            "class_idx": np.arange(k, dtype=np.int32),
+                            "w": list(st.w),
+                            "mw": list(st.mw),
+                            "vw": list(st.vw),
+                            "b": st.b,
+                            "mb": st.mb,
+                            "vb": st.vb,
+                            "t": np.full(k, st.t, dtype=np.int64),
+                            "error": None,
+                        }
+                    )
+                )
+            except Exception as exc:
+                parts.append(pd.DataFrame({"trial": [trial], "kind": ["fail"], "error": [f"{type(exc).__name__}: {exc}"]}))
+        out = pd.concat(parts, ignore_index=True).reindex(columns=[f.name for f in TRIAL_ROW_SCHEMA.fields])
+        for c in ("w", "mw", "vw", "error"):
+            out[c] = out[c].astype(object).where(out[c].notna(), None)
+        return out
+
+    out = ordered.groupBy("shard").applyInPandas(local, TRIAL_ROW_SCHEMA).persist()
+    failed = {r["trial"]: r["error"] for r in out.filter(F.col("kind") == "fail").select("trial", "error").collect()}
+    averaged = (
+        out.filter((F.col("kind") == "state") & ~F.col("trial").isin(list(failed) or [-1]))
+        .groupBy("trial", "class_idx")
+        .agg(
+            *[Summarizer.mean(array_to_vector(c)).alias(c) for c in ("w", "mw", "vw")],
+            *[F.avg(c).alias(c) for c in ("b", "mb", "vb")],
+            F.max("t").alias("t"),
+        )
+        .select("trial", "class_idx", *[vector_to_array(c).alias(c) for c in ("w", "mw", "vw")], "b", "mb", "vb", "t")
+        .orderBy("trial", "class_idx")
+        .toArrow()
+    )
+    out.unpersist()
+    new: dict[int, State] = {}
+    trials = averaged.column("trial").to_numpy()
+    for trial in sorted(set(int(t) for t in trials)):
+        idx = np.flatnonzero(trials == trial)
+        part = averaged.take(pa.array(idx))
+        new[trial] = State(
+            matrix(part.column("w")),
+            part.column("b").to_numpy(),
+            matrix(part.column("mw")),
+            matrix(part.column("vw")),
+            part.column("mb").to_numpy(),
+            part.column("vb").to_numpy(),
+            int(part.column("t").to_numpy().max()),
+        )
+    return new, failed
+
+
+def trials_accuracy(rows: DataFrame, states: dict[int, State]) -> dict[int, float]:
+    """Accuracy of every trial's weights on ``rows`` in one pass (per-batch counts summed by trial)."""
+    spark = rows.sparkSession
+    ship_package(spark)
+    shipped = spark.sparkContext.broadcast({t: (s.w, s.b) for t, s in states.items()})
+    schema = T.StructType(
+        [T.StructField("trial", T.IntegerType()), T.StructField("correct", T.LongType()), T.StructField("rows", T.LongType())]
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = shipped.value
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            x = matrix(batch.column(batch.schema.get_field_index("features")))
+            y = batch.column(batch.schema.get_field_index("y")).to_numpy(zero_copy_only=False).astype(np.int64)
+            trials = sorted(weights)
+            correct = [int((np.argmax(x @ weights[t][0].T + weights[t][1], axis=1) == y).sum()) for t in trials]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(trials, pa.int32()), pa.array(correct, pa.int64()), pa.array([len(y)] * len(trials), pa.int64())],
+                names=["trial", "correct", "rows"],
+            )
+
+    totals = rows.select("y", "features").mapInArrow(run, schema).groupBy("trial").agg(
+        F.sum("correct").alias("correct"), F.sum("rows").alias("rows")
+    )
+    return {int(r["trial"]): r["correct"] / r["rows"] for r in totals.collect()}

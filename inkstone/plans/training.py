@@ -262,15 +262,33 @@ TRIAL_SCHEMA = (
 def search(
     spark: SparkSession, train: DataFrame, val: DataFrame, classes: int, trials: int, epochs: int, seed: int
 ) -> list[dict]:
-    """Train each sampled configuration; a failing trial is recorded as FAIL and the search goes on."""
-    out = []
-    for number, params in enumerate(training.sample_search_space(trials, seed)):
+    """Train all sampled configurations together: one scan of the training rows per epoch serves every trial.
+
+    A trial whose configuration fails is recorded as FAIL and the others go on;
+    a trial's value is its best validation accuracy over the epochs.
+    """
+    configs = dict(enumerate(training.sample_search_space(trials, seed)))
+    start = training.imprint(train, classes)
+    states = {t: State(start.w.copy(), start.b.copy(), start.mw.copy(), start.vw.copy(), start.mb.copy(),
+                       start.vb.copy(), 0) for t in configs}
+    best: dict[int, float] = {t: 0.0 for t in configs}
+    failed: dict[int, str] = {}
+    for epoch in range(epochs):
+        live = {t: s for t, s in states.items() if t not in failed}
+        if not live:
+            break
         try:
-            _, _, _, best_acc = fit(spark, train, val, classes, params, epochs, None, seed)
-            out.append(_trial_row(number, params, "COMPLETE", float(best_acc)))
-        except Exception:
-            out.append(_trial_row(number, params, "FAIL", None))
-    return out
+            states, errors = training.train_trials_epoch(train, live, {t: configs[t] for t in live}, epoch, seed)
+        except Exception as exc:
+            errors = {t: f"{type(exc).__name__}: {exc}" for t in live}
+            states = {}
+        failed.update(errors)
+        for t, acc in training.trials_accuracy(val, states).items():
+            best[t] = max(best[t], acc)
+    return [
+        _trial_row(t, configs[t], "FAIL" if t in failed else "COMPLETE", None if t in failed else float(best[t]))
+        for t in sorted(configs)
+    ]
 
 
 def run_trials(spark: SparkSession, root: str, trials: int = 5, epochs: int = 3, seed: int = 42) -> DataFrame:

@@ -235,3 +235,17 @@ def test_segments_do_not_depend_on_range_width(spark, sf001):
     wide = sorted(tuple(r) for r in ops.segments(df).collect())
     narrow = sorted(tuple(r) for r in ops.segments(df, bucket_width=3).collect())
     assert wide == narrow and wide
+
+
+def test_failed_trial_does_not_stop_the_search(spark, sf001):
+    train, val, classes, _ = training.training_data(spark, sf001)
+    start = tr.imprint(train, classes)
+    configs = {0: tr.Params(), 1: tr.Params(scheduler="StepLR", step_size=None), 2: tr.Params(optimizer="SGD", lr=0.01)}
+    states, failed = tr.train_trials_epoch(train, {t: start for t in configs}, configs, epoch=0)
+    assert set(failed) == {1} and set(states) == {0, 2}
+    acc = tr.trials_accuracy(val, states)
+    for t in (0, 2):
+        scored = tr.score_rows(val, states[t]).agg(F.avg((F.col("pred_idx") == F.col("true_idx")).cast("double"))).first()[0]
+        assert acc[t] == pytest.approx(scored)
+    rows = training.run_trials(spark, sf001, trials=3, epochs=1).collect()
+    assert [r.number for r in rows] == [0, 1, 2] and all(r.state == "COMPLETE" for r in rows)
