@@ -97,6 +97,13 @@ def tensor_to_image(tensor: np.ndarray, height: int, width: int) -> np.ndarray:
     return np.clip(np.floor(t * np.float32(255.0)), 0, 255).astype(np.uint8).transpose(1, 2, 0).copy()
 
 
+@lru_cache(maxsize=64)
+def _centred_grid(h: int, w: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pixel-centre offsets from the image centre, flattened row by row."""
+    ys, xs = np.mgrid[0:h, 0:w]
+    return (xs + 0.5 - w / 2.0).reshape(-1), (ys + 0.5 - h / 2.0).reshape(-1)
+
+
 def rotate_nearest(image: np.ndarray, angle_deg: float, fill=(0, 0, 0)) -> np.ndarray:
     """Rotate counter-clockwise about the centre; nearest neighbour, same size.
 
@@ -105,20 +112,17 @@ def rotate_nearest(image: np.ndarray, angle_deg: float, fill=(0, 0, 0)) -> np.nd
     """
     if angle_deg == 0:
         return image.copy()
-    h, w, _ = image.shape
+    h, w, c = image.shape
     theta = math.radians(angle_deg)
     cos_t, sin_t = math.cos(theta), math.sin(theta)
-    cx, cy = w / 2.0, h / 2.0
-    ys, xs = np.mgrid[0:h, 0:w]
-    px = xs + 0.5 - cx
-    py = ys + 0.5 - cy
-    src_x = np.floor(cos_t * px - sin_t * py + cx).astype(np.int64)
-    src_y = np.floor(sin_t * px + cos_t * py + cy).astype(np.int64)
+    px, py = _centred_grid(h, w)
+    src_x = np.floor(cos_t * px - sin_t * py + w / 2.0).astype(np.int64)
+    src_y = np.floor(sin_t * px + cos_t * py + h / 2.0).astype(np.int64)
     inside = (src_x >= 0) & (src_x < w) & (src_y >= 0) & (src_y < h)
-    out = np.empty_like(image)
+    out = np.empty((h * w, c), dtype=image.dtype)
     out[:] = np.asarray(fill, dtype=np.uint8)
-    out[inside] = image[src_y[inside], src_x[inside]]
-    return out
+    out[inside] = image.reshape(-1, c)[src_y[inside] * w + src_x[inside]]
+    return out.reshape(h, w, c)
 
 
 def translate(image: np.ndarray, dx: int, dy: int, fill=(0, 0, 0)) -> np.ndarray:
@@ -144,17 +148,24 @@ def uniform_int(u: float, low: int, high: int) -> int:
 
 
 def _clamp_round(x: np.ndarray) -> np.ndarray:
-    return np.clip(np.floor(x + 0.5), 0, 255).astype(np.uint8)
+    x += 0.5
+    np.floor(x, out=x)
+    np.clip(x, 0, 255, out=x)
+    return x.astype(np.uint8)
 
 
 def adjust_brightness(image: np.ndarray, factor: float) -> np.ndarray:
-    return _clamp_round(image.astype(np.float64) * factor)
+    return _clamp_round(image * np.float64(factor))
 
 
 def adjust_contrast(image: np.ndarray, factor: float) -> np.ndarray:
     """Blend with the mean integer luma of the image, rounded to an integer."""
     mean = int(luma(image).mean() + 0.5)
-    return _clamp_round(mean + factor * (image.astype(np.float64) - mean))
+    x = image.astype(np.float64)
+    x -= mean
+    x *= factor
+    x += mean
+    return _clamp_round(x)
 
 
 def color_jitter(image: np.ndarray, brightness: float, contrast: float, order: str) -> np.ndarray:
