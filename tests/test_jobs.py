@@ -249,3 +249,22 @@ def test_failed_trial_does_not_stop_the_search(spark, sf001):
         assert acc[t] == pytest.approx(scored)
     rows = training.run_trials(spark, sf001, trials=3, epochs=1).collect()
     assert [r.number for r in rows] == [0, 1, 2] and all(r.state == "COMPLETE" for r in rows)
+
+
+def test_composable_pixel_operators_match_fused_jobs(spark, sf001):
+    from inkstone.operators import images as ops
+
+    members = read_table(spark, sf001, "glyph_files").select("file_id", "content")
+    decoded = ops.decode_images(members, ["file_id"]).filter(F.col("status") == "ok").select(
+        "file_id", "width", "height", "pixels"
+    )
+    resized = {r.file_id: bytes(r.pixels) for r in ops.resize_images(decoded, ["file_id"]).collect()}
+    fused = {r.file_id: bytes(r.pixels) for r in images.resize_glyphs(spark, sf001).collect()}
+    assert resized == fused
+    grey = {r.file_id: bytes(r.pixels) for r in ops.grayscale_images(decoded, ["file_id"]).collect()}
+    assert grey == {r.file_id: bytes(r.pixels) for r in images.grayscale_glyphs(spark, sf001).collect()}
+    tensors = ops.eval_tensors(decoded, ["file_id"]).limit(3)
+    back = ops.tensors_to_images(ops.denormalize_tensors(tensors, ["file_id"]), ["file_id"]).collect()
+    for r in back:
+        assert np.abs(np.frombuffer(r.pixels, np.uint8).astype(int)
+                      - np.frombuffer(resized[r.file_id], np.uint8).astype(int)).max() <= 1
