@@ -104,7 +104,13 @@ def train_quotas(counts: DataFrame, val_share: float = 0.2) -> DataFrame:
 
 
 def check_class_sizes(counts: DataFrame, small_classes: str) -> DataFrame:
-    """Raise for classes of fewer than 2 rows, or drop them, as ``small_classes`` says."""
+    """Handle classes of fewer than 2 rows as ``small_classes`` says.
+
+    'keep' splits them by the same quota rule (a single row goes to whichever
+    side its quota gives), 'drop' removes them, 'error' raises.
+    """
+    if small_classes == "keep":
+        return counts
     if small_classes == "drop":
         return counts.filter(F.col("n") >= 2)
     small = counts.filter(F.col("n") < 2)
@@ -131,7 +137,8 @@ def stratified_split(
 ) -> DataFrame:
     """Add ``split`` ('train' or 'val') with exact per-class quotas.
 
-    ``small_classes='drop'`` removes classes under 2 rows instead of failing.
+    ``small_classes`` says what happens to classes under 2 rows: 'error'
+    (fail), 'drop' (remove them) or 'keep' (split them by the same rule).
     """
     counts = check_class_sizes(class_counts(samples), small_classes)
     if small_classes == "drop":

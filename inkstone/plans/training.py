@@ -1,6 +1,6 @@
 """Training jobs: fit a softmax head on frozen glyph embeddings, search and refit.
 
-Inputs are the current embeddings of accepted files on the prepared stratified
+Inputs are the current embeddings of accepted files on the stratified 80/20
 split, labelled by the class dictionary of map 1 in ``label_maps``. A run
 writes, under its folder: per-epoch ``history/`` and per-sample ``predictions/``
 (partitioned by epoch and phase, in the layout of a batch prediction log), the optimiser ``state/`` after
@@ -23,7 +23,7 @@ from inkstone.operators import embeddings as emb
 from inkstone.functions.hashing import seeded_uniform
 from inkstone.operators import evaluation, sampling, training
 from inkstone.operators.training import Params, State
-from inkstone.plans.splits import prepared_split
+from inkstone.plans.splits import split_samples
 from inkstone.session import claim_dir, cut_lineage, job_dir
 from inkstone.sources.json_io import class_dictionary, write_class_dictionary
 from inkstone.sources.tables import read_table
@@ -34,7 +34,7 @@ HISTORY_SCHEMA = "epoch int, phase string, loss double, accuracy double, precisi
 
 def training_data(spark: SparkSession, root: str, seed: int = 42) -> tuple[DataFrame, DataFrame, int, DataFrame]:
     """(train rows, val rows, K, class dictionary); rows are ``file_id, y, features``, materialised."""
-    split, _ = prepared_split(spark, root, seed=seed)
+    split = split_samples(spark, root, seed)
     names = class_dictionary(read_table(spark, root, "label_maps"), map_id=1)
     classes = names.count()
     vectors = emb.current_vectors(read_table(spark, root, "glyph_embeddings"))

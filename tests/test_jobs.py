@@ -268,3 +268,22 @@ def test_composable_pixel_operators_match_fused_jobs(spark, sf001):
     for r in back:
         assert np.abs(np.frombuffer(r.pixels, np.uint8).astype(int)
                       - np.frombuffer(resized[r.file_id], np.uint8).astype(int)).max() <= 1
+
+
+def test_stratified_split_keeps_single_sample_classes(spark, sf001):
+    split = splits.stratified_split(spark, sf001).collect()
+    accepted = splits.accepted_samples(spark, sf001).count()
+    assert len(split) == accepted == len({r.file_name for r in split})
+    val = sum(1 for r in split if r.split == "val")
+    assert val == -(-accepted // 5)
+    per = {}
+    for r in split:
+        per.setdefault(r.label, [0, 0])[0 if r.split == "train" else 1] += 1
+    k = accepted - val
+    for t, v in per.values():
+        base = (t + v) * k // accepted
+        assert t in (base, base + 1)
+    with pytest.raises(ValueError):
+        splits.stratified_split(spark, sf001, small_classes="error").count()
+    same = splits.stratified_subsample(spark, sf001)
+    assert sorted(same.collect()) == sorted(splits.stratified_split(spark, sf001).collect())
