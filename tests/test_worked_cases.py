@@ -7,6 +7,8 @@ import math
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from inkstone.functions import kernels
@@ -288,3 +290,18 @@ def test_foreign_output_folder_is_refused(spark, tmp_path):
     fresh = tmp_path / "fresh"
     claim_dir(spark, str(fresh))
     claim_dir(spark, str(fresh))
+
+
+@settings(max_examples=40, deadline=None)
+@given(
+    st.integers(1, 40),
+    st.integers(1, 40),
+    st.sampled_from([1, 3, 4]),
+    st.integers(0, 2**31 - 1),
+)
+def test_png_round_trip(width, height, channels, seed):
+    pixels = np.random.RandomState(seed % (2**32 - 1)).randint(0, 256, (height, width, channels)).astype(np.uint8)
+    image, reported = decode_png(encode_png(pixels))
+    assert reported == channels and image.shape == (height, width, 3)
+    expected = np.repeat(pixels, 3, axis=2) if channels == 1 else pixels[..., :3]
+    assert (image == expected).all()
