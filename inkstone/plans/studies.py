@@ -413,3 +413,53 @@ r AS (SELECT run_id, count(*) AS epochs, arg_max(epoch, (accuracy, -epoch))::INT
 SELECT refit.run_id, study_id, params_status, coalesce(epochs, 0) AS epochs, best_epoch, best_accuracy,
        final_val_loss, first_lr, last_lr
 FROM refit LEFT JOIN r USING (run_id)"""
+
+
+_RUN_PARAMS_SQL = """cfg AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY written_at DESC, path DESC) AS rn
+                 FROM run_configs) WHERE rn = 1),
+st AS (SELECT *, CASE WHEN body IS NULL OR trim(body) = '' THEN 'missing'
+                      WHEN NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'malformed'
+                      ELSE 'ok' END AS status FROM cfg),
+num AS (SELECT run_id, study_id, status, body,
+               TRY_CAST(json_extract_string(body, '$.lr') AS DOUBLE) AS lr,
+               TRY_CAST(json_extract_string(body, '$.batch_size') AS DOUBLE) AS batch_size_d,
+               json_extract_string(body, '$.optimizer') AS optimizer,
+               TRY_CAST(json_extract_string(body, '$.weight_decay') AS DOUBLE) AS weight_decay,
+               json_extract_string(body, '$.scheduler') AS scheduler,
+               TRY_CAST(json_extract_string(body, '$.gamma') AS DOUBLE) AS gamma,
+               TRY_CAST(json_extract_string(body, '$.dropout_rate') AS DOUBLE) AS dropout_rate,
+               TRY_CAST(json_extract_string(body, '$.step_size') AS DOUBLE) AS step_size_d
+        FROM st WHERE status = 'ok'),
+params AS (
+  SELECT st.run_id, st.study_id, st.status, num.lr,
+         CASE WHEN batch_size_d = floor(batch_size_d) THEN batch_size_d::BIGINT::INT END AS batch_size,
+         num.optimizer, num.weight_decay, num.scheduler, num.gamma,
+         CASE WHEN st.status = 'ok' THEN num.dropout_rate ELSE 0.4329770563201687 END AS dropout_rate,
+         CASE WHEN step_size_d = floor(step_size_d) THEN step_size_d::BIGINT::INT END AS step_size
+  FROM st LEFT JOIN num USING (run_id))"""
+
+RESOLVE_RUN_PARAMS_SQL = f"""WITH {_RUN_PARAMS_SQL}
+SELECT run_id, status, lr, batch_size, optimizer, weight_decay, scheduler, gamma, dropout_rate, step_size FROM params"""
+
+REFIT_MATCHES_BEST_TRIAL_SQL = f"""WITH {_RUN_PARAMS_SQL}, {_UNIQUE_TRIALS_SQL},
+r AS (SELECT *, row_number() OVER (PARTITION BY study_id ORDER BY value DESC, number) AS rn FROM done),
+best AS (SELECT study_id, number, params_lr, params_batch_size, params_optimizer, params_weight_decay,
+                params_scheduler, params_gamma, params_dropout_rate,
+                CASE WHEN params_scheduler = 'StepLR' THEN params_step_size END AS params_step_size
+         FROM r WHERE rn = 1),
+refit AS (SELECT * FROM params WHERE run_id NOT IN (SELECT run_id FROM search_trials)),
+cmp AS (SELECT refit.run_id, refit.study_id, best.number AS best_trial_number,
+               list_filter([
+                 CASE WHEN batch_size::BIGINT IS DISTINCT FROM params_batch_size::BIGINT THEN 'batch_size' END,
+                 CASE WHEN dropout_rate IS DISTINCT FROM params_dropout_rate THEN 'dropout_rate' END,
+                 CASE WHEN gamma IS DISTINCT FROM params_gamma THEN 'gamma' END,
+                 CASE WHEN lr IS DISTINCT FROM params_lr THEN 'lr' END,
+                 CASE WHEN optimizer IS DISTINCT FROM params_optimizer THEN 'optimizer' END,
+                 CASE WHEN scheduler IS DISTINCT FROM params_scheduler THEN 'scheduler' END,
+                 CASE WHEN step_size::BIGINT IS DISTINCT FROM params_step_size::BIGINT THEN 'step_size' END,
+                 CASE WHEN weight_decay IS DISTINCT FROM params_weight_decay THEN 'weight_decay' END
+               ], lambda x: x IS NOT NULL) AS mismatched
+        FROM refit LEFT JOIN best ON refit.study_id = best.study_id)
+SELECT run_id, study_id, best_trial_number, best_trial_number IS NOT NULL AND len(mismatched) = 0 AS matches,
+       mismatched FROM cmp"""
