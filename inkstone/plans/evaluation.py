@@ -262,3 +262,41 @@ SELECT coalesce(e.model_id, h.model_id) AS model_id,
        coalesce(list_sort(list(e.class_idx) FILTER (WHERE h.class_idx IS NULL AND e.class_idx IS NOT NULL)), []) AS missing_classes
 FROM expected e FULL OUTER JOIN heads h ON e.model_id = h.model_id AND e.class_idx = h.class_idx
 GROUP BY 1"""
+
+
+_MAP1_SQL = """lm AS (
+  SELECT unnest(map_keys(m)) AS label, unnest(map_values(m)) AS class_idx FROM (
+    SELECT from_json(body, '"MAP(VARCHAR, INTEGER)"') AS m FROM (
+      SELECT * FROM label_maps WHERE map_id = 1 AND json_valid(body))))"""
+
+TOP_CONFUSIONS_SQL = f"""WITH {_LOG_SQL}, {_MAP1_SQL},
+last AS (SELECT run_id, max(epoch) AS epoch FROM log WHERE phase = 'val' GROUP BY run_id),
+wrong AS (SELECT l.run_id, l.epoch, true_idx, pred_idx, count(*) AS count FROM log l JOIN last USING (run_id, epoch)
+          WHERE phase = 'val' AND true_idx <> pred_idx GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY count DESC, true_idx, pred_idx) AS rank FROM wrong)
+SELECT run_id, epoch, rank::INT AS rank, true_idx, pred_idx, t.label AS true_label, p.label AS pred_label, count
+FROM r LEFT JOIN lm t ON t.class_idx = r.true_idx LEFT JOIN lm p ON p.class_idx = r.pred_idx WHERE rank <= 10"""
+
+SPOT_CHECK_SQL = f"""WITH {_LOG_SQL}, {_MAP1_SQL},
+run AS (SELECT min(run_id) AS run_id FROM log WHERE phase = 'val'),
+v AS (SELECT log.* FROM log JOIN run USING (run_id) WHERE phase = 'val'),
+e AS (SELECT max(epoch) AS epoch FROM v),
+f AS (SELECT * FROM (SELECT v.*, row_number() OVER (PARTITION BY file_id ORDER BY batch_id) AS rn
+                     FROM v JOIN e USING (epoch)) WHERE rn = 1),
+k AS (SELECT *, row_number() OVER (ORDER BY batch_id, file_id) AS position FROM f QUALIFY position <= 10)
+SELECT position::INT AS position, file_id, t.label AS true_label, p.label AS pred_label, confidence,
+       true_idx = pred_idx AS correct, avg(CASE WHEN true_idx = pred_idx THEN 1.0 ELSE 0.0 END) OVER () AS accuracy
+FROM k LEFT JOIN lm t ON t.class_idx = k.true_idx LEFT JOIN lm p ON p.class_idx = k.pred_idx"""
+
+DECODE_PREDICTIONS_SQL = f"""WITH {_MAP1_SQL}
+SELECT run_id, epoch, phase, batch_id, file_id, t.label AS true_label, p.label AS pred_label,
+       true_idx = pred_idx AS correct
+FROM batch_predictions b JOIN lm t ON t.class_idx = b.true_idx JOIN lm p ON p.class_idx = b.pred_idx"""
+
+PARSE_LABEL_MAPS_SQL = """WITH ok AS (
+  SELECT map_id, unnest(map_keys(m)) AS label, unnest(map_values(m)) AS class_idx, 'ok' AS status FROM (
+    SELECT map_id, from_json(body, '"MAP(VARCHAR, INTEGER)"') AS m FROM (
+      SELECT * FROM label_maps WHERE json_valid(body) AND json_type(body) = 'OBJECT')))
+SELECT * FROM ok
+UNION ALL
+SELECT map_id, NULL, NULL, 'malformed' FROM label_maps WHERE NOT json_valid(body) OR json_type(body) <> 'OBJECT'"""
