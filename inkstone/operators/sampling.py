@@ -148,7 +148,8 @@ def stratified_split(
     ranked = positions(samples, ["label"], seeded_uniform(seed, "split", F.col(key)), key)
     out = ranked.join(_maybe_broadcast(quotas), "label")
     split = F.when(F.col("pos") <= F.col("train_quota"), F.lit("train")).otherwise(F.lit("val"))
-    result = out.withColumn("split", split).drop("pos", "group_rows", "train_quota")
+    # Cached: the size check below and the caller both use the split rows.
+    result = out.withColumn("split", split).drop("pos", "group_rows", "train_quota").persist()
     sides = result.groupBy("split").agg(F.count("*").alias("rows"), F.countDistinct("label").alias("classes"))
     classes = counts.count()
     check_sides(sides.withColumn("classes", F.lit(classes)), "stratified split")
@@ -172,7 +173,7 @@ def stratified_subsample(
     keep = F.col("pos") <= quota
     if not subsample_val:
         keep = keep | (F.col("split") == "val")
-    kept = ranked.filter(keep).drop("pos", "group_rows")
+    kept = ranked.filter(keep).drop("pos", "group_rows").persist()
     classes = split.select("label").distinct().count()
     sides = kept.groupBy("split").agg(F.count("*").alias("rows")).withColumn("classes", F.lit(classes))
     present = {r["split"] for r in sides.select("split").collect()}
