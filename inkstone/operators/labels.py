@@ -134,12 +134,15 @@ def accepted_samples(members: DataFrame, wrapper: str = WRAPPER) -> DataFrame:
 def class_index(samples: DataFrame) -> DataFrame:
     """Number the distinct labels from 0 in code-point (binary) order.
 
-    The window runs over the distinct-label table, whose size is the class
-    vocabulary, not the data.
+    The label table can grow with the data (a file name without '_' is its own
+    label), so labels are ranked by a distributed sort rather than a
+    single-task window.
     """
+    from inkstone.operators.sampling import global_rank
+
     counts = samples.groupBy("label").agg(F.count("*").alias("samples"))
-    w = Window.orderBy("label")
-    return counts.select("label", (F.row_number().over(w) - 1).cast("int").alias("class_idx"), "samples")
+    ranked = global_rank(counts, [F.col("label")])
+    return ranked.select("label", (F.col("row_rank") - 1).cast("int").alias("class_idx"), "samples")
 
 
 def with_class_index(samples: DataFrame, classes: DataFrame) -> DataFrame:
@@ -160,14 +163,21 @@ def dataset_census(samples: DataFrame) -> DataFrame:
 
 
 def class_distribution(samples: DataFrame) -> DataFrame:
-    per_class = samples.groupBy("label").agg(F.count("*").alias("samples"))
-    total = Window.partitionBy(F.lit(1))
-    order = Window.orderBy(F.col("samples").desc())
-    return per_class.select(
-        "label",
-        "samples",
-        (F.col("samples") / F.sum("samples").over(total)).alias("share"),
-        F.rank().over(order).cast("int").alias("rank"),
+    """Samples, share and rank (ties share the lowest rank) per label.
+
+    The rank of a label is 1 + the number of labels with more samples. It is
+    computed over the table of distinct sample counts, which is far smaller
+    than the label table, and joined back.
+    """
+    per_class = samples.groupBy("label").agg(F.count("*").alias("samples")).withColumn("_one", F.lit(1)).persist()
+    totals = per_class.agg(F.sum("samples").alias("_total")).withColumn("_one", F.lit(1))
+    sizes = per_class.groupBy("samples").agg(F.count("*").alias("_labels"))
+    above = Window.orderBy(F.col("samples").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = sizes.select("samples", (F.coalesce(F.sum("_labels").over(above), F.lit(0)) + 1).cast("int").alias("rank"))
+    return (
+        per_class.join(F.broadcast(ranks), "samples")
+        .join(F.broadcast(totals), "_one")
+        .select("label", "samples", (F.col("samples") / F.col("_total")).alias("share"), "rank")
     )
 
 

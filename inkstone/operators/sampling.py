@@ -76,28 +76,31 @@ def train_quotas(counts: DataFrame, val_share: float = 0.2) -> DataFrame:
     With N rows, validation gets ``ceil(val_share N)`` and training the other
     ``k``. A class of ``n`` gets ``floor(n k / N)``; the ``k - sum`` leftover
     rows go one each to the classes with the largest remainders ``n k mod N``,
-    preferring classes that keep a validation row, ties by label. The windows
-    run over the class table, one row per label.
+    preferring classes that keep a validation row, ties by label. Totals are
+    one aggregation; the order of the leftovers is a distributed rank over the
+    class table, so a very large label vocabulary is not ranked in one task.
     """
-    total = Window.partitionBy(F.lit(1))
-    all_rows = F.sum("n").over(total)
-    val_rows = F.ceil(all_rows.cast("decimal(38,0)") * F.lit(val_share).cast("decimal(10,4)"))
-    with_k = counts.withColumn("total_rows", all_rows).withColumn(
-        "train_rows", (F.col("total_rows") - val_rows).cast("long")
+    totals = counts.agg(F.sum("n").alias("total_rows")).select(
+        "total_rows",
+        (
+            F.col("total_rows")
+            - F.ceil(F.col("total_rows").cast("decimal(38,0)") * F.lit(val_share).cast("decimal(10,4)"))
+        ).cast("long").alias("train_rows"),
+        F.lit(1).alias("_one"),
     )
+    with_k = counts.withColumn("_one", F.lit(1)).join(F.broadcast(totals), "_one")
     prod = F.col("n").cast("decimal(38,0)") * F.col("train_rows").cast("decimal(38,0)")
     with_base = with_k.withColumn(
         "base", F.expr("CAST((CAST(n AS DECIMAL(38,0)) * train_rows) div total_rows AS BIGINT)")
-    ).withColumn("rem", F.pmod(prod, F.col("total_rows").cast("decimal(38,0)")))
-    order = Window.orderBy(
-        F.when(F.col("base") + 1 < F.col("n"), 0).otherwise(1), F.col("rem").desc(), F.col("label")
-    )
-    extra = F.col("train_rows") - F.sum("base").over(total)
-    ranked = with_base.withColumn("_r", F.row_number().over(order)).withColumn("_extra", extra)
-    return ranked.select(
+    ).withColumn("rem", F.pmod(prod, F.col("total_rows").cast("decimal(38,0)"))).withColumn(
+        "_full", F.when(F.col("base") + 1 < F.col("n"), 0).otherwise(1)
+    ).persist()
+    extra = with_base.agg((F.first("train_rows") - F.sum("base")).alias("_extra")).withColumn("_one", F.lit(1))
+    ranked = global_rank(with_base, [F.col("_full"), F.col("rem").desc(), F.col("label")])
+    return ranked.join(F.broadcast(extra), "_one").select(
         "label",
         "n",
-        (F.col("base") + F.when(F.col("_r") <= F.col("_extra"), 1).otherwise(0)).cast("long").alias("train_quota"),
+        (F.col("base") + F.when(F.col("row_rank") <= F.col("_extra"), 1).otherwise(0)).cast("long").alias("train_quota"),
         "total_rows",
         "train_rows",
     )
@@ -239,3 +242,27 @@ def split_sizes(counts: DataFrame, val_share: float = 0.2) -> DataFrame:
         F.count("*").cast("long").alias("classes"),
     )
     return per_label.unionByName(overall)
+
+
+def global_rank(df: DataFrame, order: list, partitions: int | None = None) -> DataFrame:
+    """Add ``row_rank`` (1-based, ties broken by the full ``order``) without a single-task window.
+
+    Rows are range-partitioned on ``order`` (a distributed sort), the partition
+    sizes are counted over the materialised partitioning, their running offsets
+    computed over the small per-partition table, and rows are numbered inside
+    their partition. The partitioned rows are checkpointed so the counts and the
+    numbering see the same partitioning.
+    """
+    from inkstone.session import cut_lineage
+
+    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    ranged = cut_lineage(df.repartitionByRange(n, *order).withColumn("_p", F.spark_partition_id()))
+    sizes = ranged.groupBy("_p").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_p", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    inner = Window.partitionBy("_p").orderBy(*order)
+    return (
+        ranged.join(F.broadcast(offsets), "_p")
+        .withColumn("row_rank", F.col("_off") + F.row_number().over(inner))
+        .drop("_p", "_off")
+    )

@@ -305,3 +305,13 @@ def test_png_round_trip(width, height, channels, seed):
     assert reported == channels and image.shape == (height, width, 3)
     expected = np.repeat(pixels, 3, axis=2) if channels == 1 else pixels[..., :3]
     assert (image == expected).all()
+
+
+def test_global_rank_matches_sorted_order(spark):
+    rows = [(f"k{i % 37}", i) for i in range(500)]
+    df = spark.createDataFrame(rows, "key string, v long")
+    ranked = sampling.global_rank(df, [F.col("key"), F.col("v").desc()], partitions=7).collect()
+    want = sorted(rows, key=lambda r: (r[0], -r[1]))
+    got = sorted(ranked, key=lambda r: r.row_rank)
+    assert [r.row_rank for r in got] == list(range(1, 501))
+    assert [(r.key, r.v) for r in got] == want
