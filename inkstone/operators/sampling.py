@@ -54,7 +54,13 @@ def positions(
     sizes = sizes.withColumn(
         "_nb", F.greatest(F.ceil(F.col("group_rows") / F.lit(float(rows_per_bucket))), F.lit(1)).cast("long")
     )
-    with_nb = keyed.join(_maybe_broadcast(sizes), gcols)
+    sizes = _maybe_broadcast(sizes)
+    if sizes.agg(F.max("_nb")).first()[0] in (None, 1):
+        # Every group fits one bucket: a window per group is already bounded.
+        inner = Window.partitionBy(*gcols).orderBy("_u", tiebreak)
+        out = keyed.join(sizes.drop("_nb"), gcols).withColumn("pos", F.row_number().over(inner).cast("long"))
+        return out.drop("_u", *([] if groups else ["_all"]))
+    with_nb = keyed.join(sizes, gcols)
     with_nb = with_nb.withColumn("_b", F.least(F.floor(F.col("_u") * F.col("_nb")), F.col("_nb") - 1).cast("long"))
     bucket_rows = with_nb.groupBy(*gcols, "_b").agg(F.count("*").alias("_bn"))
     running = Window.partitionBy(*gcols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
