@@ -221,7 +221,8 @@ def param_importance(done: DataFrame, bins: int = 10) -> DataFrame:
         "importance",
         F.when(F.col("raw_total") > 0, F.col("raw") / F.col("raw_total")).otherwise(F.lit(0.0)),
     )
-    w_rank = Window.partitionBy("study_id").orderBy(F.col("importance").desc(), F.col("param"))
+    # Shares that are equal up to rounding noise (parameters that split the trials alike) tie, then go by name.
+    w_rank = Window.partitionBy("study_id").orderBy(F.round("importance", 12).desc(), F.col("param"))
     return scored.select(
         "study_id", "param", "importance", F.row_number().over(w_rank).cast("int").alias("rank")
     )

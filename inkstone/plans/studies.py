@@ -463,3 +463,36 @@ cmp AS (SELECT refit.run_id, refit.study_id, best.number AS best_trial_number,
         FROM refit LEFT JOIN best ON refit.study_id = best.study_id)
 SELECT run_id, study_id, best_trial_number, best_trial_number IS NOT NULL AND len(mismatched) = 0 AS matches,
        mismatched FROM cmp"""
+
+
+def _bin_sql(p: str) -> str:
+    """Group of numeric parameter ``p`` among a study's completed trials (10 equal bins, edges checked)."""
+    v, lo, hi = f"params_{p}::DOUBLE", f"lo_{p}", f"hi_{p}"
+    w = f"(({hi} - {lo}) / 10.0)"
+    g0 = f"least(greatest(floor(({v} - {lo}) / {w}), 0), 9)"
+    fixed = (f"CASE WHEN {v} < {lo} + {g0} * {w} THEN {g0} - 1 "
+             f"WHEN {v} >= {lo} + ({g0} + 1) * {w} AND {g0} < 9 THEN {g0} + 1 ELSE {g0} END")
+    return (f"CASE WHEN {v} IS NULL THEN NULL WHEN {hi} = {lo} THEN '1' "
+            f"ELSE CAST(CAST(least(greatest({fixed}, 0), 9) + 1 AS INTEGER) AS VARCHAR) END")
+
+
+_NUMERIC = ("batch_size", "dropout_rate", "gamma", "lr", "step_size", "weight_decay")
+
+PARAM_IMPORTANCE_SQL = f"""WITH {_UNIQUE_TRIALS_SQL},
+b AS (SELECT study_id, avg(value) AS mean,
+             {", ".join(f"min(params_{p}::DOUBLE) AS lo_{p}, max(params_{p}::DOUBLE) AS hi_{p}" for p in _NUMERIC)}
+      FROM done GROUP BY study_id),
+j AS (SELECT done.*, b.* EXCLUDE (study_id) FROM done JOIN b USING (study_id)),
+long AS (
+  {" UNION ALL ".join(
+      [f"SELECT study_id, value, mean, '{p}' AS param, params_{p}::VARCHAR AS grp FROM j" for p in ("optimizer", "scheduler")]
+      + [f"SELECT study_id, value, mean, '{p}' AS param, {_bin_sql(p)} AS grp FROM j" for p in _NUMERIC])}),
+g AS (SELECT study_id, param, grp, count(*) AS ng, avg(value) AS mg, any_value(mean) AS mean,
+             sum((value - mean) * (value - mean)) AS ssg FROM long GROUP BY study_id, param, grp),
+raw AS (SELECT study_id, param,
+               CASE WHEN sum(ssg) > 0 THEN sum(ng * (mg - mean) * (mg - mean)) / sum(ssg) ELSE 0 END AS raw
+        FROM g GROUP BY study_id, param),
+n AS (SELECT *, sum(raw) OVER (PARTITION BY study_id) AS total FROM raw),
+s AS (SELECT study_id, param, CASE WHEN total > 0 THEN raw / total ELSE 0 END AS importance FROM n)
+SELECT study_id, param, importance,
+       row_number() OVER (PARTITION BY study_id ORDER BY round(importance, 12) DESC, param)::INT AS rank FROM s"""
