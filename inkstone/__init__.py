@@ -8,11 +8,13 @@ hyperparameter searches and scoring uploads as a stream.
 
 Layout:
 
-* ``inkstone.sources``   -- table readers, archive and image-folder scans, JSON
-  dictionaries and parameter files, model checkpoints.
+* ``inkstone.sources``   -- table readers, zip-archive and image-folder scans,
+  JSON dictionaries and parameter files, keyed tables with idempotent upserts.
 * ``inkstone.functions`` -- column expressions (seeded hashing, array maths) and
   the small NumPy kernels run inside Arrow-batched tasks (PNG codec, pixels).
-* ``inkstone.operators`` -- ``DataFrame -> DataFrame`` building blocks.
+* ``inkstone.operators`` -- ``DataFrame -> DataFrame`` building blocks: labels,
+  images, sampling, evaluation, studies, history, embeddings, similarity,
+  strokes, training and features.
 * ``inkstone.plans``     -- whole jobs over the project's tables, each a function
   of ``(spark, tables_dir)``.
 * ``inkstone.streaming`` -- Structured Streaming jobs for uploads and embeddings.
