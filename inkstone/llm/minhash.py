@@ -30,6 +30,8 @@ from inkstone.llm.corpus import documents, map_batches, slices
 from inkstone.session import cut_lineage, job_dir
 
 SIMILARITY, BANDS, ROWS = 80, 56, 7
+#: Words in a shingle.
+SHINGLE = 5
 REMEMBERED_WORDS = 500_000
 
 _BINS = BANDS * ROWS
@@ -57,7 +59,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingle_set(text: str | None, size: int = 2) -> np.ndarray:
+def shingle_set(text: str | None, size: int = SHINGLE) -> np.ndarray:
     """Sorted distinct hashes of the text's ``size``-word shingles; A to Z count as a to z."""
     words = (text or "").encode("utf-8").lower().split()
     hashes = np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
@@ -83,12 +85,12 @@ def band_hashes(shingles: np.ndarray) -> np.ndarray:
     return mixed(rows.sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
-def signatures(texts: DataFrame) -> DataFrame:
+def signatures(texts: DataFrame, shingle: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``content`` (a 128-bit name of the set) and ``bands`` of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sets = [shingle_set(t) for t in batch.column(1).to_pylist()]
+            sets = [shingle_set(t, shingle) for t in batch.column(1).to_pylist()]
             content = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
             bands = [band_hashes(s) if len(s) else None for s in sets]
             columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(content, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
@@ -97,12 +99,12 @@ def signatures(texts: DataFrame) -> DataFrame:
     return map_batches(texts.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, n_shingles long, content binary, bands array<long>")
 
 
-def full_sets(texts: DataFrame) -> DataFrame:
+def full_sets(texts: DataFrame, shingle: int) -> DataFrame:
     """``doc_id`` and its ``shingles``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sets = [shingle_set(t).view(np.int64) for t in batch.column(1).to_pylist()]
+            sets = [shingle_set(t, shingle).view(np.int64) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
     return map_batches(texts.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, shingles array<long>")
@@ -117,11 +119,11 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int = SIMILARITY) -
     return both.withColumn("common", common).where(100 * F.col("common") >= similarity * either).select("a", "b")
 
 
-def near_duplicates(texts: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+def near_duplicates(texts: DataFrame, shingle: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
     spark = texts.sparkSession
     folder = job_dir(spark, "near_duplicates")
-    signatures(texts).write.parquet(os.path.join(folder, "signatures"))
+    signatures(texts, shingle).write.parquet(os.path.join(folder, "signatures"))
     signed = spark.read.parquet(os.path.join(folder, "signatures"))
     contents = signed.where("content IS NOT NULL AND doc_id IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("a"))
     contents = cut_lineage(contents)
@@ -133,7 +135,7 @@ def near_duplicates(texts: DataFrame, similarity: int = SIMILARITY) -> DataFrame
     close = lambda m, n: 100 * F.least(m, n) >= similarity * F.greatest(m, n)
     candidates = buckets.select("a").distinct().withColumnRenamed("a", "candidate")
     chosen = texts.select("doc_id", "text").join(candidates, F.col("doc_id") == F.col("candidate"), "left_semi")
-    full_sets(chosen).write.parquet(os.path.join(folder, "sets"))
+    full_sets(chosen, shingle).write.parquet(os.path.join(folder, "sets"))
     sets = spark.read.parquet(os.path.join(folder, "sets"))
     stars = buckets.where("a <> centre").select("a", F.col("centre").alias("b")).distinct()
     links = cut_lineage(confirmed(stars, sets, similarity))
@@ -151,12 +153,12 @@ def near_duplicates(texts: DataFrame, similarity: int = SIMILARITY) -> DataFrame
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with its group of near duplicates, and whether it is the one that stays."""
-    found = near_duplicates(documents(spark, tables_dir))
+    """Every document with its group of near duplicates by two-word shingles, and whether it is the one that stays."""
+    found = near_duplicates(documents(spark, tables_dir), shingle=2)
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """The rows of ``docs`` without near duplicates of a smaller id, with all their columns."""
-    others = near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("duplicate_doc")).distinct()
+    others = near_duplicates(docs, shingle).where("doc_id <> component_id").select(F.col("doc_id").alias("duplicate_doc")).distinct()
     return docs.join(others, docs["doc_id"] == others["duplicate_doc"], "left_anti")

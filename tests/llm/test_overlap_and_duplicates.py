@@ -72,7 +72,7 @@ def test_groups_match_brute_force(spark, data_dir):
             own[k] = f"new{i}"
         texts[3000 + i] = " ".join(own)
     table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    got = {r.doc_id: r.component_id for r in minhash.near_duplicates(table).collect()}
+    got = {r.doc_id: r.component_id for r in minhash.near_duplicates(table, shingle=2).collect()}
     assert got == _groups(texts)
 
 
