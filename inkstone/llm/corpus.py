@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from inkstone.session import ship_package
+from inkstone.session import job_dir, ship_package
 from inkstone.sources.tables import read_table
 
 #: Rows handled at once inside a task. Arrow batches are cut to this size, so that results stay small.
@@ -41,3 +41,14 @@ def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     """``mapInArrow`` with this package importable on every executor."""
     ship_package(df.sparkSession)
     return df.mapInArrow(function, schema)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read again.
+
+    Later steps start from the files, so a lost executor costs no recomputation,
+    and, other than for a checkpoint, the rows are computed once.
+    """
+    path = os.path.join(job_dir(df.sparkSession, "tables"), "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

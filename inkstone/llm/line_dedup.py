@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkstone.llm.components import components
-from inkstone.llm.corpus import documents, map_batches, slices
-from inkstone.session import cut_lineage, ship_package
+from inkstone.llm.corpus import documents, map_batches, slices, stored
+from inkstone.session import ship_package
 
 LEAST_CHARS = 20
 #: Lines sharing a segment that are compared in pairs; larger groups are keyed by dropped characters.
@@ -140,12 +140,12 @@ def linked_by_dropping(said: DataFrame) -> DataFrame:
 def repeated_places(texts: DataFrame) -> DataFrame:
     """``doc_id`` and ``places``, the numbers of its lines that aren't the first of their class."""
     every = line_places(texts)
-    lines = cut_lineage(every.groupBy("line", *_KEYS).agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")))
+    lines = stored(every.groupBy("line", *_KEYS).agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")))
     keys = F.array(*(F.struct(F.col(k).alias("key"), F.lit(k.startswith("own")).alias("own")) for k in _KEYS))
     keyed = lines.select("line", F.inline(keys))
     groups = keyed.groupBy("key").agg(F.count("*").alias("size"), F.max("own").alias("any_own")).where("size > 1 AND any_own").drop("any_own")
-    members = cut_lineage(keyed.join(groups, "key"))
-    said = cut_lineage(line_texts(texts, members))
+    members = stored(keyed.join(groups, "key"))
+    said = stored(line_texts(texts, members))
     few = members.where(F.col("size") <= COMPARED).select("key", "own", "line")
     other = few.select("key", F.col("own").alias("other_own"), F.col("line").alias("b"))
     pairs = few.join(other, "key").where("line < b AND (own OR other_own)").select(F.col("line").alias("a"), "b").distinct()

@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkstone.llm.components import components
-from inkstone.llm.corpus import documents, map_batches, slices
-from inkstone.session import cut_lineage, job_dir
+from inkstone.llm.corpus import documents, map_batches, slices, stored
+from inkstone.session import job_dir
 
 SIMILARITY, BANDS, ROWS = 80, 56, 7
 #: Words in a shingle.
@@ -126,23 +126,23 @@ def near_duplicates(texts: DataFrame, shingle: int = SHINGLE, similarity: int =
     signatures(texts, shingle).write.parquet(os.path.join(folder, "signatures"))
     signed = spark.read.parquet(os.path.join(folder, "signatures"))
     contents = signed.where("content IS NOT NULL AND doc_id IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("a"))
-    contents = cut_lineage(contents)
+    contents = stored(contents)
     # One text for each content; the id alone may belong to several rows.
     firsts = signed.join(contents.withColumnRenamed("content", "same"), (F.col("doc_id") == F.col("a")) & (F.col("content") == F.col("same")))
     named = firsts.select("a", "n_shingles", F.explode("bands").alias("bucket")).distinct()
     centres = named.groupBy("bucket").agg(F.min("a").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n")
-    buckets = cut_lineage(named.join(centres, "bucket"))
+    buckets = stored(named.join(centres, "bucket"))
     close = lambda m, n: 100 * F.least(m, n) >= similarity * F.greatest(m, n)
     candidates = buckets.select("a").distinct().withColumnRenamed("a", "candidate")
     chosen = texts.select("doc_id", "text").join(candidates, F.col("doc_id") == F.col("candidate"), "left_semi")
     full_sets(chosen, shingle).write.parquet(os.path.join(folder, "sets"))
     sets = spark.read.parquet(os.path.join(folder, "sets"))
     stars = buckets.where("a <> centre").select("a", F.col("centre").alias("b")).distinct()
-    links = cut_lineage(confirmed(stars, sets, similarity))
+    links = stored(confirmed(stars, sets, similarity))
     groups = components(links)
     grouped = buckets.join(groups, F.col("a") == F.col("node"), "left").select("bucket", "a", "n_shingles", F.coalesce("component", "a").alias("group"))
     mixed_buckets = grouped.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most").select("bucket")
-    left = cut_lineage(grouped.join(mixed_buckets, "bucket"))
+    left = stored(grouped.join(mixed_buckets, "bucket"))
     other = left.select("bucket", F.col("a").alias("b"), F.col("n_shingles").alias("m"), F.col("group").alias("other_group"))
     across = left.join(other, "bucket").where(F.col("group") < F.col("other_group")).where(close(F.col("n_shingles"), F.col("m")))
     more = confirmed(across.select("a", "b").distinct(), sets, similarity)

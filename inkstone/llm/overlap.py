@@ -18,8 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inkstone.llm.corpus import documents
-from inkstone.session import cut_lineage
+from inkstone.llm.corpus import documents, stored
 from inkstone.sources.tables import read_table
 
 WINDOW, SHINGLE = 10, 3
@@ -77,7 +76,7 @@ def find_windows(texts: DataFrame, windows: DataFrame) -> DataFrame:
     every = places[0]
     for more in places[1:]:
         every = every.union(more)
-    hits = cut_lineage(every.join(_send(shingles.select("shingle").distinct()), "shingle"))
+    hits = stored(every.join(_send(shingles.select("shingle").distinct()), "shingle"))
     rarity = hits.groupBy("shingle").agg(F.count("*").alias("n_places"))
     rarest = F.min(F.struct("n_places", "offset", "shingle")).alias("rarest")
     # A window with a shingle that no document has cannot occur, so only complete ones stay.
@@ -96,8 +95,8 @@ def find_windows(texts: DataFrame, windows: DataFrame) -> DataFrame:
 
 def contamination(texts: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """Documents that hold benchmark windows: words inside them (``n_hit``) and the items' ids as sorted strings."""
-    windows = cut_lineage(benchmark_windows(items, window))
-    found = cut_lineage(find_windows(texts, windows))
+    windows = stored(benchmark_windows(items, window))
+    found = stored(find_windows(texts, windows))
     before = Window.partitionBy("doc_id").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("start") + F.col("length")
     spans = found.select("doc_id", "start", "length").distinct().withColumn("covered", F.coalesce(F.max(end).over(before), F.lit(0)))

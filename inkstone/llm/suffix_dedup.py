@@ -28,8 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkstone.llm.corpus import documents, map_batches, slices
-from inkstone.session import cut_lineage, job_dir
+from inkstone.llm.corpus import documents, map_batches, slices, stored
+from inkstone.session import job_dir
 
 LENGTH, REACH, GRAM = 200, 100, 16
 #: Starts of strings that are hashed at once.
@@ -130,13 +130,13 @@ def marked(ranges) -> list[tuple[int, int]]:
 
 def repeated_starts(entries: DataFrame, texts: DataFrame) -> DataFrame:
     """Ranges (doc_id, first, last) of the starts of strings that occur twice or more among ``entries``."""
-    counts = cut_lineage(entries.groupBy("prefix", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("one")))
+    counts = stored(entries.groupBy("prefix", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("one")))
     shared = counts.groupBy("prefix").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).where("total > 1")
-    counts = cut_lineage(counts.join(shared, "prefix"))
+    counts = stored(counts.join(shared, "prefix"))
     whole = entries.join(counts.where("n > 1").select("prefix", "around"), ["prefix", "around"], "left_semi").select("doc_id", "first", "last")
     # One entry of each kind stands for its equals.
     single = string_hashes(texts, counts.where("kinds > 1").select("one.*"))
-    single = cut_lineage(single)
+    single = stored(single)
     often = single.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
     return whole.union(single.join(often, "string", "left_semi").select("doc_id", "first", F.col("first").alias("last")))
 
