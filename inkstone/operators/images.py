@@ -107,16 +107,21 @@ def map_images(
     return spread(df.select(*cols)).mapInArrow(run, out_schema)
 
 
+#: Bytes that Spark reads in one scan task by default.
+SCAN_PARTITION_BYTES = 128 << 20
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Repartition by row hash when there are fewer partitions than task slots.
+    """Deal out small inputs evenly over all task slots.
 
     Per-row pixel work is CPU-bound; a small input stored in one file would
-    otherwise run in a single task. Large inputs keep their partitioning.
+    otherwise run in a single task. Inputs that fill a scan partition for each
+    slot keep their partitioning. The size is the optimizer's estimate, so
+    nothing runs to find it.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots * 2)
-    return df
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return df.repartition(slots * 2) if size < slots * SCAN_PARTITION_BYTES else df
 
 
 def decode_one(content: bytes | None) -> dict:

@@ -72,7 +72,7 @@ class Params:
 LR_RANGE = (1e-5, 1e-2)
 BATCH_SIZES = (32, 64, 128)
 OPTIMIZERS = ("Adam", "AdamW", "SGD")
-WEIGHT_DECAY_RANGE = (1e-6, 1e-3)
+WEIGHT_DECAY_RANGE = (1e-6, 1e-2)
 SCHEDULERS = ("StepLR", "ExponentialLR", "CosineAnnealingLR")
 STEP_SIZE_RANGE = (2, 8)
 STEP_GAMMA_RANGE = (0.1, 0.9)
@@ -80,7 +80,9 @@ OTHER_GAMMA_RANGE = (0.5, 0.95)
 DROPOUT_RANGE = (0.1, 0.5)
 
 
-def sample_search_space(trials: int, seed: int = 42) -> list[Params]:
+def sample_search_space(
+    trials: int, seed: int = 42, weight_decay: tuple[float, float] = WEIGHT_DECAY_RANGE
+) -> list[Params]:
     """Independent random draws from the search space, one ``Params`` per trial.
 
     One NumPy ``RandomState(seed)`` stream is read in the order lr, batch
@@ -100,7 +102,7 @@ def sample_search_space(trials: int, seed: int = 42) -> list[Params]:
         lr = log_uniform(*LR_RANGE)
         batch = choice(BATCH_SIZES)
         opt = choice(OPTIMIZERS)
-        wd = log_uniform(*WEIGHT_DECAY_RANGE)
+        wd = log_uniform(*weight_decay)
         sched = choice(SCHEDULERS)
         step = None
         if sched == "StepLR":
@@ -140,10 +142,13 @@ class State:
 
 
 def _step(state: State, gw: np.ndarray, gb: np.ndarray, lr: float, p: Params) -> None:
-    """One optimiser update in place. Adam and SGD add L2 decay to the gradient; AdamW decouples it."""
+    """One optimiser update of weights and biases in place.
+
+    Adam and SGD add L2 decay to the gradients; AdamW decouples it.
+    """
     state.t += 1
     if p.optimizer == "SGD":
-        gw = gw + p.weight_decay * state.w
+        gw, gb = gw + p.weight_decay * state.w, gb + p.weight_decay * state.b
         state.mw *= 0.9
         state.mw += gw
         state.mb *= 0.9
@@ -153,8 +158,9 @@ def _step(state: State, gw: np.ndarray, gb: np.ndarray, lr: float, p: Params) ->
         return
     if p.optimizer == "AdamW":
         state.w *= 1 - lr * p.weight_decay
+        state.b *= 1 - lr * p.weight_decay
     else:
-        gw = gw + p.weight_decay * state.w
+        gw, gb = gw + p.weight_decay * state.w, gb + p.weight_decay * state.b
     b1, b2, eps = 0.9, 0.999, 1e-8
     for param, g, m, v in ((state.w, gw, state.mw, state.vw), (state.b, gb, state.mb, state.vb)):
         m *= b1

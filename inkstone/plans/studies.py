@@ -7,12 +7,13 @@ in DuckDB SQL over views named after the tables; the tests compare the two.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkstone.operators import history, studies
+from inkstone.operators import history, studies, training
 from inkstone.session import claim_dir, job_dir
 from inkstone.sources.json_io import resolve_run_params as parse_run_params
 from inkstone.sources.tables import read_table
@@ -496,3 +497,43 @@ n AS (SELECT *, sum(raw) OVER (PARTITION BY study_id) AS total FROM raw),
 s AS (SELECT study_id, param, CASE WHEN total > 0 THEN raw / total ELSE 0 END AS importance FROM n)
 SELECT study_id, param, importance,
        row_number() OVER (PARTITION BY study_id ORDER BY round(importance, 12) DESC, param)::INT AS rank FROM s"""
+
+
+def next_search_trials(spark: SparkSession, root: str, n: int = 5, seed: int = 42) -> DataFrame:
+    """The next ``n`` trials of every study, drawn from the full search space and numbered on from its last one.
+
+    Each draw is a hash of the seed, study, trial number and parameter, so a
+    rerun gives the same trials on any number of machines.
+    """
+    last = read_table(spark, root, "search_trials").groupBy("study_id").agg(F.max("number").alias("last"))
+    new = last.select("study_id", F.explode(F.sequence(F.col("last") + 1, F.col("last") + n)).alias("number"))
+
+    def uniform(name: str):
+        return F.pmod(F.xxhash64(F.lit(seed), "study_id", "number", F.lit(name)), F.lit(1 << 53)) / F.lit(float(1 << 53))
+
+    def between(name: str, low: float, high: float):
+        return F.lit(low) + uniform(name) * F.lit(high - low)
+
+    def log_between(name: str, low: float, high: float):
+        return F.exp(between(name, math.log(low), math.log(high)))
+
+    def choice(name: str, options: tuple):
+        return F.get(F.array(*map(F.lit, options)), F.floor(uniform(name) * len(options)).cast("int"))
+
+    low, high = training.STEP_SIZE_RANGE
+    stepped = F.col("scheduler") == "StepLR"
+    drawn = new.withColumn("scheduler", choice("scheduler", training.SCHEDULERS))
+    return drawn.select(
+        "study_id",
+        "number",
+        log_between("lr", *training.LR_RANGE).alias("lr"),
+        choice("batch_size", training.BATCH_SIZES).cast("long").alias("batch_size"),
+        choice("optimizer", training.OPTIMIZERS).alias("optimizer"),
+        log_between("weight_decay", *training.WEIGHT_DECAY_RANGE).alias("weight_decay"),
+        "scheduler",
+        F.when(stepped, choice("step_size", tuple(range(low, high + 1))).cast("long")).alias("step_size"),
+        F.when(stepped, between("gamma", *training.STEP_GAMMA_RANGE))
+        .otherwise(between("gamma", *training.OTHER_GAMMA_RANGE))
+        .alias("gamma"),
+        between("dropout_rate", *training.DROPOUT_RANGE).alias("dropout_rate"),
+    )

@@ -117,7 +117,8 @@ def ship_package(spark: SparkSession) -> None:
 OWNER_MARK = "_INKSTONE_OUTPUT"
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, the path for it, and the JVM."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
@@ -131,7 +132,7 @@ def claim_dir(spark: SparkSession, path: str) -> str:
     contents and no mark was not made by these jobs; it is refused, so nothing
     the library did not write is ever removed.
     """
-    fs, p, jvm = _fs(spark, path)
+    fs, p, jvm = hadoop_path(spark, path)
     mark = jvm.org.apache.hadoop.fs.Path(p, OWNER_MARK)
     if fs.exists(p) and not fs.exists(mark):
         if fs.listStatus(p):
@@ -143,7 +144,7 @@ def claim_dir(spark: SparkSession, path: str) -> str:
 
 def mark_dir(spark: SparkSession, path: str) -> None:
     """Put the output mark into ``path`` (after a write that replaced the whole folder)."""
-    fs, p, jvm = _fs(spark, path)
+    fs, p, jvm = hadoop_path(spark, path)
     mark = jvm.org.apache.hadoop.fs.Path(p, OWNER_MARK)
     if not fs.exists(mark):
         fs.create(mark, True).close()

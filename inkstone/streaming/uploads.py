@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from inkstone.operators import images
 from inkstone.operators.embeddings import Head, head_table
 from inkstone.operators.features import predict_images
-from inkstone.session import claim_dir, job_dir, shared_dir
+from inkstone.session import claim_dir, hadoop_path, job_dir, shared_dir
 from inkstone.sources.json_io import class_dictionary
 from inkstone.sources.tables import read_table, table_path
 
@@ -34,15 +34,15 @@ def read_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 64)
-    if os.path.isdir(path):
+    fs, folder, _ = hadoop_path(spark, path)
+    if fs.getFileStatus(folder).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs, found, _ = hadoop_path(spark, path)
+    return fs.exists(found)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -163,41 +163,29 @@ def predict_upload_stream(
 def upload_volume_hourly(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Uploads per UTC hour of drawing time, distinct clients and late arrivals, from the stream.
 
-    Retries are dropped with ``dropDuplicatesWithinWatermark`` on arrival time
-    (a retry repeats its row, arrival time included, shortly after the first);
-    the hourly aggregation keeps one small state row per hour and is written in
-    complete mode, so late uploads still land in their hour.
+    Each micro-batch only writes its uploads, without their images, to a folder
+    of its own, so its cost doesn't grow with the history and a replay rewrites
+    the same rows. Counting happens over all of them afterwards: uploads may
+    arrive in any order and retries at any distance, and none is lost.
     """
     shared_dir(spark)
     out = claim_dir(spark, out_dir or job_dir(spark, "upload_volume", key=root))
-    stream = read_stream(spark, root, "glyph_uploads").select(*UPLOAD_FIELDS)
-    late = (F.unix_micros("received_at") - F.unix_micros("drawn_at")) > F.lit(10 * 60 * 1_000_000)
-    hourly = (
-        stream.withWatermark("received_at", "1 hour")
-        .dropDuplicatesWithinWatermark(["upload_id"])
-        .groupBy(F.window("drawn_at", "1 hour").alias("w"))
-        .agg(
-            F.count("*").alias("uploads"),
-            F.collect_set("client_id").alias("client_set"),
-            F.count_if(late).alias("late"),
-        )
-    )
-    result = os.path.join(out, "hourly")
+    arrivals = os.path.join(out, "arrivals")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            F.col("w.start").alias("window_start"), "uploads", F.size("client_set").cast("long").alias("clients"), "late"
-        ).write.mode("overwrite").parquet(result)
+        batch.dropDuplicates(["upload_id"]).write.mode("overwrite").parquet(os.path.join(arrivals, f"batch_id={batch_id}"))
 
-    query = (
-        hourly.writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", os.path.join(out, "_checkpoint"))
-        .trigger(availableNow=True)
-        .start()
+    stream = read_stream(spark, root, "glyph_uploads").select(*UPLOAD_FIELDS)
+    _run(stream, write, os.path.join(out, "_checkpoint"))
+    late = (F.unix_micros("received_at") - F.unix_micros("drawn_at")) > F.lit(10 * 60 * 1_000_000)
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stream.schema)
+    seen = spark.read.schema(fields).parquet(arrivals) if _exists(spark, arrivals) else spark.createDataFrame([], fields)
+    return (
+        seen.dropDuplicates(["upload_id"])
+        .groupBy(F.window("drawn_at", "1 hour").alias("w"))
+        .agg(F.count("*").alias("uploads"), F.count_distinct("client_id").alias("clients"), F.count_if(late).alias("late"))
+        .select(F.col("w.start").alias("window_start"), "uploads", "clients", "late")
     )
-    query.awaitTermination()
-    return spark.read.parquet(result)
 
 
 UPLOAD_VOLUME_HOURLY_SQL = """WITH u AS (SELECT DISTINCT ON (upload_id) * FROM glyph_uploads)

@@ -266,9 +266,11 @@ def test_label_maps_escaped_equal_raw(spark):
 
 
 def test_search_space_reproduces_recorded_trial():
-    first = sample_search_space(1, seed=42)[0]
+    # The recorded trial comes from a search that drew weight decay from a narrower range.
+    first = sample_search_space(1, seed=42, weight_decay=(1e-6, 1e-3))[0]
     assert first == Params()
     many = sample_search_space(50, seed=1)
+    assert all(1e-6 <= p.weight_decay <= 1e-2 for p in many) and any(p.weight_decay > 1e-3 for p in many)
     for p in many:
         assert 1e-5 <= p.lr <= 1e-2 and p.batch_size in (32, 64, 128) and 0.1 <= p.dropout_rate <= 0.5
         assert (p.step_size is not None) == (p.scheduler == "StepLR")
