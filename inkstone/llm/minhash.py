@@ -5,8 +5,10 @@ as pairs. One hash of each shingle serves all bins of a signature; an empty bin
 borrows from a filled one that a fixed random order picks (optimal
 densification). Bands of the signature name buckets. In a bucket, all texts are
 compared with one centre; their full sets decide. Texts of a bucket that the
-centres leave in different groups are then compared across groups, so no link is
-lost, while a large group of near copies costs one comparison for each text.
+centres leave in different groups are then matched across groups, so no link is
+lost. There, a bitmap of each set rules pairs out first: a bit says whether an odd
+number of shingles falls on it, so two sets differ by at least as many shingles as
+their bitmaps differ by bits. Only pairs that may still be similar are compared in full.
 
 Two texts link if their sets overlap by ``SIMILARITY`` percent or more. A signature has
 56 bands of 7 bins: a pair at just 80 % shares no band with a probability of 2 in
@@ -18,11 +20,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkstone.llm.components import components
@@ -33,6 +37,8 @@ SIMILARITY, BANDS, ROWS = 80, 56, 7
 #: Words in a shingle.
 SHINGLE = 5
 REMEMBERED_WORDS = 500_000
+#: 64-bit words in a bitmap.
+BITMAP = 8
 
 _BINS = BANDS * ROWS
 _RANDOM = np.random.default_rng(20_240)
@@ -85,18 +91,24 @@ def band_hashes(shingles: np.ndarray) -> np.ndarray:
     return mixed(rows.sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """``BITMAP`` words whose bits tell odd from even numbers of shingles."""
+    places = (shingles & np.uint64(64 * BITMAP - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=64 * BITMAP) & 1).astype(bool)).view(np.int64)
+
+
 def signatures(texts: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``content`` (a 128-bit name of the set) and ``bands`` of each text."""
+    """``doc_id``, ``n_shingles``, ``content`` (a 128-bit name of the set), ``bands`` and ``bits`` of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = [shingle_set(t, shingle) for t in batch.column(1).to_pylist()]
             content = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
             bands = [band_hashes(s) if len(s) else None for s in sets]
-            columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(content, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "content", "bands"])
+            columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(content, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array([bitmap(s) for s in sets], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "content", "bands", "bits"])
 
-    return map_batches(texts.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, n_shingles long, content binary, bands array<long>")
+    return map_batches(texts.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, n_shingles long, content binary, bands array<long>, bits array<long>")
 
 
 def full_sets(texts: DataFrame, shingle: int) -> DataFrame:
@@ -119,6 +131,13 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int = SIMILARITY) -
     return both.withColumn("common", common).where(100 * F.col("common") >= similarity * either).select("a", "b")
 
 
+def may_link(similarity: int) -> Column:
+    """False for sets of ``n_shingles`` and ``m`` shingles whose sizes or bitmaps (x0.., y0..) lie too far apart."""
+    n, m = F.col("n_shingles"), F.col("m")
+    apart = reduce(add, [F.bit_count(F.col(f"x{k}").bitwiseXOR(F.col(f"y{k}"))) for k in range(BITMAP)])
+    return (100 * F.least(n, m) >= similarity * F.greatest(n, m)) & ((100 + similarity) * apart <= (100 - similarity) * (n + m))
+
+
 def near_duplicates(texts: DataFrame, shingle: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
     spark = texts.sparkSession
@@ -132,7 +151,6 @@ def near_duplicates(texts: DataFrame, shingle: int = SHINGLE, similarity: int =
     named = firsts.select("a", "n_shingles", F.explode("bands").alias("bucket")).distinct()
     centres = named.groupBy("bucket").agg(F.min("a").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = stored(named.join(centres, "bucket"))
-    close = lambda m, n: 100 * F.least(m, n) >= similarity * F.greatest(m, n)
     candidates = buckets.select("a").distinct().withColumnRenamed("a", "candidate")
     chosen = texts.select("doc_id", "text").join(candidates, F.col("doc_id") == F.col("candidate"), "left_semi")
     full_sets(chosen, shingle).write.parquet(os.path.join(folder, "sets"))
@@ -142,9 +160,10 @@ def near_duplicates(texts: DataFrame, shingle: int = SHINGLE, similarity: int =
     groups = components(links)
     grouped = buckets.join(groups, F.col("a") == F.col("node"), "left").select("bucket", "a", "n_shingles", F.coalesce("component", "a").alias("group"))
     mixed_buckets = grouped.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most").select("bucket")
-    left = stored(grouped.join(mixed_buckets, "bucket"))
-    other = left.select("bucket", F.col("a").alias("b"), F.col("n_shingles").alias("m"), F.col("group").alias("other_group"))
-    across = left.join(other, "bucket").where(F.col("group") < F.col("other_group")).where(close(F.col("n_shingles"), F.col("m")))
+    maps = firsts.select("a", *[F.col("bits")[k].alias(f"x{k}") for k in range(BITMAP)]).distinct()
+    left = stored(grouped.join(mixed_buckets, "bucket").join(maps, "a"))
+    other = left.select("bucket", F.col("a").alias("b"), F.col("n_shingles").alias("m"), F.col("group").alias("other_group"), *[F.col(f"x{k}").alias(f"y{k}") for k in range(BITMAP)])
+    across = left.join(other, "bucket").where(F.col("group") < F.col("other_group")).where(may_link(similarity))
     more = confirmed(across.select("a", "b").distinct(), sets, similarity)
     groups = components(links.union(more))
     found = contents.join(groups, F.col("a") == F.col("node"), "left").select(F.col("content").alias("same"), F.coalesce("component", "a").alias("component"))
