@@ -5,8 +5,9 @@ segments, and one of them must occur whole in any similar line, at its start or
 its end. Segments are looked up by the length of the line they belong to. Lines
 that share one are compared by a banded bit-parallel edit distance. Where very
 many lines share a segment, comparing all pairs would grow with their square;
-there, lines are keyed by what is left when one character is dropped, and equal
-keys are similar lines without further comparison.
+there, the other segment is halved again and again until few lines agree on all
+that lies outside a part of it. Lines that agree on all but one character are
+similar without further comparison.
 
 Similar lines form classes, also by way of others. The first line of a class by
 ``doc_id`` and place stays; the others go, in the same document or another.
@@ -30,7 +31,7 @@ from inkstone.llm.corpus import documents, map_batches, slices, stored
 from inkstone.session import ship_package
 
 LEAST_CHARS = 20
-#: Lines sharing a segment that are compared in pairs; larger groups are keyed by dropped characters.
+#: Lines sharing a segment that are compared in pairs; larger groups are told apart by longer segments.
 COMPARED = 16
 
 _KEYS = ("own_start", "own_end", "shorter_start", "shorter_end")
@@ -119,38 +120,60 @@ def compared(pairs: DataFrame, said: DataFrame) -> DataFrame:
     return map_batches(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "said_a", "said_b"), run, "a long, b long")
 
 
-def linked_by_dropping(said: DataFrame) -> DataFrame:
-    """Links between lines that are equal after dropping one character from one or both, without forming pairs."""
+def crowded_links(windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) to compare, and links that need no comparison, among lines that share a segment with many.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 16):
-            for line, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                less = [text[:i] + text[i + 1 :] for i in range(len(text))]
-                keys = [_hash("whole", text), *{_hash("whole", x) for x in less}]
-                keys += [_hash("at", i, x) for i, x in enumerate(less)]
-                # A whole line comes first in its group, so that lines which are one longer link with it.
-                rank = [0, *[1] * (len(keys) - 1 - len(less)), *[0] * len(less)]
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(rank, pa.int32()), pa.array([line] * len(keys), pa.int64())], ["key", "rank", "line"])
-
-    keyed = map_batches(said.select("line", "said"), run, "key long, rank int, line long")
-    first = keyed.groupBy("key").agg(F.min(F.struct("rank", "line")).alias("first"), F.count("*").alias("n")).where("n > 1 AND first.rank = 0")
-    return keyed.join(first, "key").select(F.col("line").alias("a"), F.col("first.line").alias("b")).where("a <> b").distinct()
+    ``windows`` has each line's ``line``, ``said``, ``own`` and the part from ``start`` to
+    ``stop`` that may differ. An ``own`` part counts characters of the line itself, another one
+    those of a similar line that is one character shorter. Halves of a part are tried in
+    turn: a pair that differs in the part differs in one half of it alone.
+    """
+    pairs = links = windows.select(F.col("line").alias("a"), F.col("line").alias("b")).limit(0)
+    while not windows.isEmpty():
+        middle = F.floor((F.col("start") + F.col("stop")) / 2).cast("int")
+        halves = F.array(F.struct("start", middle.alias("stop")), F.struct(middle.alias("start"), "stop"))
+        parts = windows.select("line", "said", "own", F.inline(halves))
+        longer = F.when(F.col("own"), 0).otherwise(1)
+        outside = F.concat(F.substring("said", F.lit(1), F.col("start")), F.substring("said", F.col("stop") + longer + 1, F.length("said")))
+        parts = parts.withColumn("key", F.xxhash64("start", "stop", outside))
+        groups = parts.groupBy("key").agg(F.count("*").alias("size"), F.min(F.when(F.col("own"), F.col("line"))).alias("first")).where("size > 1 AND first IS NOT NULL")
+        parts = stored(parts.join(groups, "key"))
+        pairs = pairs.union(pairs_of(parts.where(F.col("size") <= COMPARED)))
+        many = parts.where(F.col("size") > COMPARED)
+        single = many.where("stop - start <= 1")
+        links = links.union(single.where("own AND line <> first").select("line", "first"))
+        # A longer line links with the one that is left when it loses a character of its part.
+        lost = F.explode(F.array("start", "stop"))
+        less = single.where("NOT own").select("line", "said", lost.alias("lost"))
+        less = less.select("line", F.concat(F.substring("said", F.lit(1), F.col("lost")), F.substring("said", F.col("lost") + 2, F.length("said"))).alias("said"))
+        links = links.union(less.join(single.where("own").select("said", F.col("line").alias("b")).distinct(), "said").select("line", "b"))
+        windows = many.where("stop - start > 1").select(windows.columns)
+    return pairs, links
+
+
+def pairs_of(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of lines with an equal ``key``, which at least one of the two has as its ``own``."""
+    few = members.select("key", "own", "line")
+    other = few.select("key", F.col("own").alias("other_own"), F.col("line").alias("b"))
+    return few.join(other, "key").where("line < b AND (own OR other_own)").select(F.col("line").alias("a"), "b")
 
 
 def repeated_places(texts: DataFrame) -> DataFrame:
     """``doc_id`` and ``places``, the numbers of its lines that aren't the first of their class."""
     every = line_places(texts)
     lines = stored(every.groupBy("line", *_KEYS).agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")))
-    keys = F.array(*(F.struct(F.col(k).alias("key"), F.lit(k.startswith("own")).alias("own")) for k in _KEYS))
+    keys = F.array(*(F.struct(F.col(k).alias("key"), F.lit(k.startswith("own")).alias("own"), F.lit(k.endswith("start")).alias("at_start")) for k in _KEYS))
     keyed = lines.select("line", F.inline(keys))
     groups = keyed.groupBy("key").agg(F.count("*").alias("size"), F.max("own").alias("any_own")).where("size > 1 AND any_own").drop("any_own")
     members = stored(keyed.join(groups, "key"))
     said = stored(line_texts(texts, members))
-    few = members.where(F.col("size") <= COMPARED).select("key", "own", "line")
-    other = few.select("key", F.col("own").alias("other_own"), F.col("line").alias("b"))
-    pairs = few.join(other, "key").where("line < b AND (own OR other_own)").select(F.col("line").alias("a"), "b").distinct()
-    many = members.where(F.col("size") > COMPARED).select("line").distinct()
-    links = compared(pairs, said).union(linked_by_dropping(said.join(many, "line", "left_semi")))
+    length = F.length("said") - F.when(F.col("own"), 0).otherwise(1)
+    half = F.floor(length / 2).cast("int")
+    start, stop = F.when(F.col("at_start"), half).otherwise(0), F.when(F.col("at_start"), length).otherwise(half)
+    many = members.where(F.col("size") > COMPARED).join(said, "line")
+    pairs, links = crowded_links(stored(many.select("line", "said", "own", start.alias("start"), stop.alias("stop"))))
+    pairs = pairs_of(members.where(F.col("size") <= COMPARED)).union(pairs).distinct()
+    links = compared(pairs, said).union(links)
     classes = components(links)
     named = lines.join(classes, F.col("line") == F.col("node"), "left").select("line", "first", "n", F.coalesce("component", "line").alias("class"))
     firsts = named.groupBy("class").agg(F.min("first").alias("stays"), F.sum("n").alias("total")).where("total > 1")

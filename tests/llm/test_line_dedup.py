@@ -73,3 +73,14 @@ def test_dropping_keeps_columns_and_whole_documents(spark):
     assert kept.columns == docs.columns
     assert {r.places: r.text for r in kept.collect()} == {7: line, 9: "more", 10: line, 11: None, 12: ""}
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_a_crowd_that_differs_in_one_place(spark):
+    # Made up: 40 lines that differ in one character alone, some with two characters there, and one with two of its own.
+    line = "the same words stand here {} and here too".format
+    letters = [chr(0x430 + i) for i in range(40)]
+    inserted = [line(x + y) for x, y in zip(letters[:20], letters[20:])]
+    texts = [line("?!"), *map(line, letters), *inserted]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert left == {0: texts[0], 1: texts[1]}
