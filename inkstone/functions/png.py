@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from typing import NamedTuple
 
 import numpy as np
 
@@ -26,6 +27,8 @@ _CHANNELS = {0: 1, 2: 3, 3: 3, 4: 2, 6: 4}
 _ALLOWED_DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
 # Adam7 passes as (x start, y start, x step, y step).
 _ADAM7 = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2))
+# Scanline bytes that are unfiltered together.
+TOGETHER_BYTES = 16 << 20
 
 
 class PngError(ValueError):
@@ -52,50 +55,41 @@ def _chunks(data: bytes):
         pos = body_end + 4
 
 
-def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray:
-    rows = raw.reshape(height, stride + 1)
-    kinds = rows[:, 0]
-    data = rows[:, 1:]
+def _unfilter(rows: np.ndarray, bpp: int) -> np.ndarray:
+    """Undo the scanline filters of ``(images, height, 1 + stride)`` bytes of equally shaped images.
+
+    Each pixel needs its left, upper and upper-left neighbours, so all pixels of
+    one anti-diagonal can be restored together, for every image at once.
+    """
+    kinds, data = rows[..., 0], rows[..., 1:]
     if not kinds.any():
-        return data.copy()
-    if (kinds > 4).any():
-        raise PngError("bad filter type")
-    out = np.empty((height, stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.uint8)
-    for y in range(height):
-        kind = kinds[y]
-        line = data[y]
-        if kind == 0:
-            cur = line.copy()
-        elif kind == 1:
-            padded = np.zeros(-(-stride // bpp) * bpp, dtype=np.uint8)
-            padded[:stride] = line
-            cur = np.cumsum(padded.reshape(-1, bpp), axis=0, dtype=np.uint8).reshape(-1)[:stride]
-        elif kind == 2:
-            cur = line + prev
-        else:
-            cur = np.empty(stride, dtype=np.uint8)
-            left = np.zeros(bpp, dtype=np.int32)
-            up_left = np.zeros(bpp, dtype=np.int32)
-            for i in range(0, stride, bpp):
-                j = min(i + bpp, stride)
-                n = j - i
-                up = prev[i:j].astype(np.int32)
-                if kind == 3:
-                    val = line[i:j].astype(np.int32) + ((left[:n] + up) >> 1)
-                else:
-                    p = left[:n] + up - up_left[:n]
-                    pa, pb, pc = np.abs(p - left[:n]), np.abs(p - up), np.abs(p - up_left[:n])
-                    pred = np.where((pa <= pb) & (pa <= pc), left[:n], np.where(pb <= pc, up, up_left[:n]))
-                    val = line[i:j].astype(np.int32) + pred
-                cur[i:j] = val & 0xFF
-                left = np.zeros(bpp, dtype=np.int32)
-                left[:n] = cur[i:j]
-                up_left = np.zeros(bpp, dtype=np.int32)
-                up_left[:n] = up
-        out[y] = cur
-        prev = cur
-    return out
+        return data
+    count, height, stride = data.shape
+    width = stride // bpp
+    # Pixels of all images side by side, with a zero row above and a zero column at the left.
+    grid = np.zeros((height + 1, width + 1, count, bpp), dtype=np.int16)
+    grid[1:, 1:] = data.reshape(count, height, width, bpp).transpose(1, 2, 0, 3)
+    flat = grid.reshape(-1, count, bpp)
+    by_row = kinds.T[..., None]
+    sub, up, average, paeth = ((by_row == kind).astype(np.int16) for kind in (1, 2, 3, 4))
+    for diagonal in range(height + width - 1):
+        first, last = max(0, diagonal - width + 1), min(height - 1, diagonal)
+        # The next pixel of a diagonal is one row down and one column back.
+        start = (first + 1) * (width + 1) + diagonal - first + 1
+        stop = start + (last - first) * width + 1
+        here = flat[start:stop:width]
+        left = flat[start - 1:stop - 1:width]
+        above = flat[start - width - 1:stop - width - 1:width]
+        corner = flat[start - width - 2:stop - width - 2:width]
+        to_left, to_above = np.abs(above - corner), np.abs(left - corner)
+        to_corner = np.abs(left + above - 2 * corner)
+        nearest = np.where(
+            (to_left <= to_above) & (to_left <= to_corner), left, np.where(to_above <= to_corner, above, corner)
+        )
+        y = slice(first, last + 1)
+        guess = sub[y] * left + up[y] * above + average[y] * ((left + above) >> 1) + paeth[y] * nearest
+        here[...] = (here + guess) & 0xFF
+    return grid[1:, 1:].transpose(2, 0, 1, 3).reshape(count, height, stride).astype(np.uint8)
 
 
 def _samples(lines: np.ndarray, width: int, depth: int, nsamp: int) -> np.ndarray:
@@ -126,14 +120,23 @@ def _to_rgb(samples: np.ndarray, ctype: int, depth: int, palette: np.ndarray | N
     return samples[..., :3]
 
 
-def decode_png(data: bytes) -> tuple[np.ndarray, int]:
-    """Decode PNG bytes to a (height, width, 3) uint8 RGB array and the source channel count."""
+class _Scan(NamedTuple):
+    """An inflated image: its header values and, for each pass, its place and filtered scanlines."""
+
+    width: int
+    height: int
+    depth: int
+    ctype: int
+    palette: np.ndarray | None
+    passes: list[tuple[tuple[int, int, int, int], int, np.ndarray]]
+
+
+def _inflate(data: bytes | None) -> _Scan:
     if data is None or not data.startswith(SIGNATURE):
         raise PngError("not a PNG")
     header = None
     palette = None
     idat = []
-    seen_end = False
     for ctype, body in _chunks(data):
         if header is None:
             if ctype != b"IHDR" or len(body) != 13:
@@ -145,31 +148,20 @@ def decode_png(data: bytes) -> tuple[np.ndarray, int]:
             palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
         elif ctype == b"IDAT":
             idat.append(body)
-        elif ctype == b"IEND":
-            seen_end = True
-    if header is None or not seen_end or not idat:
+    if header is None or not idat:
         raise PngError("incomplete image")
     width, height, depth, ctype, comp, filt, interlace = header
     if width == 0 or height == 0 or comp != 0 or filt != 0 or interlace not in (0, 1):
         raise PngError("bad header")
     if ctype not in _SAMPLES or depth not in _ALLOWED_DEPTHS[ctype]:
         raise PngError("unsupported format")
-    nsamp = _SAMPLES[ctype]
-    bits_pp = nsamp * depth
-    bpp = max(1, bits_pp // 8)
-
-    def size(w: int, h: int) -> int:
-        return h * (1 + (w * bits_pp + 7) // 8)
-
-    passes = [(0, 0, 1, 1)] if interlace == 0 else list(_ADAM7)
-    dims = []
-    expected = 0
-    for x0, y0, dx, dy in passes:
-        pw = (width - x0 + dx - 1) // dx if width > x0 else 0
-        ph = (height - y0 + dy - 1) // dy if height > y0 else 0
-        dims.append((pw, ph))
-        if pw and ph:
-            expected += size(pw, ph)
+    shapes = []
+    for place in _ADAM7 if interlace else ((0, 0, 1, 1),):
+        x0, y0, dx, dy = place
+        columns, lines = len(range(x0, width, dx)), len(range(y0, height, dy))
+        if columns and lines:
+            shapes.append((place, columns, lines, 1 + (columns * _SAMPLES[ctype] * depth + 7) // 8))
+    expected = sum(lines * length for _, _, lines, length in shapes)
     inflater = zlib.decompressobj()
     try:
         raw = inflater.decompress(b"".join(idat), expected + 1)
@@ -178,18 +170,60 @@ def decode_png(data: bytes) -> tuple[np.ndarray, int]:
     if len(raw) != expected or not inflater.eof:
         raise PngError("image data has the wrong size")
     buf = np.frombuffer(raw, dtype=np.uint8)
-    image = np.empty((height, width, 3), dtype=np.uint8)
-    pos = 0
-    for (x0, y0, dx, dy), (pw, ph) in zip(passes, dims):
-        if not (pw and ph):
+    passes, pos = [], 0
+    for place, columns, lines, length in shapes:
+        rows = buf[pos:pos + lines * length].reshape(lines, length)
+        if (rows[:, 0] > 4).any():
+            raise PngError("bad filter type")
+        passes.append((place, columns, rows))
+        pos += lines * length
+    return _Scan(width, height, depth, ctype, palette, passes)
+
+
+def decode_pngs(files: list[bytes | None]) -> list[tuple[np.ndarray, int] | PngError]:
+    """Decode many files; each gives its RGB array and source channel count, or the error that it raised.
+
+    Scanlines of equal shape are unfiltered together, up to ``TOGETHER_BYTES`` at a time.
+    """
+    results: list = []
+    alike: dict[tuple, list[tuple[int, int]]] = {}
+    for i, data in enumerate(files):
+        try:
+            scan = _inflate(data)
+        except PngError as error:
+            results.append(error)
+            continue
+        results.append(scan)
+        for j, (_, _, rows) in enumerate(scan.passes):
+            bpp = max(1, _SAMPLES[scan.ctype] * scan.depth // 8)
+            alike.setdefault((rows.shape, bpp, bool(rows[:, 0].any())), []).append((i, j))
+    lines = {}
+    for (shape, bpp, _), members in alike.items():
+        step = max(1, TOGETHER_BYTES // (shape[0] * shape[1]))
+        for start in range(0, len(members), step):
+            part = members[start:start + step]
+            restored = _unfilter(np.stack([results[i].passes[j][2] for i, j in part]), bpp)
+            lines.update(zip(part, restored))
+    for i, scan in enumerate(results):
+        if isinstance(scan, PngError):
             continue
-        n = size(pw, ph)
-        stride = (pw * bits_pp + 7) // 8
-        lines = _unfilter(buf[pos:pos + n], ph, stride, bpp)
-        pos += n
-        rgb = _to_rgb(_samples(lines, pw, depth, nsamp), ctype, depth, palette)
-        image[y0::dy, x0::dx] = rgb
-    return image, _CHANNELS[ctype]
+        image = np.empty((scan.height, scan.width, 3), dtype=np.uint8)
+        try:
+            for j, ((x0, y0, dx, dy), columns, _) in enumerate(scan.passes):
+                samples = _samples(lines.pop((i, j)), columns, scan.depth, _SAMPLES[scan.ctype])
+                image[y0::dy, x0::dx] = _to_rgb(samples, scan.ctype, scan.depth, scan.palette)
+            results[i] = image, _CHANNELS[scan.ctype]
+        except PngError as error:
+            results[i] = error
+    return results
+
+
+def decode_png(data: bytes | None) -> tuple[np.ndarray, int]:
+    """Decode PNG bytes to a (height, width, 3) uint8 RGB array and the source channel count."""
+    (result,) = decode_pngs([data])
+    if isinstance(result, PngError):
+        raise result
+    return result
 
 
 def encode_png(pixels: np.ndarray) -> bytes:

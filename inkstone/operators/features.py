@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from inkstone.operators import images
 from inkstone.operators.embeddings import Head, _softmax_top1
-from inkstone.operators.images import STATUS_OK, decode_one, spread
+from inkstone.operators.images import STATUS_OK, decode_many, spread
 from inkstone.session import ship_package
 
 GRID = (4, 8)
@@ -66,8 +66,7 @@ def backbone(tensors: np.ndarray, model_path: str | None = None) -> np.ndarray:
     return out.reshape(len(tensors), -1).astype(np.float64)
 
 
-def _tensor(content: bytes | None, size, preset: str):
-    res = decode_one(content)
+def _tensor(res: dict, size, preset: str):
     if res["status"] != STATUS_OK:
         return res["status"], None, None, None
     image = res["image"]
@@ -88,10 +87,10 @@ def extract_features(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            contents = batch.column(batch.schema.get_field_index("content")).to_pylist()
+            contents = batch.column(batch.schema.get_field_index("content"))
             for start in range(0, batch.num_rows, CHUNK):
-                part = contents[start:start + CHUNK]
-                decoded = [_tensor(c, size, preset) for c in part]
+                part = contents.slice(start, CHUNK).to_pylist()
+                decoded = [_tensor(res, size, preset) for res in decode_many(part)]
                 ok = [i for i, d in enumerate(decoded) if d[3] is not None]
                 feats = [None] * len(part)
                 if ok:
@@ -132,10 +131,10 @@ def predict_images(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, w, b = shipped.value
         for batch in batches:
-            contents = batch.column(batch.schema.get_field_index("content")).to_pylist()
+            contents = batch.column(batch.schema.get_field_index("content"))
             for start in range(0, batch.num_rows, CHUNK):
-                part = contents[start:start + CHUNK]
-                decoded = [_tensor(c, size, preset) for c in part]
+                part = contents.slice(start, CHUNK).to_pylist()
+                decoded = [_tensor(res, size, preset) for res in decode_many(part)]
                 ok = [i for i, d in enumerate(decoded) if d[3] is not None]
                 pred = [None] * len(part)
                 prob = [None] * len(part)

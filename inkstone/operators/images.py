@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from inkstone.functions import kernels
 from inkstone.functions.hashing import seeded_between, seeded_int, seeded_uniform
-from inkstone.functions.png import PngError, decode_png
+from inkstone.functions.png import PngError, decode_pngs
 from inkstone.session import ship_package
 
 # Rows per output Arrow batch for pixel and tensor columns.
@@ -76,11 +76,14 @@ def map_images(
     inputs: list[str],
     outputs: T.StructType,
     out_rows: int = OUTPUT_ROWS,
+    encoded: str | None = None,
 ) -> DataFrame:
     """Apply ``fn`` row by row inside Arrow batches.
 
     ``fn`` receives a dict of the ``inputs`` values and returns a dict with the
     ``outputs`` fields; ``keep`` columns pass through unchanged (zero-copy).
+    ``encoded`` names an input of image files: ``fn`` gets what ``decode_many``
+    returns for each instead of its bytes.
     """
     in_schema = df.select(*keep).schema
     out_schema = T.StructType(list(in_schema.fields) + list(outputs.fields))
@@ -90,12 +93,14 @@ def map_images(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = {n: batch.column(batch.schema.get_field_index(n)).to_pylist() for n in inputs}
-            n = batch.num_rows
-            for start in range(0, n, out_rows):
-                stop = min(start + out_rows, n)
+            for start in range(0, batch.num_rows, out_rows):
+                stop = min(start + out_rows, batch.num_rows)
+                columns = _passthrough(batch, inputs, slice(start, stop))
+                values = {name: column.to_pylist() for name, column in zip(inputs, columns)}
+                if encoded:
+                    values[encoded] = decode_many(values[encoded])
                 results = {name: [] for name in out_names}
-                for i in range(start, stop):
+                for i in range(stop - start):
                     res = fn({k: v[i] for k, v in values.items()})
                     for name in out_names:
                         results[name].append(res.get(name))
@@ -124,16 +129,19 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(slots * 2) if size < slots * SCAN_PARTITION_BYTES else df
 
 
-def decode_one(content: bytes | None) -> dict:
-    """Decode one member's bytes; status is 'empty', 'corrupt' or 'ok'."""
-    if content is None or len(content) == 0:
-        return {"status": STATUS_EMPTY}
-    try:
-        image, channels = decode_png(content)
-    except (PngError, ValueError, IndexError):
-        return {"status": STATUS_CORRUPT}
-    h, w, _ = image.shape
-    return {"status": STATUS_OK, "width": w, "height": h, "channels": channels, "image": image}
+def decode_many(contents: list[bytes | None]) -> list[dict]:
+    """Decode the bytes of members; each one's status is 'empty', 'corrupt' or 'ok'."""
+    found = []
+    for content, result in zip(contents, decode_pngs(contents)):
+        if not content:
+            found.append({"status": STATUS_EMPTY})
+        elif isinstance(result, PngError):
+            found.append({"status": STATUS_CORRUPT})
+        else:
+            image, channels = result
+            height, width, _ = image.shape
+            found.append({"status": STATUS_OK, "width": width, "height": height, "channels": channels, "image": image})
+    return found
 
 
 DECODE_FIELDS = [
@@ -165,7 +173,7 @@ def decode_images(
         fields.append(T.StructField("blank", T.BooleanType()))
 
     def fn(row: dict) -> dict:
-        res = decode_one(row[content])
+        res = row[content]
         image = res.pop("image", None)
         if image is not None:
             if pixels:
@@ -174,7 +182,7 @@ def decode_images(
                 res["blank"] = bool((image == 255).all())
         return res
 
-    return map_images(df, keep, fn, [content], T.StructType(fields))
+    return map_images(df, keep, fn, [content], T.StructType(fields), encoded=content)
 
 
 def _image(row: dict) -> np.ndarray:
