@@ -76,42 +76,45 @@ def class_counts(samples: DataFrame, label: str = "label") -> DataFrame:
     return samples.groupBy(label).agg(F.count("*").alias("n"))
 
 
-def train_quotas(counts: DataFrame, val_share: float = 0.2) -> DataFrame:
-    """Per-class training quota of an exact stratified split.
-
-    With N rows, validation gets ``ceil(val_share N)`` and training the other
-    ``k``. A class of ``n`` gets ``floor(n k / N)``; the ``k - sum`` leftover
-    rows go one each to the classes with the largest remainders ``n k mod N``,
-    preferring classes that keep a validation row, ties by label. Totals are
-    one aggregation; the order of the leftovers is a distributed rank over the
-    class table, so a very large label vocabulary is not ranked in one task.
+def proportional_quotas(counts: DataFrame, wanted: Column) -> DataFrame:
+    """Add ``quota``: how many of a class's ``n`` rows are taken when ``wanted`` of all rows are.
+
+    ``wanted`` is an expression of ``total_rows`` (N). With k rows wanted, a
+    class gets ``floor(n k / N)``; the rows then missing to k go one each to the
+    classes with the largest remainders ``n k mod N``, on ties first to classes
+    that keep a row back, then by label. Totals are one aggregation; the order
+    of the leftovers is a distributed rank over the class table, so a very large
+    label vocabulary is not ranked in one task.
     """
     totals = counts.agg(F.sum("n").alias("total_rows")).select(
-        "total_rows",
-        (
-            F.col("total_rows")
-            - F.ceil(F.col("total_rows").cast("decimal(38,0)") * F.lit(val_share).cast("decimal(10,4)"))
-        ).cast("long").alias("train_rows"),
-        F.lit(1).alias("_one"),
+        "total_rows", wanted.cast("long").alias("_wanted"), F.lit(1).alias("_one")
     )
-    with_k = counts.withColumn("_one", F.lit(1)).join(F.broadcast(totals), "_one")
-    prod = F.col("n").cast("decimal(38,0)") * F.col("train_rows").cast("decimal(38,0)")
-    with_base = with_k.withColumn(
-        "base", F.expr("CAST((CAST(n AS DECIMAL(38,0)) * train_rows) div total_rows AS BIGINT)")
-    ).withColumn("rem", F.pmod(prod, F.col("total_rows").cast("decimal(38,0)"))).withColumn(
+    shared = counts.withColumn("_one", F.lit(1)).join(F.broadcast(totals), "_one")
+    product = F.col("n").cast("decimal(38,0)") * F.col("_wanted").cast("decimal(38,0)")
+    with_base = shared.withColumn(
+        "base", F.expr("CAST((CAST(n AS DECIMAL(38,0)) * _wanted) div total_rows AS BIGINT)")
+    ).withColumn("rem", F.pmod(product, F.col("total_rows").cast("decimal(38,0)"))).withColumn(
         "_full", F.when(F.col("base") + 1 < F.col("n"), 0).otherwise(1)
     ).persist()
-    extra = with_base.agg((F.first("train_rows") - F.sum("base")).alias("_extra")).withColumn("_one", F.lit(1))
-    ranked = global_rank(with_base, [F.col("_full"), F.col("rem").desc(), F.col("label")])
+    extra = with_base.agg((F.first("_wanted") - F.sum("base")).alias("_extra")).withColumn("_one", F.lit(1))
+    ranked = global_rank(with_base, [F.col("rem").desc(), F.col("_full"), F.col("label")])
+    quota = F.col("base") + F.when(F.col("row_rank") <= F.col("_extra"), 1).otherwise(0)
     return ranked.join(F.broadcast(extra), "_one").select(
-        "label",
-        "n",
-        (F.col("base") + F.when(F.col("row_rank") <= F.col("_extra"), 1).otherwise(0)).cast("long").alias("train_quota"),
-        "total_rows",
-        "train_rows",
+        "label", "n", quota.cast("long").alias("quota"), "total_rows", F.col("_wanted").alias("wanted_rows")
     )
 
 
+def _share(rate: float) -> Column:
+    """``rate`` of all rows, exact for rates of up to four decimal places."""
+    return F.col("total_rows").cast("decimal(38,0)") * F.lit(rate).cast("decimal(10,4)")
+
+
+def train_quotas(counts: DataFrame, val_share: float = 0.2) -> DataFrame:
+    """Training rows of each class in an exact stratified split: validation gets ``ceil(val_share N)`` rows."""
+    quotas = proportional_quotas(counts, F.col("total_rows") - F.ceil(_share(val_share)))
+    return quotas.withColumnsRenamed({"quota": "train_quota", "wanted_rows": "train_rows"})
+
+
 def check_class_sizes(counts: DataFrame, small_classes: str) -> DataFrame:
     """Handle classes of fewer than 2 rows as ``small_classes`` says.
 
@@ -160,8 +163,8 @@ def stratified_split(
     # Cached: the size check below and the caller both use the split rows.
     result = out.withColumn("split", split).drop("pos", "group_rows", "train_quota").persist()
     sides = result.groupBy("split").agg(F.count("*").alias("rows"), F.countDistinct("label").alias("classes"))
-    classes = counts.count()
-    check_sides(sides.withColumn("classes", F.lit(classes)), "stratified split")
+    if small_classes != "keep":
+        check_sides(sides.withColumn("classes", F.lit(counts.count())), "stratified split")
     return result
 
 
@@ -193,6 +196,30 @@ def stratified_subsample(
     return kept
 
 
+def proportional_subsample(
+    split: DataFrame, rate: float, subsample_val: bool = True, key: str = "file_name", seed: int = SEED
+) -> DataFrame:
+    """Keep exactly ``floor(rate * n)`` of the ``n`` rows of each side, in proportion to the classes.
+
+    Validation stays whole unless ``subsample_val``. A class may lose all its rows.
+    """
+    if not 0 < rate <= 1:
+        raise ValueError("rate must be in (0, 1]")
+    if rate == 1:
+        return split
+    split = split.persist()
+    parts = []
+    for side in ("train", "val"):
+        rows = split.filter(F.col("split") == side)
+        if side == "train" or subsample_val:
+            quotas = proportional_quotas(class_counts(rows), F.floor(_share(rate))).select("label", "quota")
+            ranked = positions(rows, ["label"], seeded_uniform(seed, "subsample", F.col(key)), key)
+            kept = ranked.join(_maybe_broadcast(quotas), "label").filter(F.col("pos") <= F.col("quota"))
+            rows = kept.select(*split.columns)
+        parts.append(rows)
+    return parts[0].unionByName(parts[1])
+
+
 def random_split_exact(samples: DataFrame, key: str = "file_name", seed: int = SEED, train_share: float = 0.8) -> DataFrame:
     """Exactly ``floor(train_share N)`` 'train' rows by a seeded global order."""
     ranked = positions(samples, [], seeded_uniform(seed, "random_split", F.col(key)), key)

@@ -285,5 +285,8 @@ def test_stratified_split_keeps_single_sample_classes(spark, sf001):
         assert t in (base, base + 1)
     with pytest.raises(ValueError):
         splits.stratified_split(spark, sf001, small_classes="error").count()
-    same = splits.stratified_subsample(spark, sf001)
-    assert sorted(same.collect()) == sorted(splits.stratified_split(spark, sf001).collect())
+    same = splits.stratified_subsample(spark, sf001, rate=1)
+    assert sorted(same.collect()) == sorted(split)
+    tenth = splits.stratified_subsample(spark, sf001).collect()
+    assert set(tenth) <= set(split)
+    assert sum(r.split == "train" for r in tenth) == k // 10 and sum(r.split == "val" for r in tenth) == val // 10

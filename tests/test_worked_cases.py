@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import struct
+import zlib
 
 import numpy as np
 import pytest
@@ -12,10 +14,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from inkstone.functions import kernels
-from inkstone.functions.png import decode_png, encode_png
+from inkstone.functions.png import SIGNATURE, PngError, decode_png, decode_pngs, encode_png
 from inkstone.operators import embeddings as emb
 from inkstone.operators import evaluation, history, labels, sampling, studies
-from inkstone.operators.images import decode_one
+from inkstone.operators.images import decode_many
 from inkstone.operators.training import Params, sample_search_space
 from inkstone.sources.json_io import DEFAULT_DROPOUT_RATE, parse_label_maps, resolve_run_params
 
@@ -71,9 +73,8 @@ def test_decode_rgba_grey_and_corrupt():
     grey = encode_png(np.array([[128]], dtype=np.uint8))
     image, channels = decode_png(grey)
     assert channels == 1 and image.tolist() == [[[128, 128, 128]]]
-    assert decode_one(b"xx")["status"] == "corrupt"
-    assert decode_one(b"")["status"] == "empty"
-    assert decode_one(rgba[:-5])["status"] == "corrupt"
+    found = decode_many([b"xx", b"", None, rgba[:-5], rgba])
+    assert [f["status"] for f in found] == ["corrupt", "empty", "empty", "corrupt", "ok"]
 
 
 def test_pixel_kernels():
@@ -123,9 +124,20 @@ def test_stratified_split_quotas(spark):
     assert got[("a", "train")] == 3 and got[("b", "train")] == 2 and got[("c", "train")] == 1
     with pytest.raises(ValueError):
         sampling.stratified_subsample(out, 0.5)
+    half = sampling.proportional_subsample(out, 0.5).groupBy("label", "split").count().collect()
+    assert {r.label: r["count"] for r in half if r.split == "train"} == {"a": 3, "b": 2, "c": 1}
+    assert [r["count"] for r in half if r.split == "val"] == [1]
+    whole = sampling.proportional_subsample(out, 0.5, subsample_val=False)
+    assert whole.filter("split = 'val'").count() == 3
     single = spark.createDataFrame([("x1", "x"), ("y1", "y"), ("y2", "y")], "file_name string, label string")
     with pytest.raises(ValueError):
         sampling.stratified_split(single)
+    # Of 10 rows 8 are for training: the remainders are 0.8 for each single row and 0.4 for the class of 8.
+    rows = [("x", "x"), ("y", "y")] + [(f"z{i}", "z") for i in range(8)]
+    kept = sampling.stratified_split(spark.createDataFrame(rows, "file_name string, label string"), small_classes="keep")
+    assert {r.label: r["count"] for r in kept.filter("split = 'train'").groupBy("label").count().collect()} == {
+        "x": 1, "y": 1, "z": 6
+    }
 
 
 def test_positions_do_not_depend_on_bucket_size(spark):
@@ -309,6 +321,45 @@ def test_png_round_trip(width, height, channels, seed):
     assert (image == expected).all()
 
 
+def _filtered_png(pixels, kinds):
+    """The image with scanline ``y`` filtered by ``kinds[y]``, pixel by pixel from the format's definition."""
+    height, width, channels = pixels.shape
+
+    def at(y, x, c):
+        return int(pixels[y, x, c]) if y >= 0 and x >= 0 else 0
+
+    lines = bytearray()
+    for y in range(height):
+        lines.append(kinds[y])
+        for x in range(width):
+            for c in range(channels):
+                left, above, corner = at(y, x - 1, c), at(y - 1, x, c), at(y - 1, x - 1, c)
+                estimate = left + above - corner
+                nearest = min((left, above, corner), key=lambda v: abs(estimate - v))
+                guess = (0, left, above, (left + above) // 2, nearest)[kinds[y]]
+                lines.append((at(y, x, c) - guess) % 256)
+
+    def chunk(kind, body):
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+
+    header = struct.pack(">IIBBBBB", width, height, 8, {1: 0, 3: 2, 4: 6}[channels], 0, 0, 0)
+    return SIGNATURE + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(bytes(lines))) + chunk(b"IEND", b"")
+
+
+def test_filtered_pngs_decode_together():
+    rng = np.random.RandomState(7)
+    shapes = [(6, 9, 3)] * 4 + [(9, 6, 4), (1, 7, 3), (7, 1, 3), (5, 5, 1), (1, 1, 3)]
+    images = [rng.randint(0, 256, shape).astype(np.uint8) for shape in shapes]
+    files = [_filtered_png(image, rng.randint(0, 5, image.shape[0])) for image in images]
+    got = decode_pngs([files[0], b"no image", *files[1:]])
+    assert isinstance(got.pop(1), PngError)
+    for image, (decoded, channels) in zip(images, got):
+        assert channels == image.shape[2]
+        assert (decoded == (np.repeat(image, 3, axis=2) if channels == 1 else image[..., :3])).all()
+    with pytest.raises(PngError):
+        decode_png(_filtered_png(images[0], [0] * 6).replace(b"IDAT", b"IDAX"))
+
+
 def test_global_rank_matches_sorted_order(spark):
     rows = [(f"k{i % 37}", i) for i in range(500)]
     df = spark.createDataFrame(rows, "key string, v long")
