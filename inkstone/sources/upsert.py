@@ -1,34 +1,62 @@
 """A keyed Parquet table with idempotent upserts (merge by key).
 
 Rows are spread over ``key_bucket = pmod(xxhash64(keys), buckets)`` partitions.
-A merge reads only the buckets its updates touch (partition pruning), combines
-them with the updates, materialises the result with a reliable checkpoint and
-overwrites just those partitions (dynamic partition overwrite). Re-applying the
-same updates gives the same table, so a replayed batch or a rerun is harmless.
+A merge reads only the buckets its updates touch (partition pruning) and combines
+them with the updates. Re-applying the same updates gives the same table, so a
+replayed batch or a rerun is harmless.
+
+A job killed at any point leaves a table that the next one completes. The merged
+buckets are first stored whole in a folder of their own under ``merges`` and then
+replace those of ``rows`` (dynamic partition overwrite). Whoever reads or merges
+next repeats the replacement unless it was marked as done.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkstone.session import claim_dir, mark_dir, shared_dir
+from inkstone.session import claim_dir, hadoop_path, shared_dir
 
 BUCKET = "key_bucket"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))
+ROWS, MERGES, APPLIED = "rows", "merges", "_APPLIED"
+
+
+def _exists(spark: SparkSession, *parts: str) -> bool:
+    fs, path, _ = hadoop_path(spark, os.path.join(*parts))
+    return fs.exists(path)
+
+
+def _replace_buckets(spark: SparkSession, path: str, merge: str) -> None:
+    """Put the stored buckets of ``merge`` in the place of the table's and mark the merge as done."""
+    (
+        spark.read.parquet(merge)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(os.path.join(path, ROWS))
+    )
+    fs, mark, _ = hadoop_path(spark, os.path.join(merge, APPLIED))
+    fs.create(mark, True).close()
+
+
+def _complete(spark: SparkSession, path: str) -> None:
+    """Repeat the replacement that a killed job had stored but not marked as done."""
+    fs, merges, _ = hadoop_path(spark, os.path.join(path, MERGES))
+    for status in fs.listStatus(merges) if fs.exists(merges) else ():
+        merge = status.getPath().toString()
+        if _exists(spark, merge, "_SUCCESS") and not _exists(spark, merge, APPLIED):
+            _replace_buckets(spark, path, merge)
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+    _complete(spark, path)
+    return spark.read.parquet(os.path.join(path, ROWS)).drop(BUCKET)
 
 
 def upsert(
@@ -54,7 +82,9 @@ def upsert(
     """
     shared_dir(spark)
     claim_dir(spark, path)
-    first = not _exists(spark, path)
+    _complete(spark, path)
+    rows = os.path.join(path, ROWS)
+    first = not _exists(spark, rows, "_SUCCESS")
     if first:
         if buckets is None:
             buckets = max(MIN_BUCKETS, min(MAX_BUCKETS, -(-updates.count() // ROWS_PER_BUCKET)))
@@ -66,12 +96,11 @@ def upsert(
         merged = _reduce(updates, keys, order_by, combine, cols)
         if combine is not None:
             merged = merged.withColumn(BUCKET, _bucket(keys, buckets)).select(*cols)
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-        mark_dir(spark, path)
         _store_buckets(spark, path, buckets)
+        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(rows)
         return read_keyed(spark, path)
     touched = updates.select(BUCKET).distinct()
-    current = spark.read.parquet(path).join(F.broadcast(touched), BUCKET, "left_semi").select(*cols)
+    current = spark.read.parquet(rows).join(F.broadcast(touched), BUCKET, "left_semi").select(*cols)
     if order_by is None and combine is None:
         kept = current.join(updates.select(*keys).distinct(), keys, "left_anti")
         merged = kept.unionByName(updates.select(*cols))
@@ -79,13 +108,11 @@ def upsert(
         merged = _reduce(current.unionByName(updates.select(*cols)), keys, order_by, combine, cols)
     if combine is not None:
         merged = merged.withColumn(BUCKET, _bucket(keys, buckets)).select(*cols)
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    merge = os.path.join(path, MERGES, uuid.uuid4().hex)
+    merged.write.parquet(merge)
+    _replace_buckets(spark, path, merge)
+    fs, stored, _ = hadoop_path(spark, merge)
+    fs.delete(stored, True)
     return read_keyed(spark, path)
 
 
