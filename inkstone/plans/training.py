@@ -227,7 +227,7 @@ def train_classifier_head(
     under the shared checkpoint dir, so a rerun resumes instead of starting over.
     """
     params = params or Params()
-    out = out_dir or job_dir(spark, "train_head", key=f"{root}:{json.dumps(params.as_dict(), sort_keys=True)}:{epochs}")
+    out = out_dir or job_dir(spark, "train_head", key=f"{root}:{json.dumps(params.as_dict(), sort_keys=True)}:{epochs}:{seed}")
     train, val, classes, names = training_data(spark, root, seed)
     _, best, _, _ = fit(spark, train, val, classes, params, epochs, out, seed)
     export_model(spark, best, names, params, out)
