@@ -40,6 +40,10 @@ MEMBER_SCHEMA = T.StructType(
 )
 
 
+#: Archive bytes whose members share a partition.
+PARTITION_BYTES = 128 << 20
+
+
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """``(path, archive, modificationTime, length, content)`` of the folder's ``*.zip`` files.
 
@@ -91,19 +95,22 @@ def scan_archives(spark: SparkSession, folder: str, partitions: int | None = Non
     """One row per archive member, as a zip listing yields it (directories included).
 
     ``file_id`` is a 63-bit hash of (archive, member), stable across reruns.
-    Members are repartitioned over ``partitions`` (default: the session's
-    parallelism) because one archive is expanded by one task.
+    Members are repartitioned because one archive is expanded by one task: over
+    ``partitions``, by default one for every ``PARTITION_BYTES`` of the archives
+    and at least one for each task slot.
     """
     from inkstone.session import ship_package
 
     ship_package(spark)
-    archives = list_archives(spark, folder).select("archive", "content")
-    members = archives.mapInArrow(_expand, MEMBER_SCHEMA)
+    archives = list_archives(spark, folder)
+    members = archives.select("archive", "content").mapInArrow(_expand, MEMBER_SCHEMA)
     members = members.withColumn(
         "file_id", F.abs(F.xxhash64(F.col("archive"), F.col("member"))) % F.lit((1 << 62))
     )
-    n = partitions or spark.sparkContext.defaultParallelism
-    return members.repartition(n, "file_id")
+    if partitions is None:
+        size = archives.agg(F.sum("length")).first()[0]
+        partitions = max(spark.sparkContext.defaultParallelism, -(-size // PARTITION_BYTES))
+    return members.repartition(partitions, "file_id")
 
 
 def scan_image_folder(spark: SparkSession, root: str) -> DataFrame:
