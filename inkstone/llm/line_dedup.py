@@ -11,8 +11,8 @@ similar without further comparison.
 
 Similar lines form classes, also by way of others. The first line of a class by
 ``doc_id`` and place stays; the others go, in the same document or another.
-Lines of fewer than ``LEAST_CHARS`` characters, without white space at their ends, always
-stay. A null text stays null. Rows without an id keep their lines; rows with an
+White space at the ends of a line doesn't count. Lines of fewer than ``LEAST_CHARS``
+characters are similar only when equal, and empty lines always stay. A null text stays null. Rows without an id keep their lines; rows with an
 equal id are one document for the order of lines, and lose the same places.
 """
 
@@ -30,6 +30,7 @@ from inkstone.llm.components import components
 from inkstone.llm.corpus import documents, map_batches, slices, stored
 from inkstone.session import ship_package
 
+#: Shorter lines are not compared for edits, as one character can be all that tells them apart.
 LEAST_CHARS = 20
 #: Lines sharing a segment that are compared in pairs; larger groups are told apart by longer segments.
 COMPARED = 16
@@ -79,16 +80,16 @@ def within_edits(a: str, b: str, edits: int = 1) -> bool:
 
 
 def line_places(texts: DataFrame) -> DataFrame:
-    """Each line that can go: ``line`` (hash), its segments' keys, ``doc_id`` and ``place``."""
-    names = ["line", *_KEYS, "doc_id", "place"]
+    """Each line that can go: ``line`` (hash), its segments' keys (null for a short line), ``doc_id`` and ``place``."""
+    names, short = ["line", *_KEYS, "doc_id", "place"], (None,) * len(_KEYS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = [
-                (_hash(line), *segment_keys(line), doc, place)
+                (_hash(line), *(segment_keys(line) if len(line) >= LEAST_CHARS else short), doc, place)
                 for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
                 for place, line in enumerate(map(str.strip, (text or "").split("\n")))
-                if len(line) >= LEAST_CHARS
+                if line
             ]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
@@ -163,7 +164,7 @@ def repeated_places(texts: DataFrame) -> DataFrame:
     every = line_places(texts)
     lines = stored(every.groupBy("line", *_KEYS).agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")))
     keys = F.array(*(F.struct(F.col(k).alias("key"), F.lit(k.startswith("own")).alias("own"), F.lit(k.endswith("start")).alias("at_start")) for k in _KEYS))
-    keyed = lines.select("line", F.inline(keys))
+    keyed = lines.where(F.col(_KEYS[0]).isNotNull()).select("line", F.inline(keys))
     groups = keyed.groupBy("key").agg(F.count("*").alias("size"), F.max("own").alias("any_own")).where("size > 1 AND any_own").drop("any_own")
     members = stored(keyed.join(groups, "key"))
     said = stored(line_texts(texts, members))

@@ -34,12 +34,12 @@ def one_edit(a: str, b: str) -> bool:
 
 
 def plain(texts: dict[int, str | None]) -> dict[int, str | None]:
-    places = [(doc, i, x.strip()) for doc in sorted(texts) for i, x in enumerate((texts[doc] or "").split("\n")) if len(x.strip()) >= LEAST_CHARS]
+    places = [(doc, i, x.strip()) for doc in sorted(texts) for i, x in enumerate((texts[doc] or "").split("\n")) if x.strip()]
     distinct = list(dict.fromkeys(x for *_, x in places))
     group = {x: x for x in distinct}
     for i, x in enumerate(distinct):
         for y in distinct[i + 1 :]:
-            if abs(len(x) - len(y)) < 2 and group[x] != group[y] and one_edit(x, y):
+            if min(len(x), len(y)) >= LEAST_CHARS and abs(len(x) - len(y)) < 2 and group[x] != group[y] and one_edit(x, y):
                 old = group[y]
                 group = {k: group[x] if g == old else g for k, g in group.items()}
     seen, gone = set(), set()
@@ -84,3 +84,9 @@ def test_a_crowd_that_differs_in_one_place(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     left = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
     assert left == {0: texts[0], 1: texts[1]}
+
+
+def test_short_lines_go_when_equal(spark):
+    docs = spark.createDataFrame([(1, "Menu\n\nfirst\n\nMenu"), (2, " Menu \nMenus\n\nsecond")], "doc_id long, text string")
+    left = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert left == {1: "Menu\n\nfirst\n", 2: "Menus\n\nsecond"}
