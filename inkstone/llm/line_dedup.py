@@ -1,13 +1,20 @@
-"""Lines that repeat across a corpus, up to one edit: only the first of each class stays.
+"""Lines that repeat across a corpus, up to a few edits: only the first of each class stays.
 
-An edit join over distinct lines: with one edit allowed, a line is split into two
-segments, and one of them must occur whole in any similar line, at its start or
-its end. Segments are looked up by the length of the line they belong to. Lines
-that share one are compared by a banded bit-parallel edit distance. Where very
-many lines share a segment, comparing all pairs would grow with their square;
-there, the other segment is halved again and again until few lines agree on all
-that lies outside a part of it. Lines that agree on all but one character are
-similar without further comparison.
+An edit join over distinct lines. Two lines are similar if one edit leads from one to
+the other, or one for every ``CHARS_PER_EDIT`` characters of the shorter line.
+
+With one edit allowed, a line is split into two segments, and one of them must occur
+whole in any similar line, at its start or its end. Segments are looked up by the length
+of the line they belong to. Where very many lines share a segment, comparing all pairs
+would grow with their square; there, the other segment is halved again and again until
+few lines agree on all that lies outside a part of it. Lines that agree on all but one
+character are similar without further comparison.
+
+With more edits allowed, similar lines still share a run of ``SHARED_RUN`` characters or
+more, anywhere in them. Each line is looked up by the smallest hash of every window of that
+length (Schleimer et al., 2003, "Winnowing"), so two lines with such a run always meet, and
+keys grow with the length of a line alone. Only lines of about the same length are brought
+together, so a passage that lines of all lengths quote makes few pairs. Where many still meet, a task compares them and leaves out pairs that are linked already.
 
 Similar lines form classes, also by way of others. The first line of a class by
 ``doc_id`` and place stays; the others go, in the same document or another.
@@ -20,10 +27,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkstone.llm.components import components
@@ -34,6 +42,19 @@ from inkstone.session import ship_package
 LEAST_CHARS = 20
 #: Lines sharing a segment that are compared in pairs; larger groups are told apart by longer segments.
 COMPARED = 16
+#: Similar lines may differ by one edit for this many characters.
+CHARS_PER_EDIT = 50
+#: Lines from this length on may differ by more than one edit.
+LONG = 2 * CHARS_PER_EDIT
+#: Characters in a row that similar long lines share at least: 2 edits leave 98 of 100 in 3 runs, and longer lines keep longer runs.
+SHARED_RUN = 33
+#: Characters that are hashed together within a run.
+GRAM = 16
+#: Long lines sharing a key that are paired by a join; more are compared inside tasks, which hold up to two chunks of them.
+PAIRED = 256
+CHUNK = 4096
+#: Characters whose keys are computed at once.
+CHARS_AT_ONCE = 1 << 20
 
 _KEYS = ("own_start", "own_end", "shorter_start", "shorter_end")
 
@@ -42,51 +63,84 @@ def _hash(*parts) -> int:
     return xxhash.xxh3_64_intdigest("\0".join(map(str, parts)).encode("utf-8")) - (1 << 63)
 
 
-def segment_keys(line: str) -> tuple[int, int, int, int]:
-    """Keys of a line's own two segments, and of those that a line one character shorter would have in it."""
+def allowed_edits(length: int) -> int:
+    """Edits by which a line may differ from a similar one that isn't shorter."""
+    return max(1, length // CHARS_PER_EDIT)
+
+
+def segment_keys(line: str) -> tuple[int | None, ...]:
+    """Keys of a line's own two segments, and of those that a line one character shorter would have in it.
+
+    Null for lengths that are compared otherwise.
+    """
     n = len(line)
     half, less = n // 2, (n - 1) // 2
-    return _hash(n, "start", line[:half]), _hash(n, "end", line[half:]), _hash(n - 1, "start", line[:less]), _hash(n - 1, "end", line[n - (n - 1 - less) :])
+    own = (_hash(n, "start", line[:half]), _hash(n, "end", line[half:])) if LEAST_CHARS <= n < LONG else (None, None)
+    shorter = (_hash(n - 1, "start", line[:less]), _hash(n - 1, "end", line[n - (n - 1 - less) :])) if LEAST_CHARS < n <= LONG else (None, None)
+    return *own, *shorter
+
+
+def run_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of long lines, and for each key the number of its line. Lines that share ``SHARED_RUN`` characters in a row share a key."""
+    lengths = np.array([len(x) for x in lines])
+    codes = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4").astype(np.uint64)
+    hashes = np.zeros(len(codes) - GRAM + 1, np.uint64)
+    for i in range(GRAM):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + codes[i : i + len(hashes)]
+    hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9)
+    hashes ^= hashes >> np.uint64(29)
+    window, span = SHARED_RUN - GRAM + 1, 1
+    while span < window:
+        step = min(span, window - span)
+        hashes, span = np.minimum(hashes[:-step], hashes[step:]), span + step
+    number = np.repeat(np.arange(len(lines)), lengths)[: len(hashes)]
+    inside = np.arange(len(hashes)) + SHARED_RUN <= np.cumsum(lengths)[number]
+    keys, number = hashes[inside].view(np.int64), number[inside]
+    new = np.r_[True, (keys[1:] != keys[:-1]) | (number[1:] != number[:-1])]
+    return keys[new], number[new]
+
+
+def _agree(a: str, i: int, b: str, j: int) -> int:
+    """How many characters are the same in ``a`` from ``i`` on and in ``b`` from ``j`` on."""
+    most = min(len(a) - i, len(b) - j)
+    if most <= 0 or a[i] != b[j]:
+        return 0
+    n, step = 1, 8
+    while n + step <= most and a[i + n : i + n + step] == b[j + n : j + n + step]:
+        n, step = n + step, step * 2
+    while step := step // 2:
+        if n + step <= most and a[i + n : i + n + step] == b[j + n : j + n + step]:
+            n += step
+    return n
 
 
 def within_edits(a: str, b: str, edits: int = 1) -> bool:
-    """Whether the edit distance is at most ``edits``: one machine word holds a column's band of differences."""
-    start = 0
-    while start < min(len(a), len(b)) and a[start] == b[start]:
-        start += 1
-    end = 0
-    while end < min(len(a), len(b)) - start and a[-1 - end] == b[-1 - end]:
-        end += 1
-    a, b = a[start : len(a) - end], b[start : len(b) - end]
-    if abs(len(a) - len(b)) > edits or min(len(a), len(b)) > 0 and max(len(a), len(b)) > 64 * edits:
-        return False
-    if not a or not b:
-        return True
-    places: dict[str, int] = {}
-    for i, c in enumerate(a):
-        places[c] = places.get(c, 0) | 1 << i
-    full, last = (1 << len(a)) - 1, 1 << len(a) - 1
-    up, down, distance = full, 0, len(a)
-    for j, c in enumerate(b):
-        same = places.get(c, 0)
-        level = ((same & up) + up ^ up) | same | down
-        more, less = down | ~(level | up) & full, up & level
-        distance += bool(more & last) - bool(less & last)
-        if distance - (len(b) - 1 - j) > edits:
-            return False
-        more, less = more << 1 | 1, less << 1
-        up, down = (less | ~(level | more)) & full, more & level & full
-    return distance <= edits
+    """Whether the edit distance is at most ``edits``.
+
+    For each number of edits, ``reach`` has how far into ``a`` they lead at most, by how
+    much farther that is in ``b`` (Landau and Vishkin, 1989).
+    """
+    gap = len(b) - len(a)
+    reach: dict[int, int] = {}
+    for spent in range(edits + 1):
+        last, reach = reach, {}
+        for ahead in range(max(-spent, gap - edits + spent), min(spent, gap + edits - spent) + 1):
+            i = max(last.get(ahead, -1) + 1, last.get(ahead - 1, 0), last.get(ahead + 1, -1) + 1)
+            i = min(i, len(a), len(b) - ahead)
+            reach[ahead] = i = i + _agree(a, i, b, i + ahead)
+            if ahead == gap and i == len(a):
+                return True
+    return False
 
 
 def line_places(texts: DataFrame) -> DataFrame:
-    """Each line that can go: ``line`` (hash), its segments' keys (null for a short line), ``doc_id`` and ``place``."""
-    names, short = ["line", *_KEYS, "doc_id", "place"], (None,) * len(_KEYS)
+    """Each line that can go: ``line`` (hash), its segments' keys, ``doc_id`` and ``place``."""
+    names = ["line", *_KEYS, "doc_id", "place"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = [
-                (_hash(line), *(segment_keys(line) if len(line) >= LEAST_CHARS else short), doc, place)
+                (_hash(line), *segment_keys(line), doc, place)
                 for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
                 for place, line in enumerate(map(str.strip, (text or "").split("\n")))
                 if line
@@ -97,6 +151,25 @@ def line_places(texts: DataFrame) -> DataFrame:
     return map_batches(texts.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text"), run, ", ".join(f"{n} long" for n in names))
 
 
+def long_line_keys(texts: DataFrame) -> DataFrame:
+    """``key``, ``line`` and its length ``n`` for all long lines that share a key with another line."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            lines = list({x for text in batch.column(0).to_pylist() for x in map(str.strip, (text or "").split("\n")) if len(x) >= LONG})
+            piece = np.cumsum([len(x) for x in lines]) // CHARS_AT_ONCE
+            for at in np.unique(piece):
+                some = [lines[i] for i in np.flatnonzero(piece == at)]
+                keys, number = run_keys(some)
+                hashes, lengths = np.array([_hash(x) for x in some]), np.array([len(x) for x in some], np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(hashes[number]), pa.array(lengths[number])], ["key", "line", "n"])
+
+    every = map_batches(texts.where("doc_id IS NOT NULL").select("text"), run, "key long, line long, n int")
+    same = Window.partitionBy("key")
+    met = every.select("*", F.min("line").over(same).alias("least"), F.max("line").over(same).alias("most")).where("least <> most")
+    return met.select("key", "line", "n").distinct()
+
+
 def line_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """``line`` and its ``said`` for the wanted hashes."""
 
@@ -110,17 +183,47 @@ def line_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def compared(pairs: DataFrame, said: DataFrame) -> DataFrame:
-    """The pairs (a, b) of lines within one edit."""
+    """The pairs (a, b) of similar lines."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = [within_edits(x, y) for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            near = [within_edits(x, y, allowed_edits(min(len(x), len(y)))) for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     side = lambda c: said.select(F.col("line").alias(c), F.col("said").alias(f"said_{c}"))
     return map_batches(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "said_a", "said_b"), run, "a long, b long")
 
 
+def _links_within(lines: pd.DataFrame) -> pd.DataFrame:
+    """Links (a, b) that connect all similar lines among ``line`` and ``said``."""
+    lines = lines.drop_duplicates("line")
+    lines = lines.iloc[np.argsort(lines["said"].str.len(), kind="stable")]
+    names, said = lines["line"].to_numpy(), lines["said"].tolist()
+    lengths = np.array([len(x) for x in said])
+    # An edit changes the counts of characters by two at most.
+    counts = np.stack([np.bincount(np.frombuffer(x.encode("utf-32-le"), "<u4") & 31, minlength=32) for x in said])
+    group, found = np.arange(len(said)), []
+    for i, line in enumerate(said):
+        edits = allowed_edits(len(line))
+        stop = np.searchsorted(lengths, len(line) + edits, "right")
+        others = i + 1 + np.flatnonzero(group[i + 1 : stop] != group[i])
+        for j in others[np.abs(counts[others] - counts[i]).sum(axis=1) <= 2 * edits]:
+            if group[j] != group[i] and within_edits(line, said[j], edits):
+                group[group == group[j]] = group[i]
+                found.append((names[i], names[j]))
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+
+def links_among_many(members: DataFrame, said: DataFrame) -> DataFrame:
+    """Links (a, b) between similar lines with an equal ``key``, which ``size`` lines have: every two chunks of them meet in a task."""
+    chunks = F.ceil(F.col("size") / CHUNK)
+    chunked = members.select("key", "line", chunks.alias("chunks"), F.pmod(F.xxhash64("line"), chunks).alias("chunk"))
+    others = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
+    met = chunked.select("*", F.explode(others).alias("other")).where("chunk <> other OR chunks = 1")
+    met = met.select("key", "line", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"))
+    return met.join(said, "line").groupBy("key", "low", "high").applyInPandas(_links_within, "a long, b long")
+
+
 def crowded_links(windows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b) to compare, and links that need no comparison, among lines that share a segment with many.
 
@@ -159,22 +262,46 @@ def pairs_of(members: DataFrame) -> DataFrame:
     return few.join(other, "key").where("line < b AND (own OR other_own)").select(F.col("line").alias("a"), "b")
 
 
+def by_length(members: DataFrame) -> DataFrame:
+    """``members`` with keys that hold for a range of lengths only, and the ``size`` of each key.
+
+    Lines that are similar by length are in one range or in two that follow each other, so
+    each line has the key of its ``own`` range and of the next one.
+    """
+    span = F.floor(F.log("n") / F.log(F.lit(1 + 1.5 / CHARS_PER_EDIT)))
+    ranges = F.array(F.struct(span.alias("range"), F.lit(True).alias("own")), F.struct((span + 1).alias("range"), F.lit(False).alias("own")))
+    ranged = members.select("key", "line", "n", F.inline(ranges)).withColumn("key", F.xxhash64("key", "range"))
+    same = Window.partitionBy("key")
+    return ranged.select("key", "own", "line", "n", F.count("*").over(same).alias("size"), F.max("own").over(same).alias("any_own")).where("size > 1 AND any_own")
+
+
+def long_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of long lines with an equal ``key`` whose lengths differ by no more than the edits allowed."""
+    few = members.select("key", "own", "line", "n")
+    other = few.select("key", F.col("own").alias("other_own"), F.col("line").alias("b"), F.col("n").alias("other_n"))
+    near = F.abs(F.col("n") - F.col("other_n")) <= F.floor(F.least("n", "other_n") / CHARS_PER_EDIT)
+    return few.join(other, "key").where("line < b AND (own OR other_own)").where(near).select(F.col("line").alias("a"), "b")
+
+
 def repeated_places(texts: DataFrame) -> DataFrame:
     """``doc_id`` and ``places``, the numbers of its lines that aren't the first of their class."""
-    every = line_places(texts)
+    every = stored(line_places(texts))
     lines = stored(every.groupBy("line", *_KEYS).agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")))
     keys = F.array(*(F.struct(F.col(k).alias("key"), F.lit(k.startswith("own")).alias("own"), F.lit(k.endswith("start")).alias("at_start")) for k in _KEYS))
-    keyed = lines.where(F.col(_KEYS[0]).isNotNull()).select("line", F.inline(keys))
+    keyed = lines.select("line", F.inline(keys)).where("key IS NOT NULL")
     groups = keyed.groupBy("key").agg(F.count("*").alias("size"), F.max("own").alias("any_own")).where("size > 1 AND any_own").drop("any_own")
     members = stored(keyed.join(groups, "key"))
-    said = stored(line_texts(texts, members))
+    long = stored(by_length(long_line_keys(texts)))
+    crowd = long.where(F.col("size") > PAIRED)
+    pairs = stored(pairs_of(members.where(F.col("size") <= COMPARED)).union(long_pairs(long.where(F.col("size") <= PAIRED))).distinct())
+    many = members.where(F.col("size") > COMPARED)
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).union(many.select("line")).union(crowd.select("line"))
+    said = stored(line_texts(texts, wanted))
     length = F.length("said") - F.when(F.col("own"), 0).otherwise(1)
     half = F.floor(length / 2).cast("int")
     start, stop = F.when(F.col("at_start"), half).otherwise(0), F.when(F.col("at_start"), length).otherwise(half)
-    many = members.where(F.col("size") > COMPARED).join(said, "line")
-    pairs, links = crowded_links(stored(many.select("line", "said", "own", start.alias("start"), stop.alias("stop"))))
-    pairs = pairs_of(members.where(F.col("size") <= COMPARED)).union(pairs).distinct()
-    links = compared(pairs, said).union(links)
+    closer, links = crowded_links(stored(many.join(said, "line").select("line", "said", "own", start.alias("start"), stop.alias("stop"))))
+    links = compared(pairs.union(closer).distinct(), said).union(links).union(links_among_many(crowd, said))
     classes = components(links)
     named = lines.join(classes, F.col("line") == F.col("node"), "left").select("line", "first", "n", F.coalesce("component", "line").alias("class"))
     firsts = named.groupBy("class").agg(F.min("first").alias("stays"), F.sum("n").alias("total")).where("total > 1")

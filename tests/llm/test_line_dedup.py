@@ -8,7 +8,7 @@ import random
 from hypothesis import given
 from hypothesis import strategies as st
 
-from inkstone.llm.line_dedup import LEAST_CHARS, cut_repeated_lines, drop_repeated_lines, within_edits
+from inkstone.llm.line_dedup import LEAST_CHARS, PAIRED, allowed_edits, cut_repeated_lines, drop_repeated_lines, run_keys, within_edits
 
 
 def distance(a: str, b: str) -> int:
@@ -25,21 +25,13 @@ def test_banded_distance(a, b, edits):
     assert within_edits(a, b, edits) == (distance(a, b) <= edits)
 
 
-def one_edit(a: str, b: str) -> bool:
-    a, b = sorted((a, b), key=len)
-    if len(b) - len(a) > 1:
-        return False
-    k = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
-    return a[k + (len(a) == len(b)) :] == b[k + 1 :]
-
-
 def plain(texts: dict[int, str | None]) -> dict[int, str | None]:
     places = [(doc, i, x.strip()) for doc in sorted(texts) for i, x in enumerate((texts[doc] or "").split("\n")) if x.strip()]
     distinct = list(dict.fromkeys(x for *_, x in places))
     group = {x: x for x in distinct}
     for i, x in enumerate(distinct):
         for y in distinct[i + 1 :]:
-            if min(len(x), len(y)) >= LEAST_CHARS and abs(len(x) - len(y)) < 2 and group[x] != group[y] and one_edit(x, y):
+            if min(len(x), len(y)) >= LEAST_CHARS and group[x] != group[y] and within_edits(x, y, allowed_edits(min(len(x), len(y)))):
                 old = group[y]
                 group = {k: group[x] if g == old else g for k, g in group.items()}
     seen, gone = set(), set()
@@ -55,9 +47,10 @@ def test_what_is_left_matches_all_comparisons(spark, data_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet")).limit(80).collect()}
     base = "a line of text that very many others resemble"
     vary = lambda: "".join(chance.choice("xyz") if chance.random() < 0.04 else c for c in base)
+    longer = lambda: "".join(chance.choice(["", "x", "y" + c]) if chance.random() < 0.012 else c for c in base * 3)
     drop = lambda: base[: (k := chance.randrange(len(base)))] + base[k + 1 :]
     for i in range(60):
-        texts[7000 + i] = "\n".join([vary(), drop(), "short", "  " + vary() + " ", f"é {i} a line with a number in it"])
+        texts[7000 + i] = "\n".join([vary(), drop(), "short", "  " + vary() + " ", longer(), f"é {i} a line with a number in it"])
     texts |= {8000: None, 8001: "", 8002: "\n\n", 8003: base + "\n" + base, 8004: base}
     table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     got = {r.row.doc_id: r.left for r in cut_repeated_lines(table).collect()}
@@ -90,3 +83,37 @@ def test_short_lines_go_when_equal(spark):
     docs = spark.createDataFrame([(1, "Menu\n\nfirst\n\nMenu"), (2, " Menu \nMenus\n\nsecond")], "doc_id long, text string")
     left = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
     assert left == {1: "Menu\n\nfirst\n", 2: "Menus\n\nsecond"}
+
+
+def edited(line: str, edits: int, chance: random.Random) -> str:
+    """``line``, not shortened, with evenly spread edits, which leave the shortest runs."""
+    for i in range(edits, 0, -1):
+        at = i * len(line) // (edits + 1)
+        line = line[:at] + chance.choice(["#", "#" + line[at : at + 1]]) + line[at + 1 :]
+    return line
+
+
+def test_long_lines_meet_and_match(spark):
+    # Made up: random letters, so that lines are similar only where a copy was edited.
+    chance = random.Random(5)
+    lines = ["".join(chance.choices("abcdefghij", k=n)) for n in (100, 101, 149, 150, 237, 500, 1203, 5000)]
+    near = [edited(x, len(x) // 50 - 1, chance) + "#" for x in lines]
+    far = ["".join("#" if i % 40 == 0 else c for i, c in enumerate(x)) for x in lines]
+    for x, y in zip(lines, near):
+        keys, number = run_keys([x, y])
+        assert set(keys[number == 0]) & set(keys[number == 1])
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(near + ["end"])), (3, "\n".join(far))], "doc_id long, text string")
+    left = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert left == {1: "\n".join(lines), 2: "end", 3: "\n".join(far)}
+
+
+def test_many_long_lines_that_share_a_phrase(spark):
+    # Made up: all lines have one phrase in common, and every third is an edited copy of the line before it.
+    chance = random.Random(6)
+    phrase, texts, kept = "all of these lines have this same long phrase in common", [], []
+    for i in range(2 * PAIRED):
+        line = phrase + "".join(chance.choices("abcdefghij", k=100))
+        texts += [line, edited(line, 2, chance)] if i % 2 else [line]
+        kept.append(line)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.text for r in drop_repeated_lines(docs).collect()) == sorted(kept)
