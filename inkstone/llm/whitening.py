@@ -70,6 +70,18 @@ def sums_of(vectors: DataFrame, sums: Callable[[np.ndarray], np.ndarray], kind:
     return parts.groupBy("length", "place").agg(F.sum("total").alias("total"))
 
 
+def eigenpairs(spark: SparkSession, covariance: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+    """``leading_pairs``, found by a task: it runs on one thread there, however many the linear algebra library would start."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in (b for b in batches if b.num_rows):
+            values, vectors = leading_pairs(covariance, wanted)
+            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(list(vectors), pa.list_(pa.float64()))], ["value", "vector"])
+
+    rows = map_batches(spark.range(1, numPartitions=1), run, "value double, vector array<double>").collect()
+    return np.array([r.value for r in rows]), np.array([r.vector for r in rows]).reshape(-1, len(covariance))
+
+
 def fit(vectors: DataFrame, components: int = COMPONENTS) -> Components | None:
     """The leading components of ``embedding``; None if no row has a usable vector."""
     counted = lambda x: np.append(x.sum(0), len(x))
@@ -94,7 +106,7 @@ def fit(vectors: DataFrame, components: int = COMPONENTS) -> Components | None:
     for row in sums_of(vectors, products, "double").where(F.col("length") == length).collect():
         total[row.place] = row.total
     covariance = total.reshape(length, length) / n - np.outer(rest, rest)
-    return Components(n, sums, *leading_pairs(covariance, components), float(np.trace(covariance)))
+    return Components(n, sums, *eigenpairs(vectors.sparkSession, covariance, components), float(np.trace(covariance)))
 
 
 def deviations(x: np.ndarray, fitted: Components) -> pa.Array:

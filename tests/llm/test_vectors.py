@@ -91,6 +91,12 @@ def test_whitening_matches_a_direct_computation(spark, tmp_path):
             assert r.whitened == pytest.approx(sign * w, abs=1e-8) and r.explained == pytest.approx(values[7 - k] / values.sum(), rel=1e-9)
 
 
+def test_long_vectors_have_components_too(spark):
+    a = np.random.default_rng(2).standard_normal((300, 300))
+    values, _ = whitening.eigenpairs(spark, a @ a.T, 4)
+    np.testing.assert_allclose(values, np.linalg.eigvalsh(a @ a.T)[::-1][:4], rtol=1e-10)
+
+
 def test_whitening_without_variance_is_empty(spark, tmp_path):
     for name, rows in (("none", []), ("one", [(1, 1, [1, 2])]), ("odd", ODD[:2])):
         table(spark, rows).write.parquet(str(tmp_path / name / "embeddings.parquet"))
