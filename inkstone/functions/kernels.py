@@ -31,20 +31,9 @@ def resize_weights(in_size: int, out_size: int) -> np.ndarray:
     antialiases; each row sums to 1.
     """
     scale = in_size / out_size
-    filterscale = max(scale, 1.0)
-    support = 1.0 * filterscale
-    weights = np.zeros((out_size, in_size), dtype=np.float64)
-    for xx in range(out_size):
-        center = (xx + 0.5) * scale
-        lo = max(int(center - support + 0.5), 0)
-        hi = min(int(center + support + 0.5), in_size)
-        xs = np.arange(lo, hi)
-        w = 1.0 - np.abs((xs - center + 0.5) / filterscale)
-        w = np.clip(w, 0.0, None)
-        total = w.sum()
-        if total > 0:
-            weights[xx, lo:hi] = w / total
-    return weights
+    inputs, outputs = np.arange(in_size) + 0.5, (np.arange(out_size) + 0.5) * scale
+    weights = np.clip(1 - np.abs(inputs - outputs[:, None]) / max(scale, 1.0), 0, None)
+    return weights / weights.sum(axis=1, keepdims=True)
 
 
 def resize_bilinear(image: np.ndarray, out_w: int, out_h: int) -> np.ndarray:

@@ -9,9 +9,8 @@ vector. Two are provided:
 * an ONNX model file: run with ONNX Runtime, loaded once per Python worker and
   cached, fed one Arrow batch of tensors at a time.
 
-Prediction fuses decode, evaluation preprocessing, backbone and head in one
-Arrow-batched stage, so pixels and tensors never leave the task that decoded
-them.
+Decoding, preprocessing and the backbone share one Arrow-batched stage, so pixels
+and tensors never leave the task that decoded them.
 """
 
 from __future__ import annotations
@@ -25,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from inkstone.operators import images
-from inkstone.operators.embeddings import Head, _softmax_top1
 from inkstone.operators.images import STATUS_OK, decode_many, spread
 from inkstone.session import ship_package
 
@@ -105,49 +103,3 @@ def extract_features(
                 )
 
     return spread(df.select(*list(dict.fromkeys(keep + ["content"])))).mapInArrow(run, out_schema)
-
-
-def predict_images(
-    df: DataFrame, keep: list[str], head: Head, model_path: str | None = None, size=SIZE, preset: str = "imagenet"
-) -> DataFrame:
-    """Decode, preprocess, backbone, head and softmax in one stage.
-
-    Adds ``status`` ('ok', 'empty' or 'corrupt'), ``pred_idx`` and
-    ``probability`` (NULL unless decoded).
-    """
-    spark = df.sparkSession
-    ship_package(spark)
-    shipped = spark.sparkContext.broadcast((head.classes, head.weights, head.bias))
-    in_schema = df.select(*keep).schema
-    out_schema = T.StructType(
-        list(in_schema.fields)
-        + [
-            T.StructField("status", T.StringType()),
-            T.StructField("pred_idx", T.IntegerType()),
-            T.StructField("probability", T.DoubleType()),
-        ]
-    )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, w, b = shipped.value
-        for batch in batches:
-            contents = batch.column(batch.schema.get_field_index("content"))
-            for start in range(0, batch.num_rows, CHUNK):
-                part = contents.slice(start, CHUNK).to_pylist()
-                decoded = [_tensor(res, size, preset) for res in decode_many(part)]
-                ok = [i for i, d in enumerate(decoded) if d[3] is not None]
-                pred = [None] * len(part)
-                prob = [None] * len(part)
-                if ok and len(classes):
-                    x = backbone(np.stack([decoded[i][3] for i in ok]), model_path)
-                    idx, p = _softmax_top1(x @ w.T + b, classes)
-                    for k, i in enumerate(ok):
-                        pred[i], prob[i] = int(idx[k]), float(p[k])
-                cols = [batch.column(batch.schema.get_field_index(k)).slice(start, len(part)) for k in keep]
-                yield pa.RecordBatch.from_arrays(
-                    cols + [pa.array([d[0] for d in decoded], pa.string()), pa.array(pred, pa.int32()),
-                            pa.array(prob, pa.float64())],
-                    names=keep + ["status", "pred_idx", "probability"],
-                )
-
-    return spread(df.select(*list(dict.fromkeys(keep + ["content"])))).mapInArrow(run, out_schema)

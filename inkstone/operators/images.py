@@ -112,20 +112,64 @@ def map_images(
     return spread(df.select(*cols)).mapInArrow(run, out_schema)
 
 
+def map_image_versions(
+    df: DataFrame,
+    keep: list[str],
+    fn: Callable[[dict], Iterator[dict]],
+    inputs: list[str],
+    outputs: T.StructType,
+    encoded: str,
+    out_rows: int = OUTPUT_ROWS,
+) -> DataFrame:
+    """Any number of rows for each image: ``fn`` yields the ``outputs`` fields of one version after the other.
+
+    An image is decoded once for all its versions. Otherwise as ``map_images``.
+    """
+    out_schema = T.StructType(list(df.select(*keep).schema.fields) + list(outputs.fields))
+    types = [_arrow_type(f.dataType) for f in outputs.fields]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, out_rows):
+                part = batch.slice(start, out_rows)
+                rows = part.select(inputs).to_pylist()
+                for row, found in zip(rows, decode_many([r[encoded] for r in rows])):
+                    row[encoded] = found
+                source, made = [], []
+                for i, row in enumerate(rows):
+                    for version in fn(row):
+                        source.append(i)
+                        made.append(version)
+                        if len(made) == out_rows:
+                            yield together(part, source, made)
+                            source, made = [], []
+                if made:
+                    yield together(part, source, made)
+
+    def together(part: pa.RecordBatch, source: list[int], made: list[dict]) -> pa.RecordBatch:
+        same = part.select(keep).take(pa.array(source))
+        new = [_to_arrow([m.get(f.name) for m in made], t) for f, t in zip(outputs.fields, types)]
+        return pa.RecordBatch.from_arrays([*same.columns, *new], names=out_schema.names)
+
+    ship_package(df.sparkSession)
+    return df.select(*dict.fromkeys(keep + inputs)).mapInArrow(run, out_schema)
+
+
 #: Bytes that Spark reads in one scan task by default.
 SCAN_PARTITION_BYTES = 128 << 20
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Deal out small inputs evenly over all task slots.
 
     Per-row pixel work is CPU-bound; a small input stored in one file would
     otherwise run in a single task. Inputs that fill a scan partition for each
-    slot keep their partitioning. The size is the optimizer's estimate, so
-    nothing runs to find it.
+    slot keep their partitioning. The size is the optimizer's estimate for
+    ``source``, by default ``df``, so nothing runs to find it. After a join that estimate
+    is far too high; name the table that the images come from then.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = int((df if source is None else source)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return df.repartition(slots * 2) if size < slots * SCAN_PARTITION_BYTES else df
 
 

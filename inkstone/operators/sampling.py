@@ -220,6 +220,20 @@ def proportional_subsample(
     return parts[0].unionByName(parts[1])
 
 
+def subsample_sets(rows: DataFrame, rates: tuple[float, ...], key: str = "file_name", seed: int = SEED) -> DataFrame:
+    """``rows`` with ``sets``: bit k says whether ``proportional_subsample`` keeps the row of its side at ``rates[k]``."""
+    if not all(0 < rate <= 1 for rate in rates):
+        raise ValueError("rates must be in (0, 1]")
+    counts = class_counts(rows).persist()
+    ranked = positions(rows, ["label"], seeded_uniform(seed, "subsample", F.col(key)), key)
+    kept = F.lit(0).cast("long")
+    for k, rate in enumerate(rates):
+        quotas = proportional_quotas(counts, F.floor(_share(rate))).select("label", F.col("quota").alias(f"quota_{k}"))
+        ranked = ranked.join(_maybe_broadcast(quotas), "label")
+        kept = kept + F.when(F.col("pos") <= F.col(f"quota_{k}"), F.lit(1 << k)).otherwise(F.lit(0))
+    return ranked.select(*rows.columns, kept.alias("sets"))
+
+
 def random_split_exact(samples: DataFrame, key: str = "file_name", seed: int = SEED, train_share: float = 0.8) -> DataFrame:
     """Exactly ``floor(train_share N)`` 'train' rows by a seeded global order."""
     ranked = positions(samples, [], seeded_uniform(seed, "random_split", F.col(key)), key)

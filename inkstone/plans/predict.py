@@ -1,51 +1,38 @@
-"""Batch prediction over the glyph archive: bytes to class names.
-
-One fused Arrow-batched stage per partition decodes each member, applies the
-evaluation preprocessing, the backbone (pooled by default, or an ONNX model
-file) and the stored linear head; only (file_id, class, confidence) leaves the
-task, and the class names come from a broadcast of the class dictionary.
-"""
+"""Batch prediction over the glyph archive: bytes to features, and to class names."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkstone.operators import features
-from inkstone.operators.embeddings import Head, head_table
+from inkstone.operators import features, glyph_model
+from inkstone.plans import classifier
 from inkstone.sources.json_io import class_dictionary
 from inkstone.sources.tables import read_table
 
 
-def extract_features(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
-    """Backbone features of every member (NULL with status 'empty' or 'corrupt' when it does not decode)."""
+def extract_features(spark: SparkSession, root: str, model_dir: str | None = None, onnx_path: str | None = None) -> DataFrame:
+    """Features of every member, null with status 'empty' or 'corrupt' when it does not decode.
+
+    They are those of the image model in ``model_dir`` (by default one trained on these glyphs first), or
+    what the ONNX file ``onnx_path`` makes of the evaluation tensors.
+    """
     members = read_table(spark, root, "glyph_files").select("file_id", "content")
-    return features.extract_features(members, ["file_id"], model_path)
+    if onnx_path:
+        return features.extract_features(members, ["file_id"], onnx_path)
+    learned, _ = classifier.load_model(spark, model_dir or classifier.train_model(spark, root)[0])
+    return glyph_model.with_features(glyph_model.inked(members, ["file_id"], learned.side), ["file_id", "status"], learned)
 
 
-def predict_glyph_files(
-    spark: SparkSession,
-    root: str,
-    model_id: int = 1,
-    model_path: str | None = None,
-    run_dir: str | None = None,
-) -> DataFrame:
+def predict_glyph_files(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """Class, label and confidence (4 places, half-even) of every member, or its decode status.
 
-    The head is ``model_id`` of the ``head_weights`` table with the class
-    dictionary of map 1, or, with ``run_dir``, the model exported by a training
-    run (an error if it has none). ``model_path`` names an ONNX backbone.
+    The image model in ``model_dir`` is used, by default one trained on these glyphs first. ``pred_idx`` is
+    the label's index in the class dictionary of map 1, null if that lacks it.
     """
     members = read_table(spark, root, "glyph_files").select("file_id", "content")
-    if run_dir is not None:
-        from inkstone.plans.training import load_model
-
-        head, dictionary = load_model(spark, run_dir)
-    else:
-        head = Head.load(head_table(read_table(spark, root, "head_weights"), model_id))
-        dictionary = class_dictionary(read_table(spark, root, "label_maps"), 1)
-    scored = features.predict_images(members, ["file_id"], head, model_path)
-    names = F.broadcast(dictionary.select(F.col("class_idx").alias("pred_idx"), F.col("label").alias("pred_label")))
-    return scored.join(names, "pred_idx", "left").select(
-        "file_id", "status", "pred_idx", "pred_label", F.bround("probability", 4).alias("confidence")
-    )
+    model = classifier.load_model(spark, model_dir or classifier.train_model(spark, root)[0])
+    dictionary = class_dictionary(read_table(spark, root, "label_maps"), 1)
+    names = dictionary.select(F.col("class_idx").alias("pred_idx"), F.col("label").alias("pred_label"))
+    found = classifier.name_images(members, "file_id", model).join(names, "pred_label", "left")
+    return found.select("file_id", "status", "pred_idx", "pred_label", "confidence")

@@ -7,21 +7,20 @@ The intake and prediction jobs are ``foreachBatch`` sinks that write every
 micro-batch to folders named after the batch id, with overwrite: a batch
 replayed after a failure rewrites exactly its own output, and the stream
 checkpoint makes a restart neither lose nor repeat uploads. Whether an upload
-is new is decided against the arrivals of earlier batches only, so a replay
-gives the same answer. The jobs run with ``availableNow`` and return the
+is new is decided by the stream's own state, which a replay restores. The jobs run with ``availableNow`` and return the
 merged result over everything processed so far.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkstone.operators import images
-from inkstone.operators.embeddings import Head, head_table
-from inkstone.operators.features import predict_images
+from inkstone.plans import classifier
 from inkstone.session import claim_dir, hadoop_path, job_dir, shared_dir
 from inkstone.sources.json_io import class_dictionary
 from inkstone.sources.tables import read_table, table_path
@@ -55,49 +54,33 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _intake_batch(out: str, scorer=None):
-    """The per-micro-batch intake: count arrivals, decide new uploads, decode, route."""
+def _intake(spark: SparkSession, root: str, out: str, scorer: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Count all arrivals, and decode and route each upload the first time it arrives.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        arrivals = batch.groupBy("upload_id").agg(
-            *[F.first(c).alias(c) for c in UPLOAD_FIELDS[1:]],
-            F.first("content").alias("content"),
-            F.count("*").alias("rows"),
-        )
-        arrivals = arrivals.persist()
-        if arrivals.isEmpty():
-            arrivals.unpersist()
-            return
-        arrivals.drop("content").write.mode("overwrite").parquet(os.path.join(out, "arrivals", f"batch_id={batch_id}"))
-        earlier_path = os.path.join(out, "arrivals")
-        earlier = spark.read.parquet(earlier_path).filter(F.col("batch_id") < batch_id).select("upload_id")
-        new = arrivals.join(earlier, "upload_id", "left_anti")
+    Which uploads have been seen is the stream's state, kept by ``upload_id`` in Spark's
+    state store, so a batch costs the same however long the stream has run.
+    """
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy("upload_id").agg(F.count("*").alias("rows")).write.mode("overwrite").parquet(os.path.join(out, "arrivals", f"batch_id={batch_id}"))
+
+    def route(new: DataFrame, batch_id: int) -> None:
         decoded = images.decode_images(new, UPLOAD_FIELDS + ["content"], pixels=False, blank=True)
-        status = (
-            F.when(F.col("status") != images.STATUS_OK, F.lit("corrupt"))
-            .when(F.col("blank"), F.lit("blank"))
-            .otherwise(F.lit("accepted"))
-        )
-        routed = decoded.select(
-            *UPLOAD_FIELDS,
-            status.alias("status"),
-            F.when(F.col("status") == images.STATUS_OK, F.col("width")).alias("width"),
-            F.when(F.col("status") == images.STATUS_OK, F.col("height")).alias("height"),
-            "content",
-        ).persist()
-        routed.drop("content").write.mode("overwrite").parquet(os.path.join(out, "uploads", f"batch_id={batch_id}"))
+        intact = F.col("status") == images.STATUS_OK
+        status = F.when(~intact, F.lit("corrupt")).when(F.col("blank"), F.lit("blank")).otherwise(F.lit("accepted"))
+        sizes = [F.when(intact, F.col(c)).alias(c) for c in ("width", "height")]
+        routed = decoded.select(*UPLOAD_FIELDS, status.alias("status"), *sizes, "content").persist()
         accepted = routed.filter(F.col("status") == "accepted")
-        accepted.write.mode("overwrite").parquet(os.path.join(out, "accepted", f"batch_id={batch_id}"))
-        routed.filter(F.col("status") != "accepted").drop("content").write.mode("overwrite").parquet(
-            os.path.join(out, "quarantine", f"batch_id={batch_id}")
-        )
+        parts = {"uploads": routed.drop("content"), "accepted": accepted, "quarantine": routed.filter(F.col("status") != "accepted").drop("content")}
         if scorer is not None:
-            scorer(accepted).write.mode("overwrite").parquet(os.path.join(out, "predictions", f"batch_id={batch_id}"))
+            parts["predictions"] = scorer(accepted)
+        for name, rows in parts.items():
+            rows.write.mode("overwrite").parquet(os.path.join(out, name, f"batch_id={batch_id}"))
         routed.unpersist()
-        arrivals.unpersist()
 
-    return handle
+    stream = read_stream(spark, root, "glyph_uploads")
+    _run(stream.select("upload_id"), count, os.path.join(out, "_arrivals_checkpoint"))
+    _run(stream.dropDuplicates(["upload_id"]), route, os.path.join(out, "_checkpoint"))
 
 
 def _intake_result(spark: SparkSession, out: str) -> DataFrame:
@@ -124,38 +107,31 @@ def upload_intake_stream(spark: SparkSession, root: str, out_dir: str | None = N
     """
     shared_dir(spark)
     out = claim_dir(spark, out_dir or job_dir(spark, "upload_intake", key=root))
-    _run(read_stream(spark, root, "glyph_uploads"), _intake_batch(out), os.path.join(out, "_checkpoint"))
+    _intake(spark, root, out)
     return _intake_result(spark, out)
 
 
-def predict_upload_stream(
-    spark: SparkSession, root: str, model_id: int = 1, model_path: str | None = None, out_dir: str | None = None
-) -> DataFrame:
-    """Score uploads as they arrive with a head loaded once; blank and corrupt canvases are rejected first.
+def predict_upload_stream(spark: SparkSession, root: str, model_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Name the character on uploads as they arrive; blank and corrupt canvases are rejected first.
 
-    Each accepted upload goes through evaluation preprocessing, the backbone
-    (pooled by default, or an ONNX file) and head ``model_id``; the result
-    has one row per upload with its intake status and, when accepted, the
-    predicted class, label and confidence.
+    The image model is loaded once from ``model_dir``; by default one is trained on the glyph files and
+    kept in the output folder for later runs. The result has one row per upload with its intake status and,
+    when accepted, the predicted class, label and confidence.
     """
     shared_dir(spark)
-    out = claim_dir(spark, out_dir or job_dir(spark, "upload_predictions", key=f"{root}:{model_id}:{model_path}"))
-    head = Head.load(head_table(read_table(spark, root, "head_weights"), model_id))
-
-    def scorer(accepted: DataFrame) -> DataFrame:
-        scored = predict_images(accepted, ["upload_id"], head, model_path)
-        return scored.select("upload_id", "pred_idx", F.bround("probability", 4).alias("confidence"))
-
-    _run(read_stream(spark, root, "glyph_uploads"), _intake_batch(out, scorer), os.path.join(out, "_checkpoint"))
+    out = claim_dir(spark, out_dir or job_dir(spark, "upload_predictions", key=f"{root}:{model_dir}"))
+    folder = model_dir or os.path.join(out, "model")
+    if not model_dir and not _exists(spark, os.path.join(folder, "features.json", "_SUCCESS")):
+        classifier.train_model(spark, root, out_dir=folder)
+    model = classifier.load_model(spark, folder)
+    _intake(spark, root, out, lambda accepted: classifier.name_images(accepted, "upload_id", model).drop("status"))
     intake = _intake_result(spark, out)
-    names = F.broadcast(class_dictionary(read_table(spark, root, "label_maps"), 1).select(
-        F.col("class_idx").alias("pred_idx"), F.col("label").alias("pred_label")
-    ))
+    names = class_dictionary(read_table(spark, root, "label_maps"), 1).select(F.col("class_idx").alias("pred_idx"), F.col("label").alias("pred_label"))
     if _exists(spark, os.path.join(out, "predictions")):
         preds = spark.read.parquet(os.path.join(out, "predictions")).drop("batch_id")
     else:
-        preds = spark.createDataFrame([], "upload_id long, pred_idx int, confidence double")
-    return intake.join(preds, "upload_id", "left").join(names, "pred_idx", "left").select(
+        preds = spark.createDataFrame([], "upload_id long, pred_label string, confidence double")
+    return intake.join(preds, "upload_id", "left").join(names, "pred_label", "left").select(
         "upload_id", "client_id", "drawn_at", "status", "pred_idx", "pred_label", "confidence"
     )
 

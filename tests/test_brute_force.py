@@ -106,16 +106,6 @@ def test_label_unicode_audit(spark, sf001):
     assert got == want
 
 
-def test_prediction_plan_has_no_shuffle(spark, sf001):
-    from inkstone.operators.embeddings import Head, head_table
-    from inkstone.operators.features import predict_images
-
-    members = read_table(spark, sf001, "glyph_files").select("file_id", "content").repartition(64)
-    head = Head.load(head_table(read_table(spark, sf001, "head_weights"), 1))
-    plan = predict_images(members, ["file_id"], head)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1  # only the repartition the test itself asked for
-
-
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.sampled_from(["a", "b", "c", "d"]), min_size=8, max_size=60), st.integers(1, 7))
 def test_split_sizes_are_exact_for_any_input(spark, labels_drawn, parts):

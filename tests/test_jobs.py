@@ -88,10 +88,6 @@ def test_training_learns_and_resumes(spark, sf001):
     assert per_epoch == pytest.approx({(r.epoch, r.phase): r.accuracy for r in hist})
     params = json.loads(spark.read.text(os.path.join(out, "params.json")).first()[0])
     assert params["optimizer"] == "Adam"
-    from inkstone.plans import predict
-
-    scored = predict.predict_glyph_files(spark, sf001, run_dir=out).filter("status = 'ok'")
-    assert scored.filter(F.col("pred_label").isNull()).count() == 0
     with pytest.raises(FileNotFoundError):
         training.load_model(spark, tempfile.mkdtemp(prefix="nomodel-"))
     more = training.train_classifier_head(spark, sf001, epochs=4, out_dir=out).orderBy("epoch", "phase").collect()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from oracle import rows_of
 from inkstone.operators import images
-from inkstone.plans import embeddings
+from inkstone.plans import classifier, embeddings
 from inkstone.sources.tables import read_table
 from inkstone.streaming import uploads
 from inkstone.streaming.embeddings import score_embeddings_stream
@@ -58,22 +58,17 @@ def test_latency_quantiles_within_rank_error(spark, sf001):
 
 
 def test_prediction_stream_equals_batch_scoring(spark, sf001):
-    from inkstone.operators.embeddings import Head, head_table
-    from inkstone.operators.features import predict_images
-
+    model = classifier.train_model(spark, sf001)[0]
     out = tempfile.mkdtemp(prefix="predict-")
-    streamed = {r.upload_id: r for r in uploads.predict_upload_stream(spark, sf001, out_dir=out).collect()}
+    streamed = {r.upload_id: r for r in uploads.predict_upload_stream(spark, sf001, model_dir=model, out_dir=out).collect()}
     table = read_table(spark, sf001, "glyph_uploads").dropDuplicates(["upload_id"])
-    head = Head.load(head_table(read_table(spark, sf001, "head_weights"), 1))
-    batch = predict_images(table, ["upload_id"], head).collect()
+    batch = classifier.name_images(table, "upload_id", classifier.load_model(spark, model)).collect()
     decided = {r.upload_id: r.status for r in uploads.upload_intake_stream(spark, sf001, out_dir=tempfile.mkdtemp()).collect()}
+    assert len(batch) == len(streamed)
     for r in batch:
         s = streamed[r.upload_id]
         assert s.status == decided[r.upload_id]
-        if s.status == "accepted":
-            assert (s.pred_idx, s.confidence) == (r.pred_idx, round(r.probability, 4)) or abs(s.confidence - r.probability) < 1e-4
-        else:
-            assert s.pred_idx is None
+        assert (s.pred_label, s.confidence) == ((r.pred_label, r.confidence) if s.status == "accepted" else (None, None))
 
 
 def test_intake_resumes_across_appended_files(spark, sf001):
