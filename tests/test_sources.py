@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import os
+import struct
 import tempfile
 import zipfile
+import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from inkstone.functions.png import encode_png
 from inkstone.operators import labels
-from inkstone.sources.archives import scan_archives, scan_image_folder
+from inkstone.sources import archives
+from inkstone.sources.archives import scan_archives, unpack_archives
+from inkstone.sources.image_folders import load_image_folder
 from inkstone.sources.json_io import read_class_dictionary, write_class_dictionary
 from inkstone.sources.tables import read_table
 
@@ -43,21 +49,54 @@ def test_no_archives_is_an_error(spark):
         scan_archives(spark, tempfile.mkdtemp(prefix="empty-"))
 
 
-def test_image_folder_labels(spark):
-    root = tempfile.mkdtemp(prefix="folder-")
-    for label, names in {"一": ["a.png", "b.PNG"], "10": ["c.jpg", "notes.txt"]}.items():
-        os.makedirs(os.path.join(root, label, "sub"), exist_ok=True)
-        for n in names:
-            with open(os.path.join(root, label, n), "wb") as fh:
-                fh.write(encode_png(np.zeros((2, 2, 3), np.uint8)))
-        with open(os.path.join(root, label, "sub", "d.png"), "wb") as fh:
-            fh.write(encode_png(np.zeros((2, 2, 3), np.uint8)))
-    with open(os.path.join(root, "top.png"), "wb") as fh:
-        fh.write(b"x")
-    got = sorted((r.label, r.relative_path) for r in scan_image_folder(spark, root).collect())
-    assert got == [("10", "10/c.jpg"), ("10", "10/sub/d.png"), ("一", "一/a.png"), ("一", "一/b.PNG"), ("一", "一/sub/d.png")]
+def test_large_archives_are_read_in_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "RANGE_BYTES", 50_000)
+    names = ["cleaned_data(50_50)/一_1 .png", "cleaned_data(50_50)/", "a/cleaned_data(50_50)/b", "一_1.PNG", "", "twice", "twice"]
+    contents = [os.urandom(40_000), b"", b"x" * 9, b"", b"no name", b"1", os.urandom(200_000)]
+    for archive, method in (("_one.zip", zipfile.ZIP_DEFLATED), ("two.zip", zipfile.ZIP_BZIP2)):
+        with open(tmp_path / archive, "wb") as f:
+            f.truncate(2200 << 20)  # a hole, which takes no disk space: entries start beyond 2 GB
+        with zipfile.ZipFile(tmp_path / archive, "a", method) as zf:
+            for name, content in zip(names, contents):
+                zf.writestr(zipfile.ZipInfo(name), content, method)
+    for other in ("three.ZIP", "four.zip.txt"):
+        (tmp_path / other).write_text("not an archive")
+    found = unpack_archives(spark, str(tmp_path))
+    tasks = found.select("archive", F.spark_partition_id().alias("task")).distinct().groupBy("archive").count().collect()
+    assert all(r["count"] > 1 for r in tasks)
+    want = [(a, n, n.removeprefix("cleaned_data(50_50)/"), len(c), c) for a in ("_one.zip", "two.zip") for n, c in zip(names, contents) if not n.endswith("/")]
+    assert sorted((r.archive, r.member, r.path, r.length, bytes(r.content)) for r in found.collect()) == sorted(want)
 
 
+def test_damaged_entries_are_an_error(tmp_path):
+    path = str(tmp_path / "x.zip")
+    with zipfile.ZipFile(path, "w") as zf:
+        zf.writestr("a", b"abc")
+    with pa.OSFile(path) as file:
+        assert archives.read_entry(file, "a", 0, 3, 3, 0, zlib.crc32(b"abc")) == b"abc"
+        for wrong in ((1, 3, 3, 0, 0), (0, 3, 3, 0, 0), (0, 3, 3, 99, 0)):
+            with pytest.raises(archives.ArchiveError):
+                archives.read_entry(file, "a", *wrong)
+
+
+def test_image_folders_keep_names_and_pixels(spark, tmp_path):
+    chance = np.random.default_rng(1)
+    want = []
+    for k, label in enumerate(sorted([" 　z ", "01", "1", "_x", "é+%20[1]", "é", "p=1"])):
+        os.makedirs(tmp_path / label)
+        for name in ("a b_%31.JPG", "b+.png"):
+            image = chance.integers(0, 256, (3, 5, 3), dtype=np.uint8)
+            (tmp_path / label / name).write_bytes(encode_png(image))
+            want.append((name, label, k, "png", 5, 3, image.tobytes()))
+        (tmp_path / label / "junk.png").write_bytes(b"junk")
+    # A 2 x 1 BMP of 24 bits: one blue and one red pixel, padded to 8 bytes.
+    header = b"BM" + struct.pack("<I4xI", 62, 54) + struct.pack("<IiiHHIIiiII", 40, 2, 1, 1, 24, 0, 8, 0, 0, 0, 0)
+    (tmp_path / "p=1" / "c").write_bytes(header + bytes([255, 0, 0, 0, 0, 255, 0, 0]))
+    want.append(("c", "p=1", [w[2] for w in want if w[1] == "p=1"][0], "bmp", 2, 1, bytes([0, 0, 255, 255, 0, 0])))
+    assert sorted(tuple(r) for r in load_image_folder(spark, str(tmp_path)).collect()) == sorted(want)
+    with pytest.raises(FileNotFoundError):
+        load_image_folder(spark, str(tmp_path / "1"))
+
 def test_class_dictionary_round_trip(spark):
     rows = [("一", 3), ("10", 0), ("2", 1), ("a", 2)]
     path = os.path.join(tempfile.mkdtemp(prefix="dict-"), "class_to_idx.json")
