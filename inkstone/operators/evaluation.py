@@ -58,6 +58,7 @@ def per_class_from_confusion(confusion: DataFrame, group=GROUP) -> DataFrame:
     )
     per_class = (
         confusion.select(*group, F.explode(sides).alias("s"))
+        .filter(F.col("s.class_idx").isNotNull())
         .groupBy(*group, F.col("s.class_idx").alias("class_idx"))
         .agg(F.sum("s.actual").alias("actual"), F.sum("s.predicted").alias("predicted"), F.sum("s.tp").alias("tp"))
     )

@@ -10,13 +10,16 @@ character and contains a dot. Its label is the file-name text before the first
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inkstone.operators.images import STATUS_OK, decode_images
+from inkstone.operators.scoring import in_chunks
 from inkstone.session import ship_package
 
 # Folder that wraps the images inside each archive of the dataset.
@@ -253,44 +256,48 @@ def label_unicode_audit(labels: DataFrame) -> DataFrame:
     )
 
 
+#: Labels of one automaton, and file names that are searched together.
+LABELS_AT_ONCE, NAMES_AT_ONCE = 500_000, 4096
+
+
+def first_label(found: Iterable[tuple[int, str]]) -> tuple[int, int, str] | None:
+    """Of an automaton's matches (place of the last character, label): the earliest, then the longest, as (start, -length, label)."""
+    return min(((end - len(label) + 1, -len(label), label) for end, label in found), default=None)
+
+
 def assign_files_to_classes(files: DataFrame, labels: DataFrame) -> DataFrame:
     """Assign each file to the label found earliest in its name, then longest, then smallest.
 
-    Instead of testing every (file, label) pair, every substring of each file
-    name up to the longest label's length is generated and equi-joined with the
-    label set; a name yields at most ``len(name) * longest_label`` probes.
+    An automaton over the labels finds all of them in one pass over a name. Very many labels are
+    dealt out to several automata, and the best match of any of them counts.
     """
-    longest = labels.agg(F.max(F.length("label"))).first()[0] or 0
-    probes = files.select(
-        "file_id",
-        "file_name",
-        F.col("label").alias("prefix_label"),
-        F.explode(
-            F.expr(
-                f"flatten(transform(sequence(1, length(file_name)), p -> "
-                f"transform(sequence(1, least({int(longest)}, length(file_name) - p + 1)), "
-                f"n -> named_struct('pos', p, 'len', n))))"
-            )
-        ).alias("probe"),
-    ).select(
-        "file_id",
-        "file_name",
-        "prefix_label",
-        F.col("probe.pos").alias("pos"),
-        F.col("probe.len").alias("len"),
-        F.expr("substring(file_name, probe.pos, probe.len)").alias("label"),
-    )
-    hits = probes.join(labels.select("label").distinct(), "label")
-    best = hits.groupBy("file_id", "file_name", "prefix_label").agg(
-        F.min(F.struct(F.col("pos"), -F.col("len"), F.col("label"))).alias("m")
-    )
-    return best.select(
-        "file_id",
-        "file_name",
-        F.col("m.label").alias("label"),
-        "prefix_label",
-        (F.col("m.label") == F.col("prefix_label")).alias("agrees"),
-    )
+    known = labels.select("label").where("label <> ''").distinct().persist()
+    group = F.pmod(F.xxhash64("label"), F.lit(known.count() // LABELS_AT_ONCE + 1))
+    sets = known.groupBy(group.alias("nth")).agg(F.collect_list("label").alias("labels")).drop("nth")
+    names = in_chunks(files.select("file_id", "file_name", F.col("label").alias("prefix_label")), NAMES_AT_ONCE)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import ahocorasick
+
+        searched, automaton = None, None
+        for batch in batches:
+            for k in range(batch.num_rows):
+                ids, names, prefixes, wanted = (c[k].values for c in batch.columns)
+                if searched is None or not searched.equals(wanted):
+                    searched, automaton = wanted, ahocorasick.Automaton()
+                    for label in wanted.to_pylist():
+                        automaton.add_word(label, label)
+                    automaton.make_automaton()
+                best = [first_label(automaton.iter(name)) for name in names.to_pylist()]
+                place = pa.array([b and b[0] for b in best], pa.int32())
+                label = pa.array([b and b[2] for b in best], pa.string())
+                yield pa.RecordBatch.from_arrays([ids, names, prefixes, place, label], ["file_id", "file_name", "prefix_label", "place", "label"])
+
+    # The labels are a stated set that every name is searched for.
+    hits = names.crossJoin(sets).mapInArrow(run, "file_id long, file_name string, prefix_label string, place int, label string").where("label IS NOT NULL")
+    first = F.min_by("label", F.struct("place", -F.length("label"), "label")).alias("label")
+    best = hits.groupBy("file_id", "file_name", "prefix_label").agg(first)
+    return best.select("file_id", "file_name", "label", "prefix_label", (F.col("label") == F.col("prefix_label")).alias("agrees"))
 
 
 def duplicate_files(members: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ cut into shards of at most ``rows_per_shard`` rows (by a seeded hash); a shard
 runs mini-batch updates in one grouped Arrow task, starting from the epoch's
 weights (shipped as a broadcast variable), and returns its final weights and
 optimiser moments. The driver averages them over shards (parameter averaging,
-Zinkevich et al., 2010, "Parallelized Stochastic Gradient Descent"); with one
-shard this is plain sequential mini-batch training. Validation scores every
+Zinkevich et al., 2010, "Parallelized Stochastic Gradient Descent"). This holds at
+every size; no shard ever has all rows. Validation scores every
 held-out row with the averaged weights in an Arrow-batched map, and all metrics
 are Spark aggregations over the per-row predictions.
 
@@ -35,7 +35,8 @@ from inkstone.functions.hashing import seeded_uniform
 from inkstone.operators.embeddings import MAX_MODEL_VALUES, class_means, matrix
 from inkstone.session import ship_package
 
-ROWS_PER_SHARD = 50_000
+#: Training is always shared: by at least so many shards, and more when they would pass so many rows.
+MIN_SHARDS, ROWS_PER_SHARD = 8, 50_000
 
 
 @dataclass
@@ -288,10 +289,15 @@ def train_epoch(rows: DataFrame, state: State, params: Params, epoch: int, seed:
     return new, log
 
 
+def scorable(rows: DataFrame) -> DataFrame:
+    return rows.where("features IS NOT NULL AND y IS NOT NULL")
+
+
 def score_rows(rows: DataFrame, state: State) -> DataFrame:
     """``[batch_id,] file_id, true_idx, pred_idx, loss, confidence`` of every row, no dropout.
 
-    A ``batch_id`` column of ``rows`` is passed through.
+    A ``batch_id`` column of ``rows`` is passed through. Rows without features or a class
+    have no prediction and no loss.
     """
     spark = rows.sparkSession
     ship_package(spark)
@@ -331,13 +337,14 @@ def score_rows(rows: DataFrame, state: State) -> DataFrame:
                 names=keep + ["true_idx", "pred_idx", "loss", "confidence"],
             )
 
-    return rows.select(*keep, "y", "features").mapInArrow(run, schema)
+    found = scorable(rows).select(*keep, "y", "features").mapInArrow(run, schema)
+    nothing = [F.lit(None).cast(t).alias(c) for c, t in (("pred_idx", "int"), ("loss", "double"), ("confidence", "double"))]
+    return found.unionByName(rows.where("features IS NULL OR y IS NULL").select(*keep, F.col("y").alias("true_idx"), *nothing))
 
 
 def shard_rows(train: DataFrame, rows_per_shard: int = ROWS_PER_SHARD, seed: int = 42) -> DataFrame:
-    """Add a ``shard`` column: ``ceil(n / rows_per_shard)`` shards by seeded hash of file_id."""
-    n = train.count()
-    shards = max(1, math.ceil(n / rows_per_shard))
+    """Add a ``shard`` column: ``MIN_SHARDS`` or more shards by seeded hash of file_id."""
+    shards = max(MIN_SHARDS, math.ceil(train.count() / rows_per_shard))
     return train.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), F.lit("shard"), F.col("file_id")), F.lit(shards)))
 
 
@@ -465,7 +472,10 @@ def train_trials_epoch(
 
 
 def trials_accuracy(rows: DataFrame, states: dict[int, State]) -> dict[int, float]:
-    """Accuracy of every trial's weights on ``rows`` in one pass (per-batch counts summed by trial)."""
+    """Accuracy of every trial's weights on ``rows`` in one pass (per-batch counts summed by trial).
+
+    A row without features or a class is wrong.
+    """
     spark = rows.sparkSession
     ship_package(spark)
     shipped = spark.sparkContext.broadcast({t: (s.w, s.b) for t, s in states.items()})
@@ -487,7 +497,8 @@ def trials_accuracy(rows: DataFrame, states: dict[int, State]) -> dict[int, floa
                 names=["trial", "correct", "rows"],
             )
 
-    totals = rows.select("y", "features").mapInArrow(run, schema).groupBy("trial").agg(
+    totals = scorable(rows).select("y", "features").mapInArrow(run, schema).groupBy("trial").agg(
         F.sum("correct").alias("correct"), F.sum("rows").alias("rows")
     )
-    return {int(r["trial"]): r["correct"] / r["rows"] for r in totals.collect()}
+    everything = rows.count()
+    return {int(r["trial"]): r["correct"] / everything for r in totals.collect()}

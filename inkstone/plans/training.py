@@ -33,18 +33,28 @@ HISTORY_SCHEMA = "epoch int, phase string, loss double, accuracy double, precisi
 
 
 def training_data(spark: SparkSession, root: str, seed: int = 42) -> tuple[DataFrame, DataFrame, int, DataFrame]:
-    """(train rows, val rows, K, class dictionary); rows are ``file_id, y, features``, materialised."""
+    """(train rows, val rows, K, class dictionary); rows are ``file_id, y, features``, materialised.
+
+    Validation is the whole side of the split: a file without an embedding, or whose label the dictionary lacks,
+    stays with nulls and counts as wrong. Training leaves such files out.
+    """
     split = split_samples(spark, root, seed)
     names = class_dictionary(read_table(spark, root, "label_maps"), map_id=1)
     classes = names.count()
     vectors = emb.current_vectors(read_table(spark, root, "glyph_embeddings"))
-    rows = split.join(F.broadcast(names.withColumnRenamed("class_idx", "y")), "label").join(vectors, "file_id")
+    rows = split.join(F.broadcast(names.withColumnRenamed("class_idx", "y")), "label", "left").join(vectors, "file_id", "left")
     rows = cut_lineage(rows.select("file_id", "split", F.col("y").cast("int").alias("y"), "features"))
-    train = training.shard_rows(rows.filter(F.col("split") == "train").drop("split"), seed=seed)
+    train = training.shard_rows(training.scorable(rows.filter(F.col("split") == "train")).drop("split"), seed=seed)
     val = rows.filter(F.col("split") == "val").drop("split")
     return train, val, classes, names
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """Changes with any of the rows, whatever their order."""
+    found = rows.agg(F.count("*"), F.sum(F.xxhash64("file_id", "y", "features").cast("decimal(38,0)"))).first()
+    return f"{found[0]}:{found[1]}"
+
+
 def phase_metrics(log: DataFrame, epoch: int) -> list[dict]:
     """Loss, accuracy and macro precision, recall and F1 per phase of an epoch's per-row log.
 
@@ -223,12 +233,13 @@ def train_classifier_head(
 ) -> DataFrame:
     """Whole training job; returns one history row per (epoch, phase).
 
-    Without ``out_dir`` the run folder is keyed by the input and parameters
-    under the shared checkpoint dir, so a rerun resumes instead of starting over.
+    Without ``out_dir`` the run folder is keyed by the training and validation rows and the parameters
+    under the shared checkpoint dir, so a rerun resumes instead of starting over, but never on other data.
     """
     params = params or Params()
-    out = out_dir or job_dir(spark, "train_head", key=f"{root}:{json.dumps(params.as_dict(), sort_keys=True)}:{epochs}:{seed}")
     train, val, classes, names = training_data(spark, root, seed)
+    key = f"{fingerprint(train)}:{fingerprint(val)}:{json.dumps(params.as_dict(), sort_keys=True)}:{epochs}:{seed}"
+    out = out_dir or job_dir(spark, "train_head", key=key)
     _, best, _, _ = fit(spark, train, val, classes, params, epochs, out, seed)
     export_model(spark, best, names, params, out)
     return spark.read.parquet(os.path.join(out, "history")).select(
@@ -264,7 +275,7 @@ def search(
 ) -> list[dict]:
     """Train all sampled configurations together: one scan of the training rows per epoch serves every trial.
 
-    A trial whose configuration fails is recorded as FAIL and the others go on;
+    A trial whose own updates fail is recorded as FAIL and the others go on (errors of the cluster are raised);
     a trial's value is its best validation accuracy over the epochs.
     """
     configs = dict(enumerate(training.sample_search_space(trials, seed)))
@@ -277,11 +288,7 @@ def search(
         live = {t: s for t, s in states.items() if t not in failed}
         if not live:
             break
-        try:
-            states, errors = training.train_trials_epoch(train, live, {t: configs[t] for t in live}, epoch, seed)
-        except Exception as exc:
-            errors = {t: f"{type(exc).__name__}: {exc}" for t in live}
-            states = {}
+        states, errors = training.train_trials_epoch(train, live, {t: configs[t] for t in live}, epoch, seed)
         failed.update(errors)
         for t, acc in training.trials_accuracy(val, states).items():
             best[t] = max(best[t], acc)

@@ -79,7 +79,7 @@ def test_training_learns_and_resumes(spark, sf001):
     head = spark.read.parquet(os.path.join(out, "model", "head"))
     state = emb.Head.load(head)
     scored = tr.score_rows(val, tr.State(state.weights, state.bias, 0, 0, 0, 0))
-    acc = scored.agg(F.avg((F.col("pred_idx") == F.col("true_idx")).cast("double"))).first()[0]
+    acc = scored.agg(F.count_if(F.col("pred_idx") == F.col("true_idx")) / F.count("*")).first()[0]
     assert acc == pytest.approx(best)
     log = spark.read.parquet(os.path.join(out, "predictions")).withColumn("run_id", F.lit(1))
     from inkstone.operators import evaluation
@@ -241,7 +241,7 @@ def test_failed_trial_does_not_stop_the_search(spark, sf001):
     assert set(failed) == {1} and set(states) == {0, 2}
     acc = tr.trials_accuracy(val, states)
     for t in (0, 2):
-        scored = tr.score_rows(val, states[t]).agg(F.avg((F.col("pred_idx") == F.col("true_idx")).cast("double"))).first()[0]
+        scored = tr.score_rows(val, states[t]).agg(F.count_if(F.col("pred_idx") == F.col("true_idx")) / F.count("*")).first()[0]
         assert acc[t] == pytest.approx(scored)
     rows = training.run_trials(spark, sf001, trials=3, epochs=1).collect()
     assert [r.number for r in rows] == [0, 1, 2] and all(r.state == "COMPLETE" for r in rows)
