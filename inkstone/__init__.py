@@ -9,7 +9,7 @@ hyperparameter searches and scoring uploads as a stream.
 Layout:
 
 * ``inkstone.sources``   -- table readers, zip-archive and image-folder scans,
-  JSON dictionaries and parameter files, keyed tables with idempotent upserts.
+  JSON dictionaries and parameter files, tables that grow by batches.
 * ``inkstone.functions`` -- column expressions (seeded hashing, array maths) and
   the small NumPy kernels run inside Arrow-batched tasks (PNG codec, pixels).
 * ``inkstone.operators`` -- ``DataFrame -> DataFrame`` building blocks: labels,

@@ -156,7 +156,8 @@ def label_map_diff(spark: SparkSession, root: str, base_map: int = 1) -> DataFra
 
     One row per (map_id, label) that is added, removed or re-indexed relative to
     the base map, plus one 'malformed' row per map that does not parse. A
-    serving head indexed by one map must not be read with another.
+    serving head indexed by one map must not be read with another. ``samples`` counts the logged
+    predictions whose true class the change affects.
     """
     parsed = parse_maps(read_table(spark, root, "label_maps"))
     ok = parsed.filter(F.col("status") == "ok")
@@ -193,10 +194,21 @@ def label_map_diff(spark: SparkSession, root: str, base_map: int = 1) -> DataFra
         F.lit(None).cast("int").alias("class_idx"),
         F.lit("malformed").alias("change"),
     )
-    return changed.unionByName(removed).unionByName(bad)
+    changes = changed.unionByName(removed).unionByName(bad)
+    counts = logged_classes(spark, root).withColumnRenamed("true_idx", "base_idx")
+    return changes.join(counts, "base_idx", "left").select(*changes.columns, F.coalesce("samples", F.lit(0).cast("long")).alias("samples"))
 
 
-LABEL_MAP_DIFF_SQL = """WITH ok AS (
+def logged_classes(spark: SparkSession, root: str) -> DataFrame:
+    """``samples`` in the prediction log by ``true_idx``; batches logged twice count once."""
+    log = evaluation.unique_predictions(read_table(spark, root, "batch_predictions"))
+    return log.groupBy("true_idx").agg(F.count("*").alias("samples"))
+
+
+_LOGGED_SQL = f"""{_LOG_SQL},
+logged AS (SELECT true_idx, count(*) AS samples FROM log GROUP BY 1)"""
+
+LABEL_MAP_DIFF_SQL = f"""WITH {_LOGGED_SQL}, ok AS (
   SELECT map_id, unnest(map_keys(m)) AS label, unnest(map_values(m)) AS class_idx FROM (
     SELECT map_id, from_json(body, '"MAP(VARCHAR, INTEGER)"') AS m FROM (
       SELECT * FROM label_maps WHERE json_valid(body) AND json_type(body) = 'OBJECT'))),
@@ -207,16 +219,18 @@ joined AS (SELECT coalesce(e.map_id, o.map_id) AS map_id, coalesce(e.label, o.la
          FROM expected e FULL OUTER JOIN others o ON e.map_id = o.map_id AND e.label = o.label),
 d AS (SELECT *, CASE WHEN base_idx IS NULL THEN 'added' WHEN class_idx IS NULL THEN 'removed'
                      WHEN class_idx <> base_idx THEN 'reindexed' END AS change FROM joined)
-SELECT map_id, label, base_idx, class_idx, change FROM d WHERE change IS NOT NULL
+SELECT map_id, label, base_idx, class_idx, change, coalesce(samples, 0) AS samples
+FROM d LEFT JOIN logged ON base_idx = true_idx WHERE change IS NOT NULL
 UNION ALL
-SELECT map_id, NULL, NULL, NULL, 'malformed' FROM label_maps WHERE NOT json_valid(body) OR json_type(body) <> 'OBJECT'"""
+SELECT map_id, NULL, NULL, NULL, 'malformed', 0 FROM label_maps WHERE NOT json_valid(body) OR json_type(body) <> 'OBJECT'"""
 
 
 def head_coverage(spark: SparkSession, root: str, map_id: int = 1) -> DataFrame:
     """Per serving model: dictionary classes with and without a head row, and head rows without a class.
 
     A model that lacks classes can never predict them; one with extra rows
-    predicts indices the dictionary cannot name.
+    predicts indices the dictionary cannot name. ``missed_samples`` counts the logged predictions
+    whose true class the model lacks.
     """
     names = class_dictionary(read_table(spark, root, "label_maps"), map_id=map_id).select("class_idx").distinct()
     heads = read_table(spark, root, "head_weights").select("model_id", "class_idx").distinct()
@@ -237,8 +251,9 @@ def head_coverage(spark: SparkSession, root: str, map_id: int = 1) -> DataFrame:
                 "model_id"
             ),
         )
+        .join(logged_classes(spark, root).withColumnRenamed("true_idx", "class_idx"), "class_idx", "left")
         .groupBy("model_id")
-        .agg(F.count("*").alias("missing"), F.sort_array(F.collect_list("class_idx")).alias("missing_classes"))
+        .agg(F.count("*").alias("missing"), F.sort_array(F.collect_list("class_idx")).alias("missing_classes"), F.sum("samples").alias("missed"))
     )
     return counts.join(missing, "model_id", "left").select(
         "model_id",
@@ -246,10 +261,11 @@ def head_coverage(spark: SparkSession, root: str, map_id: int = 1) -> DataFrame:
         F.coalesce("missing", F.lit(0)).cast("long").alias("missing"),
         "extra",
         F.coalesce("missing_classes", F.array().cast("array<int>")).alias("missing_classes"),
+        F.coalesce("missed", F.lit(0)).cast("long").alias("missed_samples"),
     )
 
 
-HEAD_COVERAGE_SQL = """WITH names AS (
+HEAD_COVERAGE_SQL = f"""WITH {_LOGGED_SQL}, names AS (
   SELECT unnest(map_values(from_json(body, '"MAP(VARCHAR, INTEGER)"'))) AS class_idx FROM (
     SELECT * FROM label_maps WHERE map_id = 1 AND json_valid(body))),
 heads AS (SELECT DISTINCT model_id, class_idx FROM head_weights),
@@ -259,8 +275,10 @@ SELECT coalesce(e.model_id, h.model_id) AS model_id,
        count_if(e.class_idx IS NOT NULL AND h.class_idx IS NOT NULL) AS covered,
        count_if(e.class_idx IS NOT NULL AND h.class_idx IS NULL) AS missing,
        count_if(e.class_idx IS NULL) AS extra,
-       coalesce(list_sort(list(e.class_idx) FILTER (WHERE h.class_idx IS NULL AND e.class_idx IS NOT NULL)), []) AS missing_classes
+       coalesce(list_sort(list(e.class_idx) FILTER (WHERE h.class_idx IS NULL AND e.class_idx IS NOT NULL)), []) AS missing_classes,
+       coalesce(sum(samples) FILTER (WHERE h.class_idx IS NULL), 0)::BIGINT AS missed_samples
 FROM expected e FULL OUTER JOIN heads h ON e.model_id = h.model_id AND e.class_idx = h.class_idx
+LEFT JOIN logged ON e.class_idx = true_idx
 GROUP BY 1"""
 
 

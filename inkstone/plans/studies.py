@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from inkstone.operators import history, studies, training
 from inkstone.session import claim_dir, job_dir
 from inkstone.sources.json_io import resolve_run_params as parse_run_params
+from inkstone.sources.batches import read_batches, write_batch
 from inkstone.sources.tables import read_table
 
 _UNIQUE_TRIALS_SQL = """
@@ -288,13 +289,14 @@ def write_study_report(summary: DataFrame, out_dir: str) -> None:
     text.write.mode("overwrite").text(os.path.join(out_dir, "summary_txt"))
 
 
-def latest_epoch_metrics(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Current row per (run, epoch, phase), upserted into a history table."""
-    from inkstone.sources.upsert import upsert
-
+def latest_epoch_metrics(spark: SparkSession, root: str, target: str | None = None, batch: str = "all") -> DataFrame:
+    """Current row per (run, epoch, phase) of a standing history table, after this log has been added as ``batch``."""
     current = history.latest_epoch_metrics(read_table(spark, root, "epoch_metrics"))
     path = target or job_dir(spark, "epoch_history", key=root)
-    return upsert(spark, path, current, ["run_id", "epoch", "phase"])
+    write_batch(current, path, batch)
+    rest = [c for c in current.columns if c not in (*history.KEY, "logged_at", "versions")]
+    newest = F.max(F.struct("logged_at", "versions", *rest)).alias("newest")
+    return read_batches(spark, path).groupBy(*history.KEY).agg(newest).select(*history.KEY, "newest.*").select(*current.columns)
 
 
 LATEST_EPOCH_METRICS_SQL = """SELECT run_id, epoch, phase,

@@ -68,7 +68,7 @@ def job_dir(spark: SparkSession, job: str, key: str | None = None) -> str:
 
     Without ``key`` every run gets its own fresh folder, so a rerun never appends
     to, or deletes, what another run wrote. With ``key`` (for example the input
-    folder) the folder is stable, for jobs that upsert into a standing table.
+    folder) the folder is stable, for jobs that add to a standing table.
     """
     base = os.path.join(shared_dir(spark), "jobs", job)
     if key is None:

@@ -1,10 +1,9 @@
 """Streaming scoring of embeddings as they are appended.
 
 Each micro-batch scores its rows with features (head loaded once per query
-and shipped as a broadcast variable) and upserts them into a predictions table
-keyed by file_id, where the row with the greatest (computed_at, backbone)
-wins. The merge is order-independent and idempotent, so a replayed batch or a
-restart from the stream checkpoint gives the same table.
+and shipped as a broadcast variable) and adds them to a predictions table as a
+batch of its own. Of a file's rows, the one with the greatest (computed_at, backbone)
+is current, so order doesn't matter, and a replayed batch only writes itself again.
 """
 
 from __future__ import annotations
@@ -16,9 +15,9 @@ from pyspark.sql import functions as F
 
 from inkstone.operators.embeddings import Head, head_table, score_vectors
 from inkstone.session import claim_dir, job_dir, shared_dir
+from inkstone.sources.batches import read_batches, write_batch
 from inkstone.sources.json_io import class_dictionary
 from inkstone.sources.tables import read_table
-from inkstone.sources.upsert import read_keyed, upsert
 from inkstone.streaming.uploads import _exists, _run, read_stream
 
 
@@ -32,7 +31,7 @@ def score_embeddings_stream(spark: SparkSession, root: str, model_id: int = 1, o
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(F.col("features").isNotNull())
         scored = score_vectors(rows, head, keep=["file_id", "backbone", "computed_at"])
-        upsert(spark, table, scored, ["file_id"], order_by=["computed_at", "backbone"])
+        write_batch(scored, table, batch_id)
 
     _run(read_stream(spark, root, "glyph_embeddings"), handle, os.path.join(out, "_checkpoint"))
     names = F.broadcast(class_dictionary(read_table(spark, root, "label_maps"), 1).select(
@@ -42,6 +41,8 @@ def score_embeddings_stream(spark: SparkSession, root: str, model_id: int = 1, o
         return spark.createDataFrame(
             [], "file_id long, backbone string, computed_at timestamp, pred_idx int, pred_label string, confidence double"
         )
-    return read_keyed(spark, table).join(names, "pred_idx", "left").select(
+    newest = F.max(F.struct("computed_at", "backbone", "pred_idx", "probability")).alias("newest")
+    current = read_batches(spark, table).groupBy("file_id").agg(newest).select("file_id", "newest.*")
+    return current.join(names, "pred_idx", "left").select(
         "file_id", "backbone", "computed_at", "pred_idx", "pred_label", F.bround("probability", 4).alias("confidence")
     )

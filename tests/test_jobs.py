@@ -37,22 +37,18 @@ def test_ingest_writes_samples_dictionary_and_quarantine(spark, sf001):
     assert again.count() == len(rows) and spark.read.parquet(os.path.join(out, "samples")).count() == len(rows)
 
 
-def test_prepared_split_counts_follow_quotas(spark, sf001):
-    split, rejected = splits.prepared_split(spark, sf001)
-    got = {}
-    for r in split.groupBy("label", "split").count().collect():
-        got.setdefault(r.label, [0, 0])[0 if r.split == "train" else 1] = r["count"]
-    total = sum(a + b for a, b in got.values())
-    train = sum(a for a, _ in got.values())
-    assert total - train == -(-total // 5)
-    for a, b in got.values():
-        base = (a + b) * train // total
-        assert a in (base, base + 1) and a >= 1
-    assert rejected.filter("samples >= 2").count() == 0
-    accepted = splits.accepted_samples(spark, sf001).count()
-    assert total + rejected.agg(F.sum("samples")).first()[0] == accepted
-    sizes = splits.split_sizes(spark, sf001).filter("label IS NULL").first()
-    assert sizes.train + sizes.val == accepted and sizes.val == -(-accepted // 5)
+def test_prepared_split_keeps_every_class(spark, sf001, tmp_path):
+    accepted = {r.file_name: r.label for r in splits.accepted_samples(spark, sf001).collect()}
+    sides = {r.file_name: r.split for r in splits.stratified_split(spark, sf001).collect()}
+    order = sorted(set(accepted.values()), key=lambda x: x.encode("utf-8"))
+    out = str(tmp_path / "split")
+    rows = splits.prepare_training_split(spark, sf001, out_dir=out).collect()
+    assert {r.file_name: (r.label, r.class_idx, r.split) for r in rows} == {n: (x, order.index(x), sides[n]) for n, x in accepted.items()}
+    small = {x for x in order if list(accepted.values()).count(x) < 2}
+    assert small and {r.label for r in spark.read.parquet(os.path.join(out, "small_classes")).collect()} == small
+    thin = splits.prepare_training_split(spark, sf001, rate=0.3, out_dir=str(tmp_path / "thin")).collect()
+    want = {r.file_name: r.split for r in splits.stratified_subsample(spark, sf001, rate=0.3).collect()}
+    assert {r.file_name: r.split for r in thin} == want and all(order[r.class_idx] == r.label for r in thin)
 
 
 def test_gradient_step_matches_numpy(spark, sf001):

@@ -87,21 +87,13 @@ def test_intake_resumes_across_appended_files(spark, sf001):
     assert rows_of(resumed.toArrow()) == rows_of(whole.select(*resumed.columns).toArrow())
 
 
-def test_embedding_merge_is_order_and_batch_independent(spark, sf001):
+def test_embedding_merge_is_order_and_batch_independent(spark, sf001, tmp_path):
     from oracle import compare, duck
-    from inkstone.plans.embeddings import LATEST_EMBEDDINGS_SQL, _merge_versions
-    from inkstone.sources.upsert import read_keyed, upsert
-
-    rows = read_table(spark, sf001, "glyph_embeddings").select(
-        "file_id", "backbone", "computed_at", "features", F.array("backbone").alias("seen")
-    )
-    parts = rows.randomSplit([1.0, 1.0, 1.0], seed=5)
-    path = os.path.join(tempfile.mkdtemp(prefix="merge-"), "table")
-    for part in reversed(parts):
-        upsert(spark, path, part, ["file_id"], combine=_merge_versions)
-    upsert(spark, path, parts[1], ["file_id"], combine=_merge_versions)
-    table = read_keyed(spark, path).filter(F.col("features").isNotNull()).select(
-        "file_id", "backbone", "computed_at", "features", F.size("seen").cast("long").alias("versions")
-    )
+    from inkstone.plans.embeddings import LATEST_EMBEDDINGS_SQL, latest_embeddings
+
+    parts = read_table(spark, sf001, "glyph_embeddings").randomSplit([1.0, 1.0, 1.0], seed=5)
+    for number, part in enumerate([*reversed(parts), parts[1]]):
+        part.write.parquet(str(tmp_path / str(number) / "glyph_embeddings.parquet"))
+        table = latest_embeddings(spark, str(tmp_path / str(number)), str(tmp_path / "table"), batch=str(number))
     got, want = compare(table, duck(sf001), LATEST_EMBEDDINGS_SQL)
     assert got == want

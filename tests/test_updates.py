@@ -10,8 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from inkstone.operators.training import Params, State, _step
-from inkstone.plans.studies import next_search_trials
-from inkstone.sources import upsert as keyed
+from inkstone.plans.studies import latest_epoch_metrics, next_search_trials
 from inkstone.sources.tables import read_table
 from inkstone.streaming import uploads
 
@@ -61,44 +60,14 @@ def test_hourly_counts_in_any_order_of_arrival(spark, sf001, tmp_path):
     assert got.agg(F.sum("uploads")).first()[0] == table.select("upload_id").distinct().count()
 
 
-class Killed(Exception):
-    pass
-
-
-def _kill(*_):
-    raise Killed
-
-
-def test_keyed_table_survives_a_kill_at_any_point(spark, tmp_path, monkeypatch):
-    path = str(tmp_path / "table")
-    old = spark.createDataFrame([(i, "old") for i in range(40)], "id long, value string")
-    new = spark.createDataFrame([(i, "new") for i in range(20, 60)], "id long, value string")
-
-    def table():
-        return sorted(map(tuple, keyed.read_keyed(spark, path).collect()))
-
-    # Killed before the first rows, then after some of them without the mark of a complete write.
-    with monkeypatch.context() as patch, pytest.raises(Killed):
-        patch.setattr(keyed, "_store_buckets", _kill)
-        keyed.upsert(spark, path, old, ["id"])
-    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    try:
-        old.limit(5).withColumn("key_bucket", F.lit(0)).write.partitionBy("key_bucket").parquet(path + "/rows")
-    finally:
-        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
-    keyed.upsert(spark, path, old, ["id"])
-    assert table() == [(i, "old") for i in range(40)]
-
-    # Killed with the merge stored and half of its buckets lost on the way to the table.
-    def lose_half(spark, path, merge):
-        half = spark.read.parquet(merge).filter("key_bucket < 4").withColumn("value", F.lit("lost"))
-        half.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("key_bucket").parquet(path + "/rows")
-        raise Killed
-
-    with monkeypatch.context() as patch, pytest.raises(Killed):
-        patch.setattr(keyed, "_replace_buckets", lose_half)
-        keyed.upsert(spark, path, new, ["id"])
-    wanted = [(i, "old" if i < 20 else "new") for i in range(60)]
-    assert table() == wanted
-    keyed.upsert(spark, path, new, ["id"])
-    assert table() == wanted
+def test_batches_are_replaced_and_the_newest_rows_count(spark, sf001, tmp_path):
+    log = read_table(spark, sf001, "epoch_metrics")
+    middle = log.select(F.percentile_approx("logged_at", 0.5)).first()[0]
+    target = str(tmp_path / "history")
+    # An earlier state of the log, the whole log twice, and the earlier state again.
+    for name, rows in (("a", log.where(F.col("logged_at") < middle)), ("b", log), ("b", log), ("c", log.where(F.col("logged_at") < middle))):
+        folder = str(tmp_path / f"{name}-{len(os.listdir(tmp_path))}")
+        rows.write.parquet(os.path.join(folder, "epoch_metrics.parquet"))
+        found = latest_epoch_metrics(spark, folder, target, batch=name)
+    whole = latest_epoch_metrics(spark, sf001, str(tmp_path / "whole"))
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, whole.collect()))
