@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from inkstone.session import job_dir, ship_package
+from inkstone.session import hadoop_path, job_dir, ship_package
 from inkstone.sources.tables import read_table
 
 #: Rows handled at once inside a task. Arrow batches are cut to this size, so that results stay small.
@@ -43,12 +45,30 @@ def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
+#: Folder for tables that one piece of work stores on its way.
+_ON_THE_WAY: ContextVar[str | None] = ContextVar("on_the_way", default=None)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written to the shared folder and read again.
 
     Later steps start from the files, so a lost executor costs no recomputation,
     and, other than for a checkpoint, the rows are computed once.
     """
-    path = os.path.join(job_dir(df.sparkSession, "tables"), "rows")
+    path = os.path.join(_ON_THE_WAY.get() or job_dir(df.sparkSession, "tables"), uuid.uuid4().hex)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_alone(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """What ``work`` returns, stored; tables that it stored on the way are removed once they aren't needed."""
+    outer, own = _ON_THE_WAY.get(), job_dir(spark, "on_the_way")
+    _ON_THE_WAY.set(own)
+    try:
+        found = work()
+        _ON_THE_WAY.set(outer)
+        return stored(found)
+    finally:
+        _ON_THE_WAY.set(outer)
+        files, path, _ = hadoop_path(spark, own)
+        files.delete(path, True)

@@ -13,8 +13,8 @@ character are similar without further comparison.
 With more edits allowed, similar lines still share a run of ``SHARED_RUN`` characters or
 more, anywhere in them. Each line is looked up by the smallest hash of every window of that
 length (Schleimer et al., 2003, "Winnowing"), so two lines with such a run always meet, and
-keys grow with the length of a line alone. Only lines of about the same length are brought
-together, so a passage that lines of all lengths quote makes few pairs. Where many still meet, a task compares them and leaves out pairs that are linked already.
+keys grow with the length of a line alone. Only lines of about the same length that have the run at about the
+same place are brought together, so a passage that many lines quote makes few pairs. Where many still meet, a task compares them and leaves out pairs that are linked already.
 
 Similar lines form classes, also by way of others. The first line of a class by
 ``doc_id`` and place stays; the others go, in the same document or another.
@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkstone.llm.components import components
-from inkstone.llm.corpus import documents, map_batches, slices, stored
+from inkstone.llm.corpus import documents, map_batches, slices, stored, stored_alone
 from inkstone.session import ship_package
 
 #: Shorter lines are not compared for edits, as one character can be all that tells them apart.
@@ -80,8 +80,11 @@ def segment_keys(line: str) -> tuple[int | None, ...]:
     return *own, *shorter
 
 
-def run_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of long lines, and for each key the number of its line. Lines that share ``SHARED_RUN`` characters in a row share a key."""
+def run_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of long lines, and for each key the number of its line and its place there.
+
+    Lines that share ``SHARED_RUN`` characters in a row share a key, at the same place of the run.
+    """
     lengths = np.array([len(x) for x in lines])
     codes = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4").astype(np.uint64)
     hashes = np.zeros(len(codes) - GRAM + 1, np.uint64)
@@ -89,15 +92,16 @@ def run_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
         hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + codes[i : i + len(hashes)]
     hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9)
     hashes ^= hashes >> np.uint64(29)
-    window, span = SHARED_RUN - GRAM + 1, 1
+    window, span, place = SHARED_RUN - GRAM + 1, 1, np.arange(len(hashes), dtype=np.int32)
     while span < window:
         step = min(span, window - span)
-        hashes, span = np.minimum(hashes[:-step], hashes[step:]), span + step
+        first = hashes[:-step] <= hashes[step:]  # the first of equal ones
+        hashes, place, span = np.where(first, hashes[:-step], hashes[step:]), np.where(first, place[:-step], place[step:]), span + step
     number = np.repeat(np.arange(len(lines)), lengths)[: len(hashes)]
     inside = np.arange(len(hashes)) + SHARED_RUN <= np.cumsum(lengths)[number]
-    keys, number = hashes[inside].view(np.int64), number[inside]
-    new = np.r_[True, (keys[1:] != keys[:-1]) | (number[1:] != number[:-1])]
-    return keys[new], number[new]
+    keys, number, place = hashes[inside].view(np.int64), number[inside], place[inside]
+    new = np.r_[True, place[1:] != place[:-1]]
+    return keys[new], number[new], place[new] - (np.cumsum(lengths) - lengths)[number[new]]
 
 
 def _agree(a: str, i: int, b: str, j: int) -> int:
@@ -152,7 +156,10 @@ def line_places(texts: DataFrame) -> DataFrame:
 
 
 def long_line_keys(texts: DataFrame) -> DataFrame:
-    """``key``, ``line`` and its length ``n`` for all long lines that share a key with another line."""
+    """``key``, its place ``at``, ``line`` and its length ``n`` for all long lines that share a key with another line at about the same place.
+
+    Edits shift what follows them, so a run that similar lines share is no farther apart in them than the edits allowed.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -160,14 +167,17 @@ def long_line_keys(texts: DataFrame) -> DataFrame:
             piece = np.cumsum([len(x) for x in lines]) // CHARS_AT_ONCE
             for at in np.unique(piece):
                 some = [lines[i] for i in np.flatnonzero(piece == at)]
-                keys, number = run_keys(some)
+                keys, number, place = run_keys(some)
                 hashes, lengths = np.array([_hash(x) for x in some]), np.array([len(x) for x in some], np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(hashes[number]), pa.array(lengths[number])], ["key", "line", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(hashes[number]), pa.array(lengths[number]), pa.array(place.astype(np.int32))], ["key", "line", "n", "at"])
 
-    every = map_batches(texts.where("doc_id IS NOT NULL").select("text"), run, "key long, line long, n int")
+    every = map_batches(texts.where("doc_id IS NOT NULL").select("text"), run, "key long, line long, n int, at int")
     same = Window.partitionBy("key")
-    met = every.select("*", F.min("line").over(same).alias("least"), F.max("line").over(same).alias("most")).where("least <> most")
-    return met.select("key", "line", "n").distinct()
+    beside = same.orderBy("at")
+    shift = F.floor(F.col("n") / CHARS_PER_EDIT)
+    near = [F.col("at") - F.lag("at").over(beside) <= shift, F.lead("at").over(beside) - F.col("at") <= shift]
+    met = every.select("*", F.min("line").over(same).alias("least"), F.max("line").over(same).alias("most"), F.coalesce(near[0], F.lit(False)).alias("after"), F.coalesce(near[1], F.lit(False)).alias("before"))
+    return met.where("least <> most AND (before OR after)").select("key", "line", "n", "at").distinct()
 
 
 def line_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -195,20 +205,24 @@ def compared(pairs: DataFrame, said: DataFrame) -> DataFrame:
 
 
 def _links_within(lines: pd.DataFrame) -> pd.DataFrame:
-    """Links (a, b) that connect all similar lines among ``line`` and ``said``."""
-    lines = lines.drop_duplicates("line")
-    lines = lines.iloc[np.argsort(lines["said"].str.len(), kind="stable")]
-    names, said = lines["line"].to_numpy(), lines["said"].tolist()
+    """Links (a, b) that connect all similar lines among ``line`` and ``said``, which have their key ``at`` about the same place."""
+    lines = lines.drop_duplicates(["line", "at"]).sort_values("at", kind="stable")
+    at = lines["at"].to_numpy()
+    names, number = np.unique(lines["line"].to_numpy(), return_inverse=True)
+    said = lines.drop_duplicates("line").set_index("line")["said"].loc[names].tolist()
     lengths = np.array([len(x) for x in said])
     # An edit changes the counts of characters by two at most.
     counts = np.stack([np.bincount(np.frombuffer(x.encode("utf-32-le"), "<u4") & 31, minlength=32) for x in said])
     group, found = np.arange(len(said)), []
-    for i, line in enumerate(said):
-        edits = allowed_edits(len(line))
-        stop = np.searchsorted(lengths, len(line) + edits, "right")
-        others = i + 1 + np.flatnonzero(group[i + 1 : stop] != group[i])
-        for j in others[np.abs(counts[others] - counts[i]).sum(axis=1) <= 2 * edits]:
-            if group[j] != group[i] and within_edits(line, said[j], edits):
+    stops = np.searchsorted(at, at + lengths[number] // CHARS_PER_EDIT, "right")
+    for k, i in enumerate(number):
+        others = number[k + 1 : stops[k]]
+        edits = np.maximum(1, np.minimum(lengths[others], lengths[i]) // CHARS_PER_EDIT)
+        may = (group[others] != group[i]) & (np.abs(lengths[others] - lengths[i]) <= edits)
+        others, edits = others[may], edits[may]
+        may = np.abs(counts[others] - counts[i]).sum(axis=1) <= 2 * edits
+        for j, allowed in zip(others[may], edits[may]):
+            if group[j] != group[i] and within_edits(said[i], said[j], int(allowed)):
                 group[group == group[j]] = group[i]
                 found.append((names[i], names[j]))
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
@@ -217,10 +231,10 @@ def _links_within(lines: pd.DataFrame) -> pd.DataFrame:
 def links_among_many(members: DataFrame, said: DataFrame) -> DataFrame:
     """Links (a, b) between similar lines with an equal ``key``, which ``size`` lines have: every two chunks of them meet in a task."""
     chunks = F.ceil(F.col("size") / CHUNK)
-    chunked = members.select("key", "line", chunks.alias("chunks"), F.pmod(F.xxhash64("line"), chunks).alias("chunk"))
+    chunked = members.select("key", "line", "at", chunks.alias("chunks"), F.pmod(F.xxhash64("line"), chunks).alias("chunk"))
     others = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
     met = chunked.select("*", F.explode(others).alias("other")).where("chunk <> other OR chunks = 1")
-    met = met.select("key", "line", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"))
+    met = met.select("key", "line", "at", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"))
     return met.join(said, "line").groupBy("key", "low", "high").applyInPandas(_links_within, "a long, b long")
 
 
@@ -270,21 +284,26 @@ def by_length(members: DataFrame) -> DataFrame:
     """
     span = F.floor(F.log("n") / F.log(F.lit(1 + 1.5 / CHARS_PER_EDIT)))
     ranges = F.array(F.struct(span.alias("range"), F.lit(True).alias("own")), F.struct((span + 1).alias("range"), F.lit(False).alias("own")))
-    ranged = members.select("key", "line", "n", F.inline(ranges)).withColumn("key", F.xxhash64("key", "range"))
+    ranged = members.select("key", "line", "n", "at", F.inline(ranges)).withColumn("key", F.xxhash64("key", "range"))
     same = Window.partitionBy("key")
-    return ranged.select("key", "own", "line", "n", F.count("*").over(same).alias("size"), F.max("own").over(same).alias("any_own")).where("size > 1 AND any_own")
+    return ranged.select("key", "own", "line", "n", "at", F.count("*").over(same).alias("size"), F.max("own").over(same).alias("any_own")).where("size > 1 AND any_own")
 
 
 def long_pairs(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of long lines with an equal ``key`` whose lengths differ by no more than the edits allowed."""
-    few = members.select("key", "own", "line", "n")
-    other = few.select("key", F.col("own").alias("other_own"), F.col("line").alias("b"), F.col("n").alias("other_n"))
-    near = F.abs(F.col("n") - F.col("other_n")) <= F.floor(F.least("n", "other_n") / CHARS_PER_EDIT)
+    """Pairs (a, b) of long lines with an equal ``key`` whose lengths, and whose places of it, differ by no more than the edits allowed."""
+    few = members.select("key", "own", "line", "n", "at")
+    other = few.select("key", F.col("own").alias("other_own"), F.col("line").alias("b"), F.col("n").alias("other_n"), F.col("at").alias("other_at"))
+    apart = F.greatest(F.abs(F.col("n") - F.col("other_n")), F.abs(F.col("at") - F.col("other_at")))
+    near = apart <= F.floor(F.least("n", "other_n") / CHARS_PER_EDIT)
     return few.join(other, "key").where("line < b AND (own OR other_own)").where(near).select(F.col("line").alias("a"), "b")
 
 
 def repeated_places(texts: DataFrame) -> DataFrame:
     """``doc_id`` and ``places``, the numbers of its lines that aren't the first of their class."""
+    return stored_alone(texts.sparkSession, lambda: _repeated_places(texts))
+
+
+def _repeated_places(texts: DataFrame) -> DataFrame:
     every = stored(line_places(texts))
     lines = stored(every.groupBy("line", *_KEYS).agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")))
     keys = F.array(*(F.struct(F.col(k).alias("key"), F.lit(k.startswith("own")).alias("own"), F.lit(k.endswith("start")).alias("at_start")) for k in _KEYS))

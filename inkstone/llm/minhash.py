@@ -18,7 +18,6 @@ row without an id. Repeated rows are copies of each other.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from functools import reduce
 from operator import add
@@ -30,8 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkstone.llm.components import components
-from inkstone.llm.corpus import documents, map_batches, slices, stored
-from inkstone.session import job_dir
+from inkstone.llm.corpus import documents, map_batches, slices, stored, stored_alone
 
 SIMILARITY, BANDS, ROWS = 80, 56, 7
 #: Words in a shingle.
@@ -140,10 +138,11 @@ def may_link(similarity: int) -> Column:
 
 def near_duplicates(texts: DataFrame, shingle: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
-    spark = texts.sparkSession
-    folder = job_dir(spark, "near_duplicates")
-    signatures(texts, shingle).write.parquet(os.path.join(folder, "signatures"))
-    signed = spark.read.parquet(os.path.join(folder, "signatures"))
+    return stored_alone(texts.sparkSession, lambda: _near_duplicates(texts, shingle, similarity))
+
+
+def _near_duplicates(texts: DataFrame, shingle: int, similarity: int) -> DataFrame:
+    signed = stored(signatures(texts, shingle))
     contents = signed.where("content IS NOT NULL AND doc_id IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("a"))
     contents = stored(contents)
     # One text for each content; the id alone may belong to several rows.
@@ -153,8 +152,7 @@ def near_duplicates(texts: DataFrame, shingle: int = SHINGLE, similarity: int =
     buckets = stored(named.join(centres, "bucket"))
     candidates = buckets.select("a").distinct().withColumnRenamed("a", "candidate")
     chosen = texts.select("doc_id", "text").join(candidates, F.col("doc_id") == F.col("candidate"), "left_semi")
-    full_sets(chosen, shingle).write.parquet(os.path.join(folder, "sets"))
-    sets = spark.read.parquet(os.path.join(folder, "sets"))
+    sets = stored(full_sets(chosen, shingle))
     stars = buckets.where("a <> centre").select("a", F.col("centre").alias("b")).distinct()
     links = stored(confirmed(stars, sets, similarity))
     groups = components(links)

@@ -100,7 +100,7 @@ def test_long_lines_meet_and_match(spark):
     near = [edited(x, len(x) // 50 - 1, chance) + "#" for x in lines]
     far = ["".join("#" if i % 40 == 0 else c for i, c in enumerate(x)) for x in lines]
     for x, y in zip(lines, near):
-        keys, number = run_keys([x, y])
+        keys, number, _ = run_keys([x, y])
         assert set(keys[number == 0]) & set(keys[number == 1])
     docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(near + ["end"])), (3, "\n".join(far))], "doc_id long, text string")
     left = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
