@@ -35,6 +35,8 @@ EXAMPLE_PAGES, TRAINING_STEPS = 300, 50
 #: Elements of a line, which don't part blocks of text.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Elements that can stand in a head.
+IN_HEAD = frozenset({"base", "basefont", "bgsound", "head", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"})
 HIDDEN = frozenset("head script style noscript template iframe object svg math canvas audio video select datalist textarea".split())
 #: What a new element ends if it is still open: same rule for the elements of a line of the table.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -94,13 +96,12 @@ class Page(HTMLParser):
                 return
 
     def handle_starttag(self, tag, attrs):
+        if self.hidden == ["head"] and tag not in IN_HEAD:
+            self.hidden.clear()  # its end may be left out, and so may the start of the body
         if self.hidden:
-            if tag == self.hidden[-1]:
+            if tag == self.hidden[-1] or self.hidden == ["head"] and tag not in VOID:
                 self.hidden.append(tag)
-            elif not (self.hidden[-1] == "head" and tag == "body"):
-                return
-            else:
-                self.hidden.clear()
+            return
         if tag in HIDDEN:
             if not self.hidden:
                 self.hidden.append(tag)

@@ -68,3 +68,11 @@ def test_odd_rows(spark):
     table = spark.createDataFrame([(1, None, None, "x"), (1, None, None, "x"), (None, "u", "<p>" * 3000 + "deep", "y")], "page_id long, url string, html string, text string")
     assert extract_text(table).count() == 3
     assert extract_text(table.limit(0)).count() == 0
+
+
+def test_heads_end_where_the_body_starts(spark):
+    head = "<html><head><meta charset=utf-8><title>A <b> title</title><style>p {}</style><noscript><link></noscript>"
+    article = "<article><h1>News</h1><p>The first words of this article are here.</p><p>More words follow them in a second one.</p></article>"
+    pages = [head + "</head><body>" + article, head + article, head + "<body>" + article, head + "</head>" + article]
+    found = extract_text(spark.createDataFrame([(i, "u", p) for i, p in enumerate(pages)], "page_id long, url string, html string")).collect()
+    assert len(found) == 4 and {r.text for r in found} == {found[0].text} and "first words" in found[0].text and "title" not in found[0].text
