@@ -13,7 +13,7 @@ character are similar without further comparison.
 With more edits allowed, similar lines still share a run of ``SHARED_RUN`` characters or
 more, anywhere in them. Each line is looked up by the smallest hash of every window of that
 length (Schleimer et al., 2003, "Winnowing"), so two lines with such a run always meet, and
-keys grow with the length of a line alone. Only lines of about the same length that have the run at about the
+keys grow with the length of a line alone. Similar lines share many runs, so about half of the keys suffice (see ``run_keys``). Only lines of about the same length that have the run at about the
 same place are brought together, so a passage that many lines quote makes few pairs. Where many still meet, a task compares them and leaves out pairs that are linked already.
 
 Similar lines form classes, also by way of others. The first line of a class by
@@ -81,9 +81,12 @@ def segment_keys(line: str) -> tuple[int | None, ...]:
 
 
 def run_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of long lines, and for each key the number of its line and its place there.
+    """Keys of long lines, and for each key the number of its line, and its first and last place there.
 
-    Lines that share ``SHARED_RUN`` characters in a row share a key, at the same place of the run.
+    A run of ``SHARED_RUN`` characters has the same key wherever it occurs. An edit changes that many runs
+    of a line at most, so similar lines share all others. Of a line's runs, those with the largest keys
+    are left out, one fewer than it shares with any similar line: the smallest key that two similar lines share stays in both.
+    Where a line repeats a phrase over and over, places that follow each other closely are one stretch.
     """
     lengths = np.array([len(x) for x in lines])
     codes = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4").astype(np.uint64)
@@ -100,8 +103,19 @@ def run_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     number = np.repeat(np.arange(len(lines)), lengths)[: len(hashes)]
     inside = np.arange(len(hashes)) + SHARED_RUN <= np.cumsum(lengths)[number]
     keys, number, place = hashes[inside].view(np.int64), number[inside], place[inside]
-    new = np.r_[True, place[1:] != place[:-1]]
-    return keys[new], number[new], place[new] - (np.cumsum(lengths) - lengths)[number[new]]
+    new = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
+    runs, keys, number, place = np.diff(new, append=len(keys)), keys[new], number[new], place[new]
+    order = np.lexsort((keys, number))
+    whole = lengths - SHARED_RUN + 1
+    shared = whole - SHARED_RUN * (lengths // CHARS_PER_EDIT)
+    from_here = np.cumsum(whole)[number] - np.cumsum(runs[order]) + runs[order]
+    stays = np.where(from_here >= shared[number], keys[order], np.iinfo(np.int64).min)
+    largest = np.maximum.reduceat(stays, np.searchsorted(number, np.arange(len(lines))))
+    order = order[keys[order] <= largest[number]]
+    keys, number, place = keys[order], number[order], place[order]
+    apart = (np.diff(keys) != 0) | (np.diff(number) != 0) | (np.diff(place) > lengths[number[1:]] // CHARS_PER_EDIT)
+    first, last = np.flatnonzero(np.r_[True, apart]), np.flatnonzero(np.r_[apart, True])
+    return keys[first], number[first], np.stack([place[first], place[last]]) - (np.cumsum(lengths) - lengths)[number[first]]
 
 
 def _agree(a: str, i: int, b: str, j: int) -> int:
@@ -156,7 +170,7 @@ def line_places(texts: DataFrame) -> DataFrame:
 
 
 def long_line_keys(texts: DataFrame) -> DataFrame:
-    """``key``, its place ``at``, ``line`` and its length ``n`` for all long lines that share a key with another line at about the same place.
+    """``key``, its places from ``at`` to ``until``, ``line`` and its length ``n`` for all long lines that share a key with another line at about the same place.
 
     Edits shift what follows them, so a run that similar lines share is no farther apart in them than the edits allowed.
     """
@@ -167,17 +181,18 @@ def long_line_keys(texts: DataFrame) -> DataFrame:
             piece = np.cumsum([len(x) for x in lines]) // CHARS_AT_ONCE
             for at in np.unique(piece):
                 some = [lines[i] for i in np.flatnonzero(piece == at)]
-                keys, number, place = run_keys(some)
+                keys, number, places = run_keys(some)
                 hashes, lengths = np.array([_hash(x) for x in some]), np.array([len(x) for x in some], np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(hashes[number]), pa.array(lengths[number]), pa.array(place.astype(np.int32))], ["key", "line", "n", "at"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, hashes[number], lengths[number], *places.astype(np.int32))], ["key", "line", "n", "at", "until"])
 
-    every = map_batches(texts.where("doc_id IS NOT NULL").select("text"), run, "key long, line long, n int, at int")
-    same = Window.partitionBy("key")
-    beside = same.orderBy("at")
+    every = map_batches(texts.where("doc_id IS NOT NULL").select("text"), run, "key long, line long, n int, at int, until int")
+    beside = Window.partitionBy("key").orderBy("at")
+    same = beside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     shift = F.floor(F.col("n") / CHARS_PER_EDIT)
-    near = [F.col("at") - F.lag("at").over(beside) <= shift, F.lead("at").over(beside) - F.col("at") <= shift]
+    earlier = beside.rowsBetween(Window.unboundedPreceding, -1)
+    near = [F.col("at") - F.max("until").over(earlier) <= shift, F.lead("at").over(beside) - F.col("until") <= shift]
     met = every.select("*", F.min("line").over(same).alias("least"), F.max("line").over(same).alias("most"), F.coalesce(near[0], F.lit(False)).alias("after"), F.coalesce(near[1], F.lit(False)).alias("before"))
-    return met.where("least <> most AND (before OR after)").select("key", "line", "n", "at").distinct()
+    return met.where("least <> most AND (before OR after)").select("key", "line", "n", "at", "until").distinct()
 
 
 def line_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -205,7 +220,7 @@ def compared(pairs: DataFrame, said: DataFrame) -> DataFrame:
 
 
 def _links_within(lines: pd.DataFrame) -> pd.DataFrame:
-    """Links (a, b) that connect all similar lines among ``line`` and ``said``, which have their key ``at`` about the same place."""
+    """Links (a, b) that connect all similar lines among ``line`` and ``said``, which have their key about the same place, from ``at`` to ``until``."""
     lines = lines.drop_duplicates(["line", "at"]).sort_values("at", kind="stable")
     at = lines["at"].to_numpy()
     names, number = np.unique(lines["line"].to_numpy(), return_inverse=True)
@@ -214,7 +229,7 @@ def _links_within(lines: pd.DataFrame) -> pd.DataFrame:
     # An edit changes the counts of characters by two at most.
     counts = np.stack([np.bincount(np.frombuffer(x.encode("utf-32-le"), "<u4") & 31, minlength=32) for x in said])
     group, found = np.arange(len(said)), []
-    stops = np.searchsorted(at, at + lengths[number] // CHARS_PER_EDIT, "right")
+    stops = np.searchsorted(at, lines["until"].to_numpy() + lengths[number] // CHARS_PER_EDIT, "right")
     for k, i in enumerate(number):
         others = number[k + 1 : stops[k]]
         edits = np.maximum(1, np.minimum(lengths[others], lengths[i]) // CHARS_PER_EDIT)
@@ -231,10 +246,10 @@ def _links_within(lines: pd.DataFrame) -> pd.DataFrame:
 def links_among_many(members: DataFrame, said: DataFrame) -> DataFrame:
     """Links (a, b) between similar lines with an equal ``key``, which ``size`` lines have: every two chunks of them meet in a task."""
     chunks = F.ceil(F.col("size") / CHUNK)
-    chunked = members.select("key", "line", "at", chunks.alias("chunks"), F.pmod(F.xxhash64("line"), chunks).alias("chunk"))
+    chunked = members.select("key", "line", "at", "until", chunks.alias("chunks"), F.pmod(F.xxhash64("line"), chunks).alias("chunk"))
     others = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
     met = chunked.select("*", F.explode(others).alias("other")).where("chunk <> other OR chunks = 1")
-    met = met.select("key", "line", "at", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"))
+    met = met.select("key", "line", "at", "until", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"))
     return met.join(said, "line").groupBy("key", "low", "high").applyInPandas(_links_within, "a long, b long")
 
 
@@ -284,16 +299,16 @@ def by_length(members: DataFrame) -> DataFrame:
     """
     span = F.floor(F.log("n") / F.log(F.lit(1 + 1.5 / CHARS_PER_EDIT)))
     ranges = F.array(F.struct(span.alias("range"), F.lit(True).alias("own")), F.struct((span + 1).alias("range"), F.lit(False).alias("own")))
-    ranged = members.select("key", "line", "n", "at", F.inline(ranges)).withColumn("key", F.xxhash64("key", "range"))
+    ranged = members.select("key", "line", "n", "at", "until", F.inline(ranges)).withColumn("key", F.xxhash64("key", "range"))
     same = Window.partitionBy("key")
-    return ranged.select("key", "own", "line", "n", "at", F.count("*").over(same).alias("size"), F.max("own").over(same).alias("any_own")).where("size > 1 AND any_own")
+    return ranged.select("key", "own", "line", "n", "at", "until", F.count("*").over(same).alias("size"), F.max("own").over(same).alias("any_own")).where("size > 1 AND any_own")
 
 
 def long_pairs(members: DataFrame) -> DataFrame:
     """Pairs (a, b) of long lines with an equal ``key`` whose lengths, and whose places of it, differ by no more than the edits allowed."""
-    few = members.select("key", "own", "line", "n", "at")
-    other = few.select("key", F.col("own").alias("other_own"), F.col("line").alias("b"), F.col("n").alias("other_n"), F.col("at").alias("other_at"))
-    apart = F.greatest(F.abs(F.col("n") - F.col("other_n")), F.abs(F.col("at") - F.col("other_at")))
+    few = members.select("key", "own", "line", "n", "at", "until")
+    other = few.select("key", F.col("own").alias("other_own"), F.col("line").alias("b"), F.col("n").alias("other_n"), F.col("at").alias("other_at"), F.col("until").alias("other_until"))
+    apart = F.greatest(F.abs(F.col("n") - F.col("other_n")), F.col("at") - F.col("other_until"), F.col("other_at") - F.col("until"))
     near = apart <= F.floor(F.least("n", "other_n") / CHARS_PER_EDIT)
     return few.join(other, "key").where("line < b AND (own OR other_own)").where(near).select(F.col("line").alias("a"), "b")
 

@@ -117,3 +117,13 @@ def test_many_long_lines_that_share_a_phrase(spark):
         kept.append(line)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert sorted(r.text for r in drop_repeated_lines(docs).collect()) == sorted(kept)
+
+
+def test_few_keys_for_long_lines():
+    # Made up: a line of random letters, and one that says the same over and over.
+    chance = random.Random(7)
+    line, same = "".join(chance.choices("abcdefghij", k=20_000)), "over and " * 2000
+    _, number, places = run_keys([line, same])
+    assert sum(number == 0) < len(line) / 15
+    assert sum(number == 1) <= 9
+    assert (places[0] <= places[1]).all() and places[1].max() < len(line)
