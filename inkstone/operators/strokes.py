@@ -7,6 +7,8 @@ drawn with the later point's brush radius; a stroke of one point is a dot.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -20,6 +22,8 @@ from inkstone.session import ship_package
 CANVAS = 300
 # Segments rendered by one task into one partial canvas of a drawing.
 SEGMENTS_PER_TILE = 20_000
+# Canvases built at once inside one task.
+CANVASES = 64
 
 
 def stroke_sessions(strokes: DataFrame, canvas: int = CANVAS) -> DataFrame:
@@ -88,6 +92,20 @@ def segments(strokes: DataFrame, bucket_width: int = 65_536) -> DataFrame:
     )
 
 
+def build_canvases(batches: Iterator[pa.RecordBatch], canvas: int = CANVAS) -> Iterator[pa.RecordBatch]:
+    """``drawing_id``, ``pixels`` and ``ink`` from each drawing's id and its words of black pixels, a few drawings at a time."""
+    for batch in (b.slice(start, CANVASES) for b in batches for start in range(0, b.num_rows, CANVASES)):
+        out, ink = [], []
+        for entries in batch.column(1):
+            packed = np.zeros(-(-canvas * canvas // 64), dtype=">i8")
+            if entries.is_valid:
+                packed[entries.values.field("word").to_numpy()] = entries.values.field("bits").to_numpy()
+            black = np.unpackbits(packed.view(np.uint8))[: canvas * canvas].astype(bool)
+            out.append(np.where(black, 0, 255).astype(np.uint8).tobytes())
+            ink.append(int(black.sum()))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary()), pa.array(ink, pa.int64())], names=["drawing_id", "pixels", "ink"])
+
+
 def rasterize(strokes: DataFrame, canvas: int = CANVAS, per_tile: int = SEGMENTS_PER_TILE) -> DataFrame:
     """One white canvas per drawing with its strokes in black, and the ink count.
 
@@ -138,21 +156,4 @@ def rasterize(strokes: DataFrame, canvas: int = CANVAS, per_tile: int = SEGMENTS
         ]
     )
 
-    def build(batches):
-        for batch in batches:
-            ids = batch.column(0).to_pylist()
-            lists = batch.column(1).to_pylist()
-            out, ink = [], []
-            for entries in lists:
-                packed = np.zeros(words, dtype=">i8")
-                for e in entries or []:
-                    packed[e["word"]] = e["bits"]
-                black = np.unpackbits(packed.view(np.uint8))[: canvas * canvas].astype(bool)
-                out.append(np.where(black, 0, 255).astype(np.uint8).tobytes())
-                ink.append(int(black.sum()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(out, pa.binary()), pa.array(ink, pa.int64())],
-                names=["drawing_id", "pixels", "ink"],
-            )
-
-    return rows.select("drawing_id", "w").mapInArrow(build, schema)
+    return rows.select("drawing_id", "w").mapInArrow(lambda batches: build_canvases(batches, canvas), schema)
