@@ -1,10 +1,18 @@
-"""Tasks hold few canvases at once."""
+"""Tasks hold few canvases and logits at once."""
 
 from __future__ import annotations
 
 import pyarrow as pa
 
-from inkstone.operators import strokes
+from inkstone.operators import embeddings, strokes
+
+
+def test_logits_are_held_for_few_vectors_at_once():
+    batch = pa.RecordBatch.from_pydict({"file_id": list(range(10_000))})
+    for classes in (0, 1, 1_532, 5_000_000):
+        parts = list(embeddings.few_at_once([batch], classes)) if classes < 1_000_000 else list(embeddings.few_at_once([batch.slice(0, 9)], classes))
+        assert max(p.num_rows for p in parts) * classes <= max(embeddings.LOGITS, classes)
+        assert [i for p in parts for i in p.column(0).to_pylist()] == list(range(10_000 if classes < 1_000_000 else 9))
 
 
 def test_canvases_are_built_a_few_at_a_time():
