@@ -14,7 +14,8 @@ With more edits allowed, similar lines still share a run of ``SHARED_RUN`` chara
 more, anywhere in them. Each line is looked up by the smallest hash of every window of that
 length (Schleimer et al., 2003, "Winnowing"), so two lines with such a run always meet, and
 keys grow with the length of a line alone. Similar lines share many runs, so about half of the keys suffice (see ``run_keys``). Only lines of about the same length that have the run at about the
-same place are brought together, so a passage that many lines quote makes few pairs. Where many still meet, a task compares them and leaves out pairs that are linked already.
+same place are brought together, so a passage that many lines quote makes few pairs. Where many still meet, a task
+compares them and leaves out pairs that are linked already, or that also meet by a smaller key.
 
 Similar lines form classes, also by way of others. The first line of a class by
 ``doc_id`` and place stays; the others go, in the same document or another.
@@ -54,7 +55,9 @@ GRAM = 16
 PAIRED = 256
 CHUNK = 4096
 #: Characters whose keys are computed at once.
-CHARS_AT_ONCE = 1 << 20
+CHARS_AT_ONCE = 1 << 18
+#: Pairs of lines that are compared at once.
+PAIRS_AT_ONCE = 1 << 13
 
 _KEYS = ("own_start", "own_end", "shorter_start", "shorter_end")
 
@@ -151,6 +154,83 @@ def within_edits(a: str, b: str, edits: int = 1) -> bool:
     return False
 
 
+class Comparison:
+    """``within_edits`` for many pairs of ``lines`` at once."""
+
+    def __init__(self, lines: list[str]) -> None:
+        self.lengths = np.array([len(x) for x in lines], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        codes = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4")
+        letters = np.repeat(np.arange(len(lines)) * 32, self.lengths) + (codes & 31)
+        self.counts = np.bincount(letters, minlength=len(lines) * 32).reshape(-1, 32).astype(np.int32)
+        # Characters from each place on: one, and the hashes of 8 and of 64.
+        self.ahead = {1: np.r_[codes, np.zeros(2 * 64, np.uint32)]}
+        for width in (8, 64):
+            parts = self.ahead[width // 8]
+            hashes = np.zeros(len(parts), np.uint64)
+            for i in range(0, width, width // 8):
+                hashes[: len(parts) - i] = hashes[: len(parts) - i] * np.uint64(0x9E3779B97F4A7C15) + parts[i:]
+            self.ahead[width] = hashes ^ hashes >> np.uint64(32)
+
+    def _agree(self, x: np.ndarray, y: np.ndarray, most: np.ndarray) -> np.ndarray:
+        """How many characters are the same from places ``x`` and ``y`` on, up to ``most``."""
+        same = np.zeros(len(x), np.int64)
+        begun = np.flatnonzero((self.ahead[1][x] == self.ahead[1][y]) & (most > 0))
+        for width in (64, 8, 1):
+            going = begun
+            while len(going):
+                at = same[going]
+                going = going[(self.ahead[width][x[going] + at] == self.ahead[width][y[going] + at]) & (at < most[going])]
+                same[going] += width
+        return np.minimum(same, most)
+
+    def within(self, a: np.ndarray, b: np.ndarray, edits: np.ndarray) -> np.ndarray:
+        """Whether at most ``edits`` lead from line ``a`` to line ``b``, both given by number."""
+        found = np.zeros(len(a), bool)
+        # An edit changes the length by one at most, and the counts of characters by two.
+        may = np.flatnonzero(np.abs(self.lengths[a] - self.lengths[b]) <= edits)
+        for part in np.array_split(may, len(may) // PAIRS_AT_ONCE + 1):
+            part = part[np.abs(self.counts[a[part]] - self.counts[b[part]]).sum(axis=1) <= 2 * edits[part]]
+            part = part[np.argsort(edits[part], kind="stable")]
+            while len(part):
+                now = part[-max(1, CHARS_AT_ONCE // (2 * int(edits[part[-1]]) + 3)) :]
+                found[now] = self._reached(a[now], b[now], edits[now])
+                part = part[: -len(now)]
+        return found
+
+    def _reached(self, a: np.ndarray, b: np.ndarray, edits: np.ndarray) -> np.ndarray:
+        """``within`` for pairs that are worked on together; ``reach`` has a row for each pair."""
+        gap, most = self.lengths[b] - self.lengths[a], int(edits.max())
+        found, reach = np.zeros(len(a), bool), np.full((len(a), 2 * most + 3), -1)
+        for spent in range(most + 1):
+            left = np.flatnonzero(~found & (edits >= spent))
+            shifts = np.arange(-spent, spent + 1)
+            spare = (edits - spent)[left, None]
+            pair, shift = np.nonzero(np.abs(shifts - gap[left, None]) <= spare)
+            pair, shift = left[pair], shifts[shift]
+            column, ends = shift + most + 1, self.lengths[a[pair]]
+            i = np.maximum(np.maximum(reach[pair, column], reach[pair, column + 1]) + 1, reach[pair, column - 1])
+            end = np.minimum(ends, self.lengths[b[pair]] - shift)
+            i = np.minimum(i, end)
+            i += self._agree(self.starts[a[pair]] + i, self.starts[b[pair]] + i + shift, end - i)
+            reach[pair, column] = i
+            found[pair[(shift == gap[pair]) & (i == ends)]] = True
+        return found
+
+    def similar(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether the lines of each pair differ by no more edits than their length allows."""
+        return self.within(a, b, np.maximum(1, np.minimum(self.lengths[a], self.lengths[b]) // CHARS_PER_EDIT))
+
+
+def run_keys_in_parts(lines: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``run_keys`` of some lines after the other, so that memory stays small."""
+    piece = np.cumsum([len(x) for x in lines]) // CHARS_AT_ONCE
+    for at in np.unique(piece):
+        some = np.flatnonzero(piece == at)
+        keys, number, places = run_keys([lines[i] for i in some])
+        yield keys, some[number], places.astype(np.int32)
+
+
 def line_places(texts: DataFrame) -> DataFrame:
     """Each line that can go: ``line`` (hash), its segments' keys, ``doc_id`` and ``place``."""
     names = ["line", *_KEYS, "doc_id", "place"]
@@ -178,12 +258,9 @@ def long_line_keys(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             lines = list({x for text in batch.column(0).to_pylist() for x in map(str.strip, (text or "").split("\n")) if len(x) >= LONG})
-            piece = np.cumsum([len(x) for x in lines]) // CHARS_AT_ONCE
-            for at in np.unique(piece):
-                some = [lines[i] for i in np.flatnonzero(piece == at)]
-                keys, number, places = run_keys(some)
-                hashes, lengths = np.array([_hash(x) for x in some]), np.array([len(x) for x in some], np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, hashes[number], lengths[number], *places.astype(np.int32))], ["key", "line", "n", "at", "until"])
+            hashes, lengths = np.array([_hash(x) for x in lines]), np.array([len(x) for x in lines], np.int32)
+            for keys, number, places in run_keys_in_parts(lines):
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, hashes[number], lengths[number], *places)], ["key", "line", "n", "at", "until"])
 
     every = map_batches(texts.where("doc_id IS NOT NULL").select("text"), run, "key long, line long, n int, at int, until int")
     beside = Window.partitionBy("key").orderBy("at")
@@ -211,35 +288,61 @@ def compared(pairs: DataFrame, said: DataFrame) -> DataFrame:
     """The pairs (a, b) of similar lines."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = [within_edits(x, y, allowed_edits(min(len(x), len(y)))) for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+        for batch in slices(batches, PAIRS_AT_ONCE // 8):
+            said = pa.chunked_array([batch.column("said_a"), batch.column("said_b")]).combine_chunks().dictionary_encode()
+            number = said.indices.to_numpy()
+            near = Comparison(said.dictionary.to_pylist()).similar(number[: batch.num_rows], number[batch.num_rows :])
+            yield batch.select(["a", "b"]).filter(pa.array(near))
 
     side = lambda c: said.select(F.col("line").alias(c), F.col("said").alias(f"said_{c}"))
     return map_batches(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "said_a", "said_b"), run, "a long, b long")
 
 
+def _meet_before(said: list[str], key: int) -> np.ndarray:
+    """For every two lines, whether they also have a smaller key than ``key`` in common, at about the same place."""
+    lengths = np.array([len(x) for x in said])
+    parts = [(k[k < key], n[k < key], p[:, k < key]) for k, n, p in run_keys_in_parts(said)]
+    keys, number, (first, last) = (np.concatenate(c, axis=-1) for c in zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    met = np.zeros((len(said), len(said)), bool)
+    for rows in np.split(order, np.flatnonzero(np.diff(keys[order])) + 1):
+        if len(rows) > 1:
+            n, starts, ends = number[rows], first[rows], last[rows]
+            shift = lengths[n] // CHARS_PER_EDIT
+            near = True
+            if starts.max() - ends.min() > shift.min():
+                near = np.maximum(starts[:, None] - ends, starts - ends[:, None]) <= np.minimum(shift[:, None], shift)
+            met[np.ix_(n, n)] |= near
+    return met
+
+
 def _links_within(lines: pd.DataFrame) -> pd.DataFrame:
-    """Links (a, b) that connect all similar lines among ``line`` and ``said``, which have their key about the same place, from ``at`` to ``until``."""
+    """Links (a, b) between similar lines among ``line`` and ``said``, which have their key about the same place, from ``at`` to ``until``.
+
+    Lines that are linked already, by way of others, aren't compared. Nor are those that also meet by a smaller key, as they are compared there.
+    """
     lines = lines.drop_duplicates(["line", "at"]).sort_values("at", kind="stable")
     at = lines["at"].to_numpy()
     names, number = np.unique(lines["line"].to_numpy(), return_inverse=True)
     said = lines.drop_duplicates("line").set_index("line")["said"].loc[names].tolist()
-    lengths = np.array([len(x) for x in said])
-    # An edit changes the counts of characters by two at most.
-    counts = np.stack([np.bincount(np.frombuffer(x.encode("utf-32-le"), "<u4") & 31, minlength=32) for x in said])
-    group, found = np.arange(len(said)), []
-    stops = np.searchsorted(at, lines["until"].to_numpy() + lengths[number] // CHARS_PER_EDIT, "right")
+    keys, _, places = run_keys([said[number[0]]])
+    met = _meet_before(said, keys[places[0] == at[0]][0])
+    compare = Comparison(said)
+    stops = np.searchsorted(at, lines["until"].to_numpy() + compare.lengths[number] // CHARS_PER_EDIT, "right")
+    group, found, waiting, pairs = np.arange(len(said)), [], [], 0
     for k, i in enumerate(number):
         others = number[k + 1 : stops[k]]
-        edits = np.maximum(1, np.minimum(lengths[others], lengths[i]) // CHARS_PER_EDIT)
-        may = (group[others] != group[i]) & (np.abs(lengths[others] - lengths[i]) <= edits)
-        others, edits = others[may], edits[may]
-        may = np.abs(counts[others] - counts[i]).sum(axis=1) <= 2 * edits
-        for j, allowed in zip(others[may], edits[may]):
-            if group[j] != group[i] and within_edits(said[i], said[j], int(allowed)):
-                group[group == group[j]] = group[i]
-                found.append((names[i], names[j]))
+        others = others[(group[others] != group[i]) & ~met[i, others]]
+        waiting.append((np.full(len(others), i), others))
+        pairs += len(others)
+        if pairs >= PAIRS_AT_ONCE or k == len(number) - 1:
+            a, b = (np.concatenate(c) for c in zip(*waiting))
+            near = compare.similar(a, b)
+            for i, j in zip(a[near], b[near]):
+                if group[i] != group[j]:
+                    group[group == group[j]] = group[i]
+                    found.append((names[i], names[j]))
+            waiting, pairs = [], 0
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
+import numpy as np
+import pandas as pd
 from hypothesis import given
 from hypothesis import strategies as st
 
-from inkstone.llm.line_dedup import LEAST_CHARS, PAIRED, allowed_edits, cut_repeated_lines, drop_repeated_lines, run_keys, within_edits
+from inkstone.llm import line_dedup
+from inkstone.llm.line_dedup import LEAST_CHARS, PAIRED, Comparison, allowed_edits, cut_repeated_lines, drop_repeated_lines, run_keys, within_edits
 
 
 def distance(a: str, b: str) -> int:
@@ -25,6 +29,42 @@ def test_banded_distance(a, b, edits):
     assert within_edits(a, b, edits) == (distance(a, b) <= edits)
 
 
+def test_distances_of_many_pairs():
+    # Made up: random letters, edited up to and beyond what is allowed.
+    chance = random.Random(8)
+    lines = ["".join(chance.choices("abcdef", k=n)) for n in (0, 1, 60, 149, 150, 400)]
+    lines += [edited(x, k, chance) for x in lines[2:] for k in (1, 2, 3, 8, 9)]
+    a, b = (x.ravel() for x in np.indices((len(lines), len(lines))))
+    edits = np.array([chance.choice([1, 2, 3, 8]) for _ in a])
+    assert Comparison(lines).within(a, b, edits).tolist() == [within_edits(lines[i], lines[j], k) for i, j, k in zip(a, b, edits)]
+
+
+def test_lines_that_meet_by_many_keys_are_compared_once(monkeypatch):
+    # Made up: all lines share a long passage, and every other one is an edited copy of the line before it.
+    chance = random.Random(9)
+    letters = lambda n: "".join(chance.choices("abcdefghij", k=n))
+    passage, lines, compared = letters(400), [], Counter()
+    for _ in range(20):
+        lines.append(passage + letters(100))
+        lines.append(edited(lines[-1], 5, chance))
+
+    def similar(self, a, b, whole=Comparison.similar):
+        compared.update(frozenset(x) for x in zip(a.tolist(), b.tolist()))
+        return whole(self, a, b)
+
+    monkeypatch.setattr(Comparison, "similar", similar)
+    # All lines are in every group, so that they have the same numbers.
+    keys, number, (at, until) = run_keys(lines)
+    table = pd.DataFrame({"key": keys, "line": number, "at": at, "until": until, "said": [lines[i] for i in number]})
+    groups = [group for _, group in table.groupby("key") if group["line"].nunique() == len(lines)]
+    shared = pd.concat(map(line_dedup._links_within, groups))
+    assert len(groups) > 1 and max(compared.values()) == 1
+    monkeypatch.undo()
+    links = pd.concat(line_dedup._links_within(group) for _, group in table.groupby("key"))
+    assert {frozenset(x) for x in zip(links.a, links.b)} == {frozenset((i, i + 1)) for i in range(0, 40, 2)}
+    assert len(shared) <= len(links)
+
+
 def plain(texts: dict[int, str | None]) -> dict[int, str | None]:
     places = [(doc, i, x.strip()) for doc in sorted(texts) for i, x in enumerate((texts[doc] or "").split("\n")) if x.strip()]
     distinct = list(dict.fromkeys(x for *_, x in places))
