@@ -38,9 +38,11 @@ DECODED_AT_ONCE = 1 << 20
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space with the characters up to the next white space. Words never span two chunks.
 CHUNKS = re.compile(rf"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
-TWO_WHITE = re.compile(f"[{WHITE}]{{2}}")
-#: A lone surrogate, which no text holds.
-MARK = "\udfff"
+#: White space of more than one byte in UTF-8.
+WIDE_WHITE = [chr(c) for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
+#: Kinds of bytes: a space, other white space, a letter or digit, any other sign, and a part of a wider character.
+SPACE, BREAK, LETTER, SIGN, WIDE = range(5)
+KINDS = np.array([SPACE if b == 32 else BREAK if 9 <= b <= 13 else WIDE if b > 127 else LETTER if chr(b).isalnum() else SIGN for b in range(256)], np.uint8)
 #: The split pattern of byte-level vocabularies.
 WORDS = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE}\p{{L}}\p{{N}}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
@@ -94,20 +96,39 @@ class BytePairCoder:
         self.letters = np.frombuffer(b"".join(bytes_of), np.uint8)
         longest_first = sorted(self.added, key=len, reverse=True)
         self.split_added = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.added else None
+        #: Texts with one of these are cut by patterns, others by their bytes.
+        self.unusual = [*WIDE_WHITE, *self.added]
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        chunks = [self._chunks(text) for text in texts]
+        texts = list(texts)
+        written = [text.encode("utf-8") for text in texts]
+        starts = np.cumsum([0, *map(len, written)])
+        data = b"".join(written)
+        firsts = self._chunk_starts(texts, starts, np.frombuffer(data, np.uint8))
+        offsets = np.append(firsts, len(data))
+        chunks = pa.LargeStringArray.from_buffers(len(firsts), pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
+        ids, sizes = self._remembered(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
+        which = chunks.indices.to_numpy()
+        lengths = sizes[which]
+        before = np.concatenate([[0], np.cumsum(lengths)])
+        shifts = (np.cumsum(sizes) - sizes)[which] - before[:-1]
+        found = ids[np.repeat(shifts, lengths) + np.arange(before[-1])]
+        limits = before[np.searchsorted(firsts, starts)]
+        return [found[start:end] for start, end in zip(limits[:-1], limits[1:])]
+
+    def _remembered(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of different chunks in a row, and how many each one has."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set().union(*chunks).difference(self.known))
-        self.known.update(zip(new, self._encode_chunks(new)))
-        found = [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32) for own in chunks]
-        for chunk in new:
-            if len(chunk) > REMEMBERED_LENGTH:
-                del self.known[chunk]
-        return found
+        found = list(map(self.known.get, chunks))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(new, self._encode_chunks([chunks[i] for i in new])):
+            found[i] = ids
+            if len(chunks[i]) <= REMEMBERED_LENGTH:
+                self.known[chunks[i]] = ids
+        return np.frombuffer(b"".join(found), np.int32), np.fromiter(map(len, found), np.int64, len(found)) // 4
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that the ids stand for; invalid UTF-8 becomes U+FFFD."""
@@ -119,19 +140,31 @@ class BytePairCoder:
             pieces.append(self.letters[np.repeat(shifts, lengths) + np.arange(lengths.sum())].tobytes())
         return b"".join(pieces).decode("utf-8", "replace")
 
+    def _chunk_starts(self, texts: list[str], starts: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        """Where chunks start in the UTF-8 bytes of all texts, which start at ``starts``."""
+        kinds = KINDS[letters]
+        white = kinds <= BREAK
+        begins = white.copy()
+        begins[1:] &= ~white[:-1]
+        begins[1:] |= (kinds[1:] == SIGN) & (kinds[:-1] == LETTER)
+        # A single break before a word is a word itself; of several, only the last one is.
+        begins[2:] |= ~white[2:] & (kinds[1:-1] == BREAK) & ~white[:-2]
+        begins[starts[:-1][np.diff(starts) > 0]] = True
+        for text, start, end in zip(texts, starts[:-1].tolist(), starts[1:].tolist()):
+            if any(map(text.__contains__, self.unusual)):
+                sizes = [len(chunk.encode("utf-8")) for chunk in self._chunks(text)]
+                begins[start:end] = False
+                begins[start + np.cumsum([0, *sizes[:-1]])] = True
+        return np.flatnonzero(begins)
+
     def _chunks(self, text: str) -> list[str]:
         """Pieces of the text that meet where words meet."""
-        if self.added and any(token in text for token in self.added):
-            pieces = self.split_added.split(text)
-            return [c for p in pieces for c in ([p] if p in self.added else CHUNKS.findall(p))]
-        if TWO_WHITE.search(text):
-            return CHUNKS.findall(text)
-        first, *rest = text.replace("\n", MARK + "\n").replace(" ", MARK + " ").split(MARK)
-        return [first, *rest] if first else rest
+        pieces = self.split_added.split(text) if self.added else [text]
+        return [c for p in pieces for c in ([p] if p in self.added else CHUNKS.findall(p))]
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        # A chunk of letters after one character of white space is a word as it is.
-        several = {c: WORDS.findall(c) for c in chunks if c[0] != " " or not c[1:].isalpha() if c not in self.added}
+        # A chunk of letters, after a space or not, is a word as it is.
+        several = {c: WORDS.findall(c) for c in chunks if not c.removeprefix(" ").isalpha() if c not in self.added}
         words = list(set(chunks).difference(several).union(*several.values()))
         ids = dict(zip(words, self._encode_words(words)))
         return [b"".join([ids[w] for w in several[c]]) if c in several else ids[c] for c in chunks]

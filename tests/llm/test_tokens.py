@@ -42,6 +42,20 @@ def test_any_text_encodes_like_the_library(library, text):
     assert bpe.coder(tokenizer_json()).encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_words_beside_signs_are_merged_once():
+    own = bpe.BytePairCoder(tokenizer_json())
+    own.encode(["Cabin, a cabin. A cabin!\nCabin (cabin)"])
+    assert set(own.known) == {"Cabin", ",", " a", " cabin", ".", " A", "!", "\n", " (cabin", ")"}
+
+
+# White space and signs in every order, where chunks of a text may meet at a wrong place.
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.text(st.sampled_from(" \n\t\r.,'sa1é\xa0\u3000"), max_size=12), max_size=4))
+def test_texts_of_a_batch_keep_apart(library, texts):
+    found = bpe.coder(tokenizer_json()).encode(texts)
+    assert [ids.tolist() for ids in found] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 @given(st.lists(st.sampled_from(list(b"aethin ")), min_size=1, max_size=bpe.SHORT_WORD))
 def test_both_ways_of_merging_agree(letters):
     own = bpe.coder(tokenizer_json())
