op6_benchmark_overlap, pipeline: hash word shingles in compiled code

Symptom: Finding benchmark passages took most of its CPU time in one scan, the one that cuts documents into words and hashes each run of three words.
Evidence: Both the lower-casing of words and the hashing ran as lambdas over arrays. Spark interprets these for every element and leaves compiled code for the whole step.
Fix: A text is put in lower case as a whole before it is cut, and its places become rows before they are hashed. Hashes, join and results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 668 -> 326 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 240 -> 240 MB; at 6 GB of input CPU 4934 -> 1713 s, shuffle 1.80 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 12.23 -> 12.23 GB, longest task 69 -> 22 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 0.6 GB of input CPU 292 -> 226 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 156 -> 156 MB.

@@ -32,9 +32,9 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def words_of(text: Column) -> Column:
     """The words of a text, with only A to Z in lower case."""
-    plain = lambda w: F.octet_length(w) == F.length(w)
-    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), _BETWEEN), "")
-    return F.transform(words, lambda w: F.when(plain(w), F.lower(w)).otherwise(F.translate(w, _UPPER, _LOWER)))
+    plain = F.octet_length(text) == F.length(text)
+    lower = F.when(plain, F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
+    return F.array_remove(F.split(F.coalesce(lower, F.lit("")), _BETWEEN), "")
 
 
 def _shingle(words: str, i: Column, size: int) -> Column:
@@ -65,12 +65,21 @@ def _send(small: DataFrame) -> DataFrame:
     return F.broadcast(small) if small.count() <= SENT_SHINGLES else small
 
 
+def shingle_places(texts: DataFrame, size: int) -> DataFrame:
+    """Every ``place`` of a text with its ``shingle`` of ``size`` words, from ``doc_id`` and ``words``; ``n`` counts the words.
+
+    Places become rows before they are hashed: Spark compiles that, but interprets a lambda over an array.
+    """
+    places = texts.select("doc_id", "words", F.explode(_places(F.size("words") - size + 1)).alias("place"))
+    return places.select("doc_id", F.size("words").alias("n"), "place", _shingle("words", F.col("place"), size).alias("shingle"))
+
+
 def find_windows(texts: DataFrame, windows: DataFrame) -> DataFrame:
     """``doc_id``, ``start``, ``length`` and ``window`` wherever a benchmark window occurs in a document."""
     shingles = windows.select("window", "length", F.inline("shingles")).distinct()
     sizes = [r.size for r in windows.select(F.least(F.col("length"), F.lit(SHINGLE)).alias("size")).distinct().collect()]
     texts = texts.select("doc_id", words_of(F.col("text")).alias("words"))
-    places = [texts.select("doc_id", F.size("words").alias("n"), F.posexplode(F.transform(_places(F.size("words") - size + 1), lambda i: _shingle("words", i, size))).alias("place", "shingle")) for size in sorted(sizes)]
+    places = [shingle_places(texts, size) for size in sorted(sizes)]
     if not places:
         return texts.select("doc_id", F.lit(0).alias("start"), F.lit(0).alias("length"), F.lit(0).cast("long").alias("window")).limit(0)
     every = places[0]

@@ -45,6 +45,26 @@ def test_windows_match_brute_force(spark, data_dir, tmp_path):
     assert overlap.drop_contaminated(docs, spark.createDataFrame([], "item_id long, text string")).count() == len(texts)
 
 
+def test_documents_are_cut_by_compiled_code(spark):
+    texts = spark.createDataFrame([(1, "A b. c d"), (2, "É B"), (3, None)], "doc_id long, text string")
+    places = overlap.shingle_places(texts.select("doc_id", overlap.words_of(texts["text"]).alias("words")), 3)
+    assert "lambda" not in places._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.doc_id, r.n, r.place) for r in places.collect()) == [(1, 4, 0), (1, 4, 1)]
+
+
+def test_overlap_of_odd_rows(spark, tmp_path):
+    # Made up: ids that are missing or shared, texts without words, and letters beyond A to Z.
+    items = [(1, "One two three four"), (2, "É zed"), (None, "lone"), (4, None), (5, "one TWO three four")]
+    texts = [(None, "x ONE, two three four"), (None, None), (7, "É ZED"), (7, "é zed"), (7, "É ZED"), (8, "lone"), (9, ".."), (10, "éOne two three four"), (11, "İI É zEd one-two")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    got = [(r.doc_id, r.n_words, r.n_hit, r.n_items) for r in overlap.benchmark_overlap(spark, str(tmp_path)).collect()]
+    want = [(None, 5, 4, 2), (None, 0, 4, 2), (7, 2, 2, 1), (7, 2, 2, 1), (7, 2, 2, 1), (8, 1, 1, 0), (9, 0, 0, 0), (10, 4, 0, 0), (11, 5, 2, 1)]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    assert overlap.contamination(docs.limit(0), spark.createDataFrame(items, "item_id long, text string")).count() == 0
+
+
 def _groups(texts: dict[int, str | None]) -> dict[int, int]:
     sets = {}
     for i, text in texts.items():
