op6_benchmark_overlap: count words by the split that also finds them

Symptom: Counting the words of each document took a third of the query's CPU time.
Evidence: The count collected every match of a pattern through regexp_extract_all. Over an eighth of 0.1 GB that took 2.3 s, and 0.4 to 0.5 s by splitting the same texts.
Fix: The count is the size of the same split that cuts texts into words, so there is only one definition of a word. Counts are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 668 -> 326 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 240 -> 240 MB; at 6 GB of input CPU 4934 -> 1713 s, shuffle 1.80 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 12.23 -> 12.23 GB, longest task 69 -> 22 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 0.6 GB of input CPU 292 -> 226 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 156 -> 156 MB.

@@ -26,15 +26,17 @@ WINDOW, SHINGLE = 10, 3
 SENT_SHINGLES = 1_000_000
 
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), _BETWEEN), "")
+
+
 def words_of(text: Column) -> Column:
     """The words of a text, with only A to Z in lower case."""
     plain = F.octet_length(text) == F.length(text)
-    lower = F.when(plain, F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
-    return F.array_remove(F.split(F.coalesce(lower, F.lit("")), _BETWEEN), "")
+    return _split(F.when(plain, F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER)))
 
 
 def _shingle(words: str, i: Column, size: int) -> Column:
@@ -119,7 +121,7 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the words and benchmark items of passages that it shares with the benchmark."""
     texts = documents(spark, tables_dir)
     found = contamination(texts, read_table(spark, tables_dir, "benchmark")).withColumnRenamed("doc_id", "same")
-    counted = texts.select("doc_id", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("long").alias("n_words"))
+    counted = texts.select("doc_id", F.size(_split(F.col("text"))).cast("long").alias("n_words"))
     items = F.coalesce("item_ids", F.array().cast("array<string>"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return counted.join(found, F.col("doc_id").eqNullSafe(F.col("same")), "left").select(

@@ -59,7 +59,9 @@ def test_overlap_of_odd_rows(spark, tmp_path):
     spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    got = [(r.doc_id, r.n_words, r.n_hit, r.n_items) for r in overlap.benchmark_overlap(spark, str(tmp_path)).collect()]
+    report = overlap.benchmark_overlap(spark, str(tmp_path))
+    assert "regexp" not in report._jdf.queryExecution().optimizedPlan().toString()  # slower than a split for counting words
+    got = [(r.doc_id, r.n_words, r.n_hit, r.n_items) for r in report.collect()]
     want = [(None, 5, 4, 2), (None, 0, 4, 2), (7, 2, 2, 1), (7, 2, 2, 1), (7, 2, 2, 1), (8, 1, 1, 0), (9, 0, 0, 0), (10, 4, 0, 0), (11, 5, 2, 1)]
     assert sorted(got, key=str) == sorted(want, key=str)
     assert overlap.contamination(docs.limit(0), spark.createDataFrame(items, "item_id long, text string")).count() == 0
